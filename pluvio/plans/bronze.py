@@ -45,6 +45,23 @@ def _numeric(text: Column, token: Column) -> tuple[Column, Column]:
     return value, bad_text | bad_other
 
 
+def text_record(line: Column) -> Column:
+    """The raw record as a struct of its 17 keys as text, plus a corrupt marker."""
+    return F.from_json(line, _TEXT_RECORD, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+
+
+def is_one_object(line: Column, record: Column) -> Column:
+    """True when ``line`` is exactly one JSON object (cut lines are not).
+
+    ``record`` is :func:`text_record` of the line.  Besides the parser's
+    verdict, the trimmed text must start with '{' and end with '}', which
+    rejects trailing text after a complete object.
+    """
+    trimmed = F.trim(line)
+    ok = record.isNotNull() & record[_CORRUPT].isNull() & trimmed.startswith("{") & trimmed.endswith("}")
+    return F.coalesce(ok, F.lit(False))
+
+
 def parse_raw_lines(raw: DataFrame) -> DataFrame:
     """Parse raw lines into bronze columns plus a ``reason`` (NULL when accepted).
 
@@ -52,18 +69,9 @@ def parse_raw_lines(raw: DataFrame) -> DataFrame:
     adds ``reason`` and the 17 bronze columns.  It is a narrow projection:
     no shuffle, and every expression is native.
     """
-    rec = F.from_json(
-        F.col("line"), _TEXT_RECORD, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-    )
-    df = raw.select("file_path", "line_number", "line", rec.alias("r"))
+    df = raw.select("file_path", "line_number", "line", text_record(F.col("line")).alias("r"))
     r = F.col("r")
-    trimmed = F.trim(F.col("line"))
-    is_object = (
-        r.isNotNull()
-        & r[_CORRUPT].isNull()
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
-    )
+    is_object = is_one_object(F.col("line"), r)
 
     numeric = {k: _numeric(r[k], json_token(F.col("line"), k)) for k in S.NUMERIC_KEYS}
     bad_number = reduce(lambda a, b: a | b, [bad for _, bad in numeric.values()])
@@ -74,7 +82,7 @@ def parse_raw_lines(raw: DataFrame) -> DataFrame:
     bad_timestamp = r["_ingested_at"].isNotNull() & ingested_at.isNull()
 
     reason = (
-        F.when(~F.coalesce(is_object, F.lit(False)), F.lit("not_json"))
+        F.when(~is_object, F.lit("not_json"))
         .when(bad_date, F.lit("bad_date"))
         .when(bad_number, F.lit("bad_number"))
         .when(bad_timestamp, F.lit("bad_timestamp"))
