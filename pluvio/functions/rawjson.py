@@ -2,8 +2,9 @@
 
 ``from_json`` with string fields returns the text of a value but not whether
 that value was written as a JSON number, a quoted string, ``null`` or a bare
-``NaN`` token.  The regular expressions here recover the raw token of a
-top-level key so that quoted numbers and bare ``NaN`` can be told apart.
+``NaN`` token.  The regular expressions here recover the first characters of
+the value of a top-level key so that quoted numbers and bare ``NaN`` can be
+told apart.
 Inside a JSON string every double quote is escaped, so the pattern
 ``"key"\\s*:`` can only match an actual key.
 """
@@ -13,32 +14,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A JSON string token (with escapes) or any bare token up to the next delimiter.
-_TOKEN = r'("(?:[^"\\]|\\.)*"|[^\s,}\]]+)'
+# The first two characters of a value: enough to tell its JSON kind.
+_TOKEN_HEAD = r"(.{1,2})"
 
 # Text accepted as a decimal number: optional sign, digits with an optional
 # fraction (or a leading-dot fraction), optional exponent.
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
-# Bare tokens that JSON parsers accept as non-finite numbers.
-NON_FINITE_TOKENS = ["NaN", "+NaN", "-NaN", "Infinity", "+Infinity", "-Infinity", "+INF", "-INF", "INF"]
 
 
 def json_token(line: Column | str, key: str) -> Column:
-    """Raw token of top-level ``key`` in ``line``: '' when the key is absent."""
+    """First two characters of the value of top-level ``key``: '' when absent."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_extract(c, '"' + key + r'"\s*:\s*' + _TOKEN, 1)
+    return F.regexp_extract(c, '"' + key + r'"\s*:\s*' + _TOKEN_HEAD, 1)
 
 
 def token_kind(token: Column) -> Column:
-    """Classify a raw token as absent, null, nan, text, number or other."""
+    """Classify a value head as absent, null, nan, text, number or other."""
     return (
         F.when(token == "", F.lit("absent"))
-        .when(token == "null", F.lit("null"))
-        .when(token.isin(*NON_FINITE_TOKENS[:3]), F.lit("nan"))
+        .when(token == "nu", F.lit("null"))
+        .when(token.isin("Na", "+N", "-N"), F.lit("nan"))
         .when(token.startswith('"'), F.lit("text"))
-        .when(token.rlike(r"^-?\d"), F.lit("number"))
-        .when(token.isin(*NON_FINITE_TOKENS[3:]), F.lit("number"))
+        .when(token.rlike(r"^-?\d|^[+-]?I"), F.lit("number"))
         .otherwise(F.lit("other"))
     )
 

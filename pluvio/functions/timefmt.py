@@ -22,23 +22,14 @@ def iso_day(text: Column) -> Column:
 def iso_instant_to_utc(text: Column) -> Column:
     """UTC wall-clock ``timestamp_ntz`` of an ISO-8601 instant, else NULL.
 
-    The offset is applied arithmetically, so ``10:00-03:00`` gives 13:00
-    whatever the session time zone is.  Text without a zone designator is not
-    an instant and gives NULL.
+    Text must carry a zone designator (Z or an offset); Spark's native cast
+    then reads it as an instant, and the instant's microseconds since the
+    epoch are laid onto the UTC wall clock.  ``10:00-03:00`` gives 13:00
+    whatever the session time zone is.
     """
-    ok = text.rlike(_INSTANT_PATTERN)
-    local = F.concat_ws(
-        " ",
-        F.regexp_extract(text, _INSTANT_PATTERN, 1),
-        F.regexp_extract(text, _INSTANT_PATTERN, 2),
-    ).try_cast("timestamp_ntz")
-    zone = F.regexp_extract(text, _INSTANT_PATTERN, 3)
-    digits = F.regexp_replace(zone, "[^0-9]", "")
-    hours = F.substring(digits, 1, 2).try_cast("int")
-    minutes = F.coalesce(F.substring(digits, 3, 2).try_cast("int"), F.lit(0))
-    sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    offset_minutes = F.when(zone == "Z", F.lit(0)).otherwise(sign * (hours * 60 + minutes))
-    return F.when(ok, F.timestamp_add("MINUTE", -offset_minutes, local))
+    instant = F.when(text.rlike(_INSTANT_PATTERN), text.try_cast("timestamp"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
 
 
 def utc_iso_string(ts_utc_ntz: Column) -> Column:

@@ -31,15 +31,15 @@ _TEXT_RECORD = T.StructType(
 REJECT_REASONS = ["not_json", "bad_date", "bad_number", "bad_timestamp"]
 
 
-def _numeric(text: Column, token: Column) -> tuple[Column, Column]:
-    """(value, is_bad) of a numeric raw key from its text and raw token.
+def _numeric(text: Column, quoted: Column) -> tuple[Column, Column]:
+    """(value, is_bad) of a numeric raw key from its text and whether it was quoted.
 
-    A JSON number or a bare non-finite token is cast; a quoted value must be a
-    decimal number; NULL or absent gives NULL.
+    A JSON number or a bare non-finite token (which the parser hands back as
+    quoted text such as '"NaN"') is cast; a quoted value must be a decimal
+    number; NULL or absent gives NULL.
     """
-    quoted = token.startswith('"')
-    plain = F.regexp_replace(text, '^"|"$', "")
     bad_text = quoted & ~is_decimal_text(text)
+    plain = F.regexp_replace(text, '^"|"$', "")
     value = F.when(text.isNull() | bad_text, F.lit(None).cast("double")).otherwise(plain.try_cast("double"))
     bad_other = text.isNotNull() & ~quoted & value.isNull()
     return value, bad_text | bad_other
@@ -66,48 +66,45 @@ def parse_raw_lines(raw: DataFrame) -> DataFrame:
     """Parse raw lines into bronze columns plus a ``reason`` (NULL when accepted).
 
     Input columns: file_path, line_number, line.  Output keeps those three,
-    adds ``reason`` and the 17 bronze columns.  It is a narrow projection:
-    no shuffle, and every expression is native.
+    adds ``reason`` and the 17 bronze columns.  It is a chain of narrow
+    projections (no shuffle, all native expressions).  Each stage computes an
+    expensive expression once; Catalyst does not collapse a stage into the
+    next when that would evaluate the parser or a regex twice.
     """
-    df = raw.select("file_path", "line_number", "line", text_record(F.col("line")).alias("r"))
-    r = F.col("r")
-    is_object = is_one_object(F.col("line"), r)
-
-    numeric = {k: _numeric(r[k], json_token(F.col("line"), k)) for k in S.NUMERIC_KEYS}
-    bad_number = reduce(lambda a, b: a | b, [bad for _, bad in numeric.values()])
-
-    weather_date = iso_day(r["time"])
-    bad_date = r["time"].isNotNull() & weather_date.isNull()
-    ingested_at = iso_instant_to_utc(r["_ingested_at"])
-    bad_timestamp = r["_ingested_at"].isNotNull() & ingested_at.isNull()
-
-    reason = (
-        F.when(~is_object, F.lit("not_json"))
-        .when(bad_date, F.lit("bad_date"))
-        .when(bad_number, F.lit("bad_number"))
-        .when(bad_timestamp, F.lit("bad_timestamp"))
+    line = F.col("line")
+    # Stage 1: the JSON parse, and for each numeric key whether it was quoted.
+    stage1 = raw.select(
+        "file_path",
+        "line_number",
+        "line",
+        text_record(line).alias("r"),
+        *[json_token(line, k).startswith('"').alias(f"q_{k}") for k in S.NUMERIC_KEYS],
     )
-    cols = {
-        "weather_date": weather_date,
-        "location_id": r["location_id"],
-        "city": r["city"],
-        "state": r["state"],
-        "country": r["country"],
-        "latitude": numeric["latitude"][0],
-        "longitude": numeric["longitude"][0],
-        **{m: numeric[m][0] for m in S.MEASURES},
-        "source": r["source"],
-        "source_url": r["source_url"],
-        "ingested_at": ingested_at,
-        "batch_id": r["_batch_id"],
-    }
-    return df.select(
+    r = F.col("r")
+    # Stage 2: typed values and one flag per rejection rule.
+    numeric = {k: _numeric(r[k], F.coalesce(F.col(f"q_{k}"), F.lit(False))) for k in S.NUMERIC_KEYS}
+    stage2 = stage1.select(
         "file_path",
         "line_number",
         "line",
-        reason.alias("reason"),
-        *[cols[c].alias(c) for c in S.BRONZE_COLUMNS],
+        is_one_object(line, r).alias("is_object"),
+        r["time"].isNotNull().alias("has_time"),
+        iso_day(r["time"]).alias("weather_date"),
+        reduce(lambda a, b: a | b, [bad for _, bad in numeric.values()]).alias("bad_number"),
+        r["_ingested_at"].isNotNull().alias("has_ingested_at"),
+        iso_instant_to_utc(r["_ingested_at"]).alias("ingested_at"),
+        *[r[k].alias(k) for k in ["location_id", "city", "state", "country", "source", "source_url"]],
+        r["_batch_id"].alias("batch_id"),
+        *[numeric[k][0].alias(k) for k in S.NUMERIC_KEYS],
+    )
+    # Stage 3: the first reason that applies.
+    reason = (
+        F.when(~F.col("is_object"), F.lit("not_json"))
+        .when(F.col("has_time") & F.col("weather_date").isNull(), F.lit("bad_date"))
+        .when(F.col("bad_number"), F.lit("bad_number"))
+        .when(F.col("has_ingested_at") & F.col("ingested_at").isNull(), F.lit("bad_timestamp"))
     )
+    return stage2.select("file_path", "line_number", "line", reason.alias("reason"), *S.BRONZE_COLUMNS)
 
 
 def bronze_from_parsed(parsed: DataFrame) -> DataFrame:

@@ -10,9 +10,22 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it yields fewer splits than cores.
+
+    A large landing area is read as thousands of splits and is returned
+    as is; a small table stored as one Parquet row group is read by a
+    single task, and parsing it would use one core only.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed raw lines: file_path, line_number, line."""
-    return read_source(spark, data_dir, "weather_raw_lines").select("file_path", "line_number", "line")
+    return spread(read_source(spark, data_dir, "weather_raw_lines").select("file_path", "line_number", "line"))
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
