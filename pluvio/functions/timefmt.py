@@ -41,3 +41,13 @@ def month_start(day: Column | str) -> Column:
     """First day of the month of a date."""
     c = F.col(day) if isinstance(day, str) else day
     return F.trunc(c, "month")
+
+
+def utc_wall_clock(instant: Column) -> Column:
+    """``timestamp_ntz`` holding the UTC wall-clock time of a ``timestamp`` instant.
+
+    Independent of the session time zone: the instant's microseconds since
+    the epoch are added to the zone-less epoch.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)

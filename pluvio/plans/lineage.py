@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 from pluvio import schemas as S
 from pluvio.operators.dedup import version_rank
 from pluvio.plans.bronze import build_bronze, parse_raw_lines
-from pluvio.plans.silver import VERSION_ORDER_COLUMNS, build_silver, version_order
+from pluvio.plans.silver import TIE_BREAK_COLUMNS, VERSION_ORDER_COLUMNS, build_silver, version_order
 from pluvio.sources import tables
 
 # Every bronze column beyond the key, in silver's ranking order: the struct
 # of these, compared with NULL lowest, orders versions exactly as silver does.
-_ORDER_FIELDS = VERSION_ORDER_COLUMNS + [
-    c for c in S.BRONZE_COLUMNS if c not in VERSION_ORDER_COLUMNS and c not in S.SILVER_KEY
-]
+_ORDER_FIELDS = VERSION_ORDER_COLUMNS + TIE_BREAK_COLUMNS
 
 
 def version_order_struct() -> Column:

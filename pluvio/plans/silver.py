@@ -15,11 +15,12 @@ from pluvio.sources import tables
 # greatest city; NULL ranks lowest in each.
 VERSION_ORDER_COLUMNS = ["ingested_at", "batch_id", "city"]
 
-# Remaining columns only break full ties, so rebuilds are deterministic.
-_TIE_BREAK = [
+# Remaining silver columns only break full ties, so rebuilds are
+# deterministic; versions equal on all of them are identical silver rows.
+TIE_BREAK_COLUMNS = [
     c
-    for c in S.BRONZE_COLUMNS
-    if c not in VERSION_ORDER_COLUMNS and c not in S.SILVER_KEY
+    for c in S.SILVER_COLUMNS
+    if c not in VERSION_ORDER_COLUMNS and c not in S.SILVER_KEY and c != "precipitation_class"
 ]
 
 
@@ -31,7 +32,7 @@ def version_order() -> list[Column]:
 def silver_from_bronze(bronze: DataFrame) -> DataFrame:
     """Latest classified observation per (weather_date, location_id)."""
     keyed = require_keys(bronze, S.SILVER_KEY)
-    latest = keep_latest(keyed, S.SILVER_KEY, version_order(), _TIE_BREAK)
+    latest = keep_latest(keyed, S.SILVER_KEY, version_order(), TIE_BREAK_COLUMNS)
     return classify(latest)
 
 
