@@ -22,7 +22,7 @@ from pluvio.plans.bronze import build_bronze
 from pluvio.plans.gold import gold_by_city_from_silver, gold_daily_state_from_silver
 from pluvio.plans.silver import TIE_BREAK_COLUMNS, classify, silver_from_bronze, version_order
 from pluvio.session import fresh_folder, work_root
-from pluvio.sources import tables
+from pluvio.sources import fs, tables
 
 DEFAULT_CUTOFF = dt.datetime(2025, 1, 1)
 DEFAULT_SPLIT = dt.date(2025, 1, 1)
@@ -97,39 +97,52 @@ def read_silver_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*S.SILVER_COLUMNS)
 
 
-def merge_into_silver(spark: SparkSession, path: str, incoming_bronze: DataFrame) -> DataFrame:
-    """Upsert bronze versions into the stored silver table; return the changed rows.
+def merge_into_silver(spark: SparkSession, path: str, incoming_bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Upsert bronze versions into the stored silver table.
 
     For each key the incoming best version replaces the stored row only if it
     ranks higher by silver's order; new keys are inserted.  Only the day
     partitions that receive an incoming version are read and rewritten.
+    Returns (before, after): the stored rows of those days before the merge
+    and after it, both staged.
     """
     incoming = silver_from_bronze(incoming_bronze)
     days = incoming.select("weather_date").distinct()
-    stored = read_silver_store(spark, path).join(days, "weather_date", "left_semi")
+    if fs.exists(spark, path):
+        before = _staged(read_silver_store(spark, path).join(days, "weather_date", "left_semi"))
+    else:
+        before = spark.createDataFrame([], incoming.schema)
     merged = classify(
-        keep_latest(stored.unionByName(incoming), S.SILVER_KEY, version_order(), TIE_BREAK_COLUMNS)
+        keep_latest(before.unionByName(incoming), S.SILVER_KEY, version_order(), TIE_BREAK_COLUMNS)
     )
-    staged = _staged(merged)
-    write_silver_store(staged, path)
-    return staged
+    after = _staged(merged)
+    write_silver_store(after, path)
+    return before, after
 
 
 # ---------------------------------------------------------------- gold by city store
 
 
 def refresh_gold_city(
-    spark: SparkSession, gold_path: str, silver_before: DataFrame, silver_after: DataFrame
+    spark: SparkSession,
+    gold_path: str,
+    silver_before: DataFrame,
+    silver_after: DataFrame,
+    silver_now: DataFrame | None = None,
 ) -> DataFrame:
     """Recompute only gold groups whose silver rows changed between two states.
 
-    A group (location_id, city, state, country, NULL a value) is affected
-    when a key gained, lost or changed its row in it.  Affected groups are
-    recomputed from the silver rows of their locations only; groups left
+    ``silver_before`` and ``silver_after`` hold the changed part of silver
+    (e.g. the merged days) before and after a merge; ``silver_now`` is the
+    whole current silver table (default: ``silver_after``).  A group
+    (location_id, city, state, country, NULL a value) is affected when a key
+    gained, lost or changed its row in it.  Affected groups are recomputed
+    from the current silver rows of their locations only; groups left
     without rows disappear; all other gold rows are carried over unchanged.
     Gold holds one row per group, so the carried-over rows are few; the
     staged result replaces the stored table and is returned.
     """
+    silver_now = silver_after if silver_now is None else silver_now
     key_cols = S.SILVER_KEY
     b = silver_before.select(*key_cols, F.struct(*S.SILVER_COLUMNS).alias("row"))
     a = silver_after.select(*key_cols, F.struct(*S.SILVER_COLUMNS).alias("row"))
@@ -137,7 +150,7 @@ def refresh_gold_city(
     groups = diff.select(F.explode(F.array(F.col("b.row"), F.col("a.row"))).alias("r")).where(F.col("r").isNotNull())
     affected = _staged(groups.select(*[F.col(f"r.{c}").alias(f"g_{c}") for c in S.GOLD_CITY_KEY]).distinct())
     locations = affected.select(F.col("g_location_id").alias("g_loc")).distinct()
-    candidates = silver_after.join(locations, F.col("location_id").eqNullSafe(F.col("g_loc")), "left_semi")
+    candidates = silver_now.join(locations, F.col("location_id").eqNullSafe(F.col("g_loc")), "left_semi")
     recomputed = gold_by_city_from_silver(candidates)
     on_key = [F.col(c).eqNullSafe(F.col(f"g_{c}")) for c in S.GOLD_CITY_KEY]
     recomputed = recomputed.join(affected, on_key, "left_semi")
