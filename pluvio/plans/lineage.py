@@ -27,9 +27,11 @@ def version_order_struct() -> Column:
 def drop_accounting(raw: DataFrame) -> DataFrame:
     """Count raw lines by outcome: quarantined, missing a key, superseded or kept.
 
-    Keyed rows are counted per (weather_date, location_id) with one partial
-    aggregation: each key keeps one row and the rest are superseded, so no
-    window over all versions is needed.
+    Two aggregations and no filter: lines are first counted per (outcome,
+    weather_date, location_id), where keyed rows carry a NULL outcome and
+    dropped rows no key; then per outcome, where a keyed group yields one
+    kept row and the rest superseded.  Partial aggregation collapses a key
+    with many versions map-side.
     """
     parsed = parse_raw_lines(raw)
     outcome = (
@@ -37,14 +39,21 @@ def drop_accounting(raw: DataFrame) -> DataFrame:
         .when(F.col("weather_date").isNull(), F.lit("null_weather_date"))
         .when(F.col("location_id").isNull(), F.lit("null_location_id"))
     )
-    labelled = parsed.select(outcome.alias("outcome"), *S.SILVER_KEY)
-    dropped = labelled.where(F.col("outcome").isNotNull()).groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
-    per_key = labelled.where(F.col("outcome").isNull()).groupBy(*S.SILVER_KEY).agg(F.count(F.lit(1)).alias("n"))
-    keyed = per_key.agg(
-        F.count(F.lit(1)).alias("kept"), F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("superseded")
-    ).selectExpr("stack(2, 'kept', kept, 'superseded', superseded) as (outcome, rows)")
-    out = dropped.unionByName(keyed.select("outcome", F.col("rows").cast("bigint")))
-    return out.where(F.col("rows") > 0)
+    labelled = parsed.select(outcome.alias("outcome"), *S.SILVER_KEY).select(
+        "outcome",
+        *[F.when(F.col("outcome").isNull(), F.col(k)).alias(k) for k in S.SILVER_KEY],
+    )
+    per_key = labelled.groupBy("outcome", *S.SILVER_KEY).agg(F.count(F.lit(1)).alias("n"))
+    per_outcome = per_key.groupBy("outcome").agg(F.sum("n").alias("lines"), F.count(F.lit(1)).alias("keys"))
+    rows = F.when(
+        F.col("outcome").isNull(),
+        F.array(
+            F.struct(F.lit("kept").alias("outcome"), F.col("keys").alias("rows")),
+            F.struct(F.lit("superseded").alias("outcome"), (F.col("lines") - F.col("keys")).alias("rows")),
+        ),
+    ).otherwise(F.array(F.struct(F.col("outcome").alias("outcome"), F.col("lines").alias("rows"))))
+    out = per_outcome.select(F.inline(rows))
+    return out.select("outcome", F.col("rows").cast("bigint")).where(F.col("rows") > 0)
 
 
 def _keyed_bronze(raw: DataFrame) -> DataFrame:
