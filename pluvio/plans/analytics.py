@@ -9,7 +9,7 @@ from pluvio.functions.numeric import is_missing, is_nan, round_half_away
 from pluvio.functions.timefmt import month_start
 from pluvio.operators import series
 from pluvio.plans.gold import gold_by_city_from_silver
-from pluvio.plans.silver import build_silver
+from pluvio.plans.silver import SILVER_ROWS_CTE, build_silver
 from pluvio.sources import tables
 
 
@@ -489,3 +489,26 @@ def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     b = build_bronze(tables.raw_lines(spark, data_dir))
     keyed = b.where(F.col("weather_date").isNotNull() & F.col("location_id").isNotNull())
     return distinct_locations(keyed)
+
+
+# DuckDB SQL for two analyses, as independent checks.
+CATALOG_RENAME_CONFLICTS_SQL = """
+SELECT location_id,
+  CAST(count(DISTINCT (city, state, country, latitude, longitude)) AS BIGINT) AS variants,
+  CAST(count(*) AS BIGINT) AS catalog_rows,
+  list_sort(list_distinct(list(city) FILTER (WHERE city IS NOT NULL))) AS cities
+FROM weather_locations GROUP BY location_id
+HAVING count(DISTINCT (city, state, country, latitude, longitude)) > 1
+"""
+
+PRECIPITATION_CLASS_COUNTS_SQL = f"""
+WITH {SILVER_ROWS_CTE}
+SELECT location_id,
+  CAST(count(*) FILTER (WHERE precipitation_class = 'dry') AS BIGINT) AS dry_days,
+  CAST(count(*) FILTER (WHERE precipitation_class = 'light_rain') AS BIGINT) AS light_rain_days,
+  CAST(count(*) FILTER (WHERE precipitation_class = 'moderate_rain') AS BIGINT) AS moderate_rain_days,
+  CAST(count(*) FILTER (WHERE precipitation_class = 'heavy_rain') AS BIGINT) AS heavy_rain_days,
+  CAST(count(*) FILTER (WHERE precipitation_sum IS NULL OR isnan(precipitation_sum)) AS BIGINT)
+    AS unknown_precipitation_days
+FROM silver GROUP BY location_id
+"""

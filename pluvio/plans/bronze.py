@@ -135,3 +135,62 @@ def bronze_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines that cannot become bronze rows, with the reason."""
     return build_quarantine(tables.raw_lines(spark, data_dir))
+
+
+# DuckDB SQL stating the bronze rules over a view ``weather_raw_lines``; used
+# as an independent check of the Spark plan.  ``rejected`` is NULL for
+# accepted lines.
+_NUM = "[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?"
+_ISO = "\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}(:\\d{2}(\\.\\d{1,9})?)?(Z|[+-]\\d{2}(:?\\d{2})?)"
+
+
+def _sql_number(key: str) -> str:
+    t = f"json_type(j, '$.{key}')"
+    v = f"(j->>'$.{key}')"
+    return (
+        f"CASE WHEN {t} IS NULL OR {t} = 'NULL' THEN NULL "
+        f"WHEN {t} = 'VARCHAR' THEN CASE WHEN regexp_full_match({v}, '{_NUM}') THEN CAST({v} AS DOUBLE) END "
+        f"ELSE TRY_CAST({v} AS DOUBLE) END"
+    )
+
+
+def _sql_bad_number(key: str) -> str:
+    t = f"json_type(j, '$.{key}')"
+    v = f"(j->>'$.{key}')"
+    return (
+        f"({t} = 'VARCHAR' AND NOT regexp_full_match({v}, '{_NUM}')) "
+        f"OR ({t} NOT IN ('VARCHAR', 'NULL') AND TRY_CAST({v} AS DOUBLE) IS NULL)"
+    )
+
+
+PARSED_LINES_SQL = f"""
+SELECT file_path, line_number, line,
+  CASE
+    WHEN j IS NULL OR json_type(j) <> 'OBJECT' OR NOT (trim(line) LIKE '{{%' AND trim(line) LIKE '%}}') THEN 'not_json'
+    WHEN json_type(j, '$.time') IS NOT NULL AND json_type(j, '$.time') <> 'NULL'
+         AND NOT (json_type(j, '$.time') = 'VARCHAR' AND regexp_full_match(j->>'$.time', '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+                  AND TRY_CAST(j->>'$.time' AS DATE) IS NOT NULL) THEN 'bad_date'
+    WHEN {' OR '.join('(' + _sql_bad_number(k) + ')' for k in S.NUMERIC_KEYS)} THEN 'bad_number'
+    WHEN json_type(j, '$._ingested_at') IS NOT NULL AND json_type(j, '$._ingested_at') <> 'NULL'
+         AND NOT (regexp_full_match(j->>'$._ingested_at', '{_ISO}')
+                  AND TRY_CAST(j->>'$._ingested_at' AS TIMESTAMPTZ) IS NOT NULL) THEN 'bad_timestamp'
+  END AS rejected,
+  TRY_CAST(j->>'$.time' AS DATE) AS weather_date,
+  j->>'$.location_id' AS location_id, j->>'$.city' AS city, j->>'$.state' AS state,
+  j->>'$.country' AS country,
+  {_sql_number('latitude')} AS latitude, {_sql_number('longitude')} AS longitude,
+  {', '.join(_sql_number(m) + ' AS ' + m for m in S.MEASURES)},
+  j->>'$.source' AS source, j->>'$.source_url' AS source_url,
+  timezone('UTC', TRY_CAST(j->>'$._ingested_at' AS TIMESTAMPTZ)) AS ingested_at,
+  j->>'$._batch_id' AS batch_id
+FROM (SELECT *, CASE WHEN coalesce(json_valid(line), false) THEN line END AS j FROM weather_raw_lines)
+"""
+
+BRONZE_DAILY_WEATHER_SQL = (
+    f"WITH parsed AS ({PARSED_LINES_SQL}) SELECT {', '.join(S.BRONZE_COLUMNS)} FROM parsed WHERE rejected IS NULL"
+)
+
+QUARANTINE_RAW_LINES_SQL = (
+    f"WITH parsed AS ({PARSED_LINES_SQL}) "
+    "SELECT file_path, line_number, line, rejected AS reason FROM parsed WHERE rejected IS NOT NULL"
+)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pluvio import schemas as S
 from pluvio.functions.numeric import round_half_away
-from pluvio.plans.silver import silver_daily_weather
+from pluvio.plans.silver import SILVER_ROWS_CTE, silver_daily_weather
 
 # Classes counted as rainy in the daily state summary; light rain is neither
 # dry nor rainy.
@@ -65,3 +65,37 @@ def gold_weather_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_weather_daily_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, state and country summary of silver."""
     return gold_daily_state_from_silver(silver_daily_weather(spark, data_dir))
+
+
+# DuckDB SQL stating both gold tables over ``weather_raw_lines``, as an
+# independent check; ``+ 0.0`` turns a rounded -0.0 into 0.0.
+def _r(expr: str) -> str:
+    return f"round(({expr}) * 100) / 100 + 0.0"
+
+
+GOLD_WEATHER_BY_CITY_SQL = f"""
+WITH {SILVER_ROWS_CTE}
+SELECT location_id, city, state, country,
+  min(weather_date) AS first_weather_date, max(weather_date) AS last_weather_date,
+  CAST(count(*) AS BIGINT) AS total_days,
+  {_r('avg(temperature_2m_mean)')} AS avg_temperature_celsius,
+  {_r('max(temperature_2m_max)')} AS max_temperature_celsius,
+  {_r('min(temperature_2m_min)')} AS min_temperature_celsius,
+  {_r('sum(precipitation_sum)')} AS total_precipitation_mm,
+  {_r('avg(wind_speed_10m_max)')} AS avg_max_wind_speed_kmh,
+  CAST(count(*) FILTER (WHERE precipitation_class = 'dry') AS BIGINT) AS dry_days,
+  CAST(count(*) FILTER (WHERE precipitation_class = 'heavy_rain') AS BIGINT) AS heavy_rain_days
+FROM silver GROUP BY location_id, city, state, country
+"""
+
+GOLD_WEATHER_DAILY_STATE_SQL = f"""
+WITH {SILVER_ROWS_CTE}
+SELECT weather_date, state, country,
+  CAST(count(DISTINCT location_id) AS BIGINT) AS monitored_locations,
+  {_r('avg(temperature_2m_mean)')} AS avg_temperature_celsius,
+  {_r('sum(precipitation_sum)')} AS total_precipitation_mm,
+  {_r('max(wind_speed_10m_max)')} AS max_wind_speed_kmh,
+  CAST(count(*) FILTER (WHERE precipitation_class = 'dry') AS BIGINT) AS dry_locations,
+  CAST(count(*) FILTER (WHERE precipitation_class IN ('moderate_rain', 'heavy_rain')) AS BIGINT) AS rainy_locations
+FROM silver GROUP BY weather_date, state, country
+"""
