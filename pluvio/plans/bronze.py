@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pluvio import schemas as S
-from pluvio.functions.rawjson import is_decimal_text, json_token
+from pluvio.functions.rawjson import is_decimal_text
 from pluvio.functions.timefmt import iso_day, iso_instant_to_utc
 from pluvio.sources import tables
 
@@ -31,18 +31,25 @@ _TEXT_RECORD = T.StructType(
 REJECT_REASONS = ["not_json", "bad_date", "bad_number", "bad_timestamp"]
 
 
-def _numeric(text: Column, quoted: Column) -> tuple[Column, Column]:
-    """(value, is_bad) of a numeric raw key from its text and whether it was quoted.
+# Text that Spark's JSON reader returns, quotes included, for the bare
+# non-finite number tokens NaN, Infinity and -Infinity when a field is read as
+# a string; a quoted JSON string never keeps its quotes.
+_BARE_NON_FINITE = {'"NaN"': float("nan"), '"Infinity"': float("inf"), '"-Infinity"': float("-inf")}
 
-    A JSON number or a bare non-finite token (which the parser hands back as
-    quoted text such as '"NaN"') is cast; a quoted value must be a decimal
-    number; NULL or absent gives NULL.
+
+def _numeric(text: Column) -> tuple[Column, Column]:
+    """(value, is_bad) of a numeric raw key from its text.
+
+    A JSON number or a quoted decimal number is cast; a bare NaN or
+    Infinity token gives that double; NULL or absent gives NULL.  Any other
+    value (quoted non-decimal text, booleans, objects) is bad.
     """
-    bad_text = quoted & ~is_decimal_text(text)
-    plain = F.regexp_replace(text, '^"|"$', "")
-    value = F.when(text.isNull() | bad_text, F.lit(None).cast("double")).otherwise(plain.try_cast("double"))
-    bad_other = text.isNotNull() & ~quoted & value.isNull()
-    return value, bad_text | bad_other
+    is_decimal = is_decimal_text(text)
+    value = F.when(is_decimal, text.try_cast("double"))
+    for token, number in _BARE_NON_FINITE.items():
+        value = value.when(text == token, F.lit(number))
+    bad = text.isNotNull() & ~is_decimal & ~text.isin(*_BARE_NON_FINITE)
+    return value, bad
 
 
 def text_record(line: Column) -> Column:
@@ -72,17 +79,11 @@ def parse_raw_lines(raw: DataFrame) -> DataFrame:
     next when that would evaluate the parser or a regex twice.
     """
     line = F.col("line")
-    # Stage 1: the JSON parse, and for each numeric key whether it was quoted.
-    stage1 = raw.select(
-        "file_path",
-        "line_number",
-        "line",
-        text_record(line).alias("r"),
-        *[json_token(line, k).startswith('"').alias(f"q_{k}") for k in S.NUMERIC_KEYS],
-    )
+    # Stage 1: the JSON parse.
+    stage1 = raw.select("file_path", "line_number", "line", text_record(line).alias("r"))
     r = F.col("r")
     # Stage 2: typed values and one flag per rejection rule.
-    numeric = {k: _numeric(r[k], F.coalesce(F.col(f"q_{k}"), F.lit(False))) for k in S.NUMERIC_KEYS}
+    numeric = {k: _numeric(r[k]) for k in S.NUMERIC_KEYS}
     stage2 = stage1.select(
         "file_path",
         "line_number",
@@ -104,7 +105,14 @@ def parse_raw_lines(raw: DataFrame) -> DataFrame:
         .when(F.col("bad_number"), F.lit("bad_number"))
         .when(F.col("has_ingested_at") & F.col("ingested_at").isNull(), F.lit("bad_timestamp"))
     )
-    return stage2.select("file_path", "line_number", "line", reason.alias("reason"), *S.BRONZE_COLUMNS)
+    # The one-row ``inline`` is a barrier: a filter on its output (accepted
+    # lines, non-null keys) cannot be pushed below it, so Catalyst does not
+    # copy the parse into the filter and evaluate it a second time.
+    out = F.struct(
+        F.col("file_path"), F.col("line_number"), F.col("line"), reason.alias("reason"),
+        *[F.col(c) for c in S.BRONZE_COLUMNS],
+    )
+    return stage2.select(F.inline(F.array(out)))
 
 
 def bronze_from_parsed(parsed: DataFrame) -> DataFrame:
