@@ -302,31 +302,44 @@ def robust_means(silver: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Per (weather_date, state, country): mean after iterative sigma clipping.
 
     The values of a group (one per location reporting that day) are gathered
-    into an array, and the clipping rounds run inside one native expression:
-    each round takes the mean m and population deviation s of the kept
-    values and drops every value with |v - m| > sigmas*s, until a round drops
-    nothing.  No Python runs per group.
+    into an array, and the clipping runs inside one native expression as a
+    small state machine: phase 0 takes the mean m of the kept values, phase 1
+    their population deviation s, phase 2 drops every value with
+    |v - m| > sigmas*s, or stops when nothing would be dropped.  Each step is
+    one pass over the array, so a round costs O(n) even for a state with very
+    many locations.  No Python runs per group.
     """
     valid = silver.where(_known("temperature_2m_mean"))
     grouped = valid.groupBy("weather_date", "state", "country").agg(
         F.collect_list("temperature_2m_mean").alias("vals")
     )
-    mean = "aggregate(s.kept, 0D, (a, x) -> a + x) / size(s.kept)"
-    sd = f"sqrt(aggregate(s.kept, 0D, (a, x) -> a + (x - ({mean})) * (x - ({mean}))) / size(s.kept))"
-    step = (
-        "aggregate(sequence(1, size(vals)), named_struct('kept', vals, 'rounds', 0, 'done', false), "
-        "(s, i) -> CASE WHEN s.done THEN s ELSE "
-        f"named_struct('kept', filter(s.kept, v -> abs(v - ({mean})) <= {sigmas} * ({sd})), "
-        f"'rounds', s.rounds + CASE WHEN size(filter(s.kept, v -> abs(v - ({mean})) <= {sigmas} * ({sd}))) < size(s.kept) THEN 1 ELSE 0 END, "
-        f"'done', size(filter(s.kept, v -> abs(v - ({mean})) <= {sigmas} * ({sd}))) = size(s.kept)) END)"
+    clipped = f"filter(s.kept, v -> abs(v - s.m) <= {sigmas} * s.sd)"
+    state = "named_struct('kept', {kept}, 'm', {m}, 'sd', {sd}, 'phase', {phase}, 'rounds', {rounds}, 'done', {done})"
+    mean_step = state.format(
+        kept="s.kept", m="aggregate(s.kept, 0D, (a, x) -> a + x) / size(s.kept)", sd="s.sd",
+        phase="1", rounds="s.rounds", done="false",
     )
-    done = grouped.select("weather_date", "state", "country", F.size("vals").alias("n"), F.expr(step).alias("s"))
+    sd_step = state.format(
+        kept="s.kept", m="s.m", sd="sqrt(aggregate(s.kept, 0D, (a, x) -> a + (x - s.m) * (x - s.m)) / size(s.kept))",
+        phase="2", rounds="s.rounds", done="false",
+    )
+    clip_step = state.format(
+        kept=clipped, m="s.m", sd="s.sd", phase="0",
+        rounds=f"s.rounds + CASE WHEN size({clipped}) < size(s.kept) THEN 1 ELSE 0 END",
+        done=f"size({clipped}) = size(s.kept)",
+    )
+    init = state.format(kept="vals", m="0D", sd="0D", phase="0", rounds="0", done="false")
+    machine = (
+        f"aggregate(sequence(1, 3 * size(vals) + 3), {init}, (s, i) -> CASE WHEN s.done THEN s "
+        f"WHEN s.phase = 0 THEN {mean_step} WHEN s.phase = 1 THEN {sd_step} ELSE {clip_step} END)"
+    )
+    done = grouped.select("weather_date", "state", "country", F.size("vals").alias("n"), F.expr(machine).alias("s"))
     kept = F.col("s.kept")
     return done.select(
         "weather_date",
         "state",
         "country",
-        F.expr("aggregate(s.kept, 0D, (a, x) -> a + x) / size(s.kept)").alias("robust_mean"),
+        F.col("s.m").alias("robust_mean"),
         F.size(kept).cast("bigint").alias("kept_values"),
         (F.col("n") - F.size(kept)).cast("bigint").alias("removed_values"),
         F.col("s.rounds").cast("int").alias("rounds"),

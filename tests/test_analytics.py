@@ -250,3 +250,26 @@ def test_rollup_levels(sil):
     for c, n in per_country.items():
         assert got[("country", c, None)].days == n
     assert sum(v.days for (lvl, _, _), v in got.items() if lvl == "state") == len(rows)
+
+
+def test_robust_mean_large_group(spark):
+    import random
+
+    # Made-up readings of one state on one day: 4000 locations, a few far off.
+    rng = random.Random(3)
+    vals = [rng.gauss(20, 2) for _ in range(4000)] + [60.0, 61.0, -30.0]
+    rows = [(dt.date(2025, 1, 1), f"loc{i}", "SP", "BR", v) for i, v in enumerate(vals)]
+    df = spark.createDataFrame(
+        rows, "weather_date date, location_id string, state string, country string, temperature_2m_mean double"
+    )
+    got = analytics.robust_means(df).first()
+    kept, rounds = list(vals), 0
+    while True:
+        m = sum(kept) / len(kept)
+        s = math.sqrt(sum((v - m) ** 2 for v in kept) / len(kept))
+        nxt = [v for v in kept if abs(v - m) <= 3 * s]
+        if len(nxt) == len(kept):
+            break
+        kept, rounds = nxt, rounds + 1
+    assert (got.kept_values, got.rounds) == (len(kept), rounds)
+    assert abs(got.robust_mean - sum(kept) / len(kept)) < 1e-9
