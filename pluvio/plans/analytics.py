@@ -112,22 +112,19 @@ def longest_spell(silver: DataFrame, label: str = "dry") -> DataFrame:
     """Per location: the longest run of consecutive days classed ``label``.
 
     Ties go to the earliest spell; a location without such a day gets 0 and
-    NULL dates.
+    NULL dates.  One pass: runs are numbered within (location, is_label) by a
+    window that reuses the location partitioning, then aggregated per run and
+    per location; ``max_by`` ignores the runs of other classes.
     """
-    runs = series.consecutive_runs(
-        silver.where(F.col("precipitation_class") == label).select("location_id", "weather_date"),
-        ["location_id"],
-        "weather_date",
-    )
+    flagged = silver.select("location_id", "weather_date", (F.col("precipitation_class") == label).alias("hit"))
+    runs = series.consecutive_runs(flagged, ["location_id", "hit"], "weather_date")
     best = runs.groupBy("location_id").agg(
         F.max_by(
-            F.struct("run_days", "run_start", "run_end"),
-            F.struct(F.col("run_days"), -series.day_number("run_start")),
+            F.when(F.col("hit"), F.struct("run_days", "run_start", "run_end")),
+            F.when(F.col("hit"), F.struct(F.col("run_days"), -series.day_number("run_start"))),
         ).alias("b")
     )
-    locations = silver.select("location_id").distinct()
-    joined = locations.join(best, "location_id", "left")
-    return joined.select(
+    return best.select(
         "location_id",
         F.coalesce(F.col("b.run_days"), F.lit(0)).cast("int").alias("longest_dry_days"),
         F.col("b.run_start").alias("spell_start"),
@@ -193,24 +190,26 @@ def heavy_episodes(silver: DataFrame, threshold_mm: float = 20.0) -> DataFrame:
 def gap_fill(silver: DataFrame) -> DataFrame:
     """A complete daily mean-temperature series per location, linearly interpolated.
 
-    Days without a silver row are generated between each row and the next
-    one of its location; days whose value is unknown (NULL or NaN) are
-    filled from the nearest known days on both sides.  Everything happens in
-    windows partitioned by location, so no join is needed.
+    Each silver row emits its own day and the missing days up to the next row
+    of its location, so one pass produces the full calendar; days whose value
+    is unknown (missing, NULL or NaN) are filled from the nearest known days
+    on both sides.  Everything happens in windows partitioned by location, so
+    no join is needed and silver is read once.
     """
     known = F.when(_known("temperature_2m_mean"), F.col("temperature_2m_mean"))
-    rows = silver.select("location_id", "weather_date", known.alias("v"))
     nxt = series.next_in_series(["location_id"], "weather_date", "weather_date")
-    gap_days = (
-        rows.select("location_id", "weather_date", nxt.alias("next_day"))
-        .where(F.datediff("next_day", "weather_date") > 1)
-        .select(
-            "location_id",
-            F.explode(F.sequence(F.date_add("weather_date", 1), F.date_sub("next_day", 1))).alias("weather_date"),
-            F.lit(None).cast("double").alias("v"),
-        )
+    rows = silver.select("location_id", "weather_date", known.alias("v"), nxt.alias("next_day"))
+    last_day = F.coalesce(F.date_sub("next_day", 1), F.col("weather_date"))
+    grid = rows.select(
+        "location_id",
+        F.col("weather_date").alias("own_day"),
+        "v",
+        F.explode(F.sequence(F.col("weather_date"), last_day)).alias("weather_date"),
+    ).select(
+        "location_id",
+        "weather_date",
+        F.when(F.col("weather_date") == F.col("own_day"), F.col("v")).alias("v"),
     )
-    grid = rows.unionByName(gap_days)
     point = F.when(F.col("v").isNotNull(), F.struct(series.day_number("weather_date").alias("d"), F.col("v").alias("v")))
     base = Window.partitionBy("location_id").orderBy("weather_date")
     before = F.last(point, ignorenulls=True).over(base.rowsBetween(Window.unboundedPreceding, 0))

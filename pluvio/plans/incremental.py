@@ -20,6 +20,7 @@ from pluvio import schemas as S
 from pluvio.operators.dedup import keep_latest
 from pluvio.plans.bronze import build_bronze
 from pluvio.plans.gold import gold_by_city_from_silver, gold_daily_state_from_silver
+from pluvio.functions.weather import precipitation_class
 from pluvio.plans.silver import TIE_BREAK_COLUMNS, classify, silver_from_bronze, version_order
 from pluvio.session import fresh_folder, work_root
 from pluvio.sources import fs, tables
@@ -62,25 +63,38 @@ def silver_at(bronze: DataFrame, cutoff: dt.datetime | Column) -> DataFrame:
 def change_feed(bronze: DataFrame, t1: dt.datetime, t2: dt.datetime) -> DataFrame:
     """Silver rows inserted or changed between ingestion times t1 and t2.
 
-    Both snapshots come out of windows partitioned by the silver key, so
-    the join on that key reuses their partitioning.  Columns compare with
-    ``<=>``: NULL equals NULL, and Spark treats NaN as equal to NaN.
+    Both snapshots come out of one aggregation per key: ``max_by`` over
+    silver's full version order picks the winner among versions ingested by
+    t1 and, separately, by t2 (versions outside a snapshot have a NULL
+    ordering and are skipped).  No join and one read of bronze; partial
+    aggregation keeps a key with many versions from moving whole.  Columns
+    compare with ``<=>``: NULL equals NULL, and Spark treats NaN as equal to
+    NaN.
     """
-    old = silver_at(bronze, t1)
-    new = silver_at(bronze, t2)
-    o = old.select(*S.SILVER_KEY, F.struct(*[c for c in S.SILVER_COLUMNS if c not in S.SILVER_KEY]).alias("o"))
-    joined = new.join(o, S.SILVER_KEY, "left")
+    from pluvio.plans.lineage import version_order_struct
+
+    c1 = F.lit(t1).cast("timestamp_ntz")
+    c2 = F.lit(t2).cast("timestamp_ntz")
+    keyed = bronze.where(
+        F.col("weather_date").isNotNull() & F.col("location_id").isNotNull() & F.col("ingested_at").isNotNull()
+    )
+    fields = [c for c in S.SILVER_COLUMNS if c not in S.SILVER_KEY and c != "precipitation_class"]
+    row = F.struct(*fields)
+    order = version_order_struct()
+    snaps = keyed.groupBy(*S.SILVER_KEY).agg(
+        F.max_by(row, F.when(F.col("ingested_at") <= c1, order)).alias("o"),
+        F.max_by(row, F.when(F.col("ingested_at") <= c2, order)).alias("n"),
+    ).where(F.col("n").isNotNull())
     same = F.lit(True)
-    for c in S.SILVER_COLUMNS:
-        if c not in S.SILVER_KEY:
-            same = same & F.col(c).eqNullSafe(F.col(f"o.{c}"))
+    for c in fields:
+        same = same & F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))
     change = F.when(F.col("o").isNull(), F.lit("insert")).when(~same, F.lit("update"))
-    out = joined.select(
+    out = snaps.select(
         *S.SILVER_KEY,
         change.alias("change_type"),
         F.col("o.ingested_at").alias("old_ingested_at"),
-        F.col("ingested_at").alias("new_ingested_at"),
-        F.col("precipitation_class").alias("new_precipitation_class"),
+        F.col("n.ingested_at").alias("new_ingested_at"),
+        precipitation_class(F.col("n.precipitation_sum")).alias("new_precipitation_class"),
     )
     return out.where(F.col("change_type").isNotNull())
 
