@@ -61,7 +61,7 @@ def is_one_object(line: Column, record: Column) -> Column:
     """True when ``line`` is exactly one JSON object (cut lines are not).
 
     ``record`` is :func:`text_record` of the line.  Besides the parser's
-    verdict, the trimmed text must start with '{' and end with '}', which
+    result, the trimmed text must start with '{' and end with '}', which
     rejects trailing text after a complete object.
     """
     trimmed = F.trim(line)

@@ -13,13 +13,24 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Enable adaptive execution and skew handling on an existing session."""
-    for key, value in {
+def tune(spark: SparkSession, shuffle_partitions: int | None = None) -> SparkSession:
+    """Settings for large runs, applied to an existing session.
+
+    Adaptive execution coalesces small shuffle partitions and splits skewed
+    ones toward a 256 MB target, so ``shuffle_partitions`` can be set high
+    (for example a few times the number of cores) without producing tiny
+    tasks; file splits are kept at 256 MB.
+    """
+    settings = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
-    }.items():
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    }
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    for key, value in settings.items():
         spark.conf.set(key, value)
     return spark
 
