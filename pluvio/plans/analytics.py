@@ -252,13 +252,14 @@ def wettest_locations(silver: DataFrame, k: int = 3) -> DataFrame:
 # ---------------------------------------------------------------- plausibility and anomalies
 
 
-def plausibility(silver: DataFrame) -> DataFrame:
-    """Silver days whose measures contradict each other, with the rules broken.
+def violation_list() -> Column:
+    """Sorted names of the plausibility rules a silver row breaks (possibly empty).
 
     Comparisons involving NULL or NaN never fire (Spark orders NaN above
     every number, so NaN operands are excluded explicitly); only nan_value
     looks at NaN.
     """
+
     def ok(*cols: str) -> Column:
         cond = F.lit(True)
         for c in cols:
@@ -277,7 +278,12 @@ def plausibility(silver: DataFrame) -> DataFrame:
         ("rain_above_precipitation", ok("rain_sum", "precipitation_sum") & (rain > precip)),
     ]
     flags = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(name)) for name, c in rules]))
-    out = silver.select("weather_date", "location_id", F.array_sort(flags).alias("violations"))
+    return F.array_sort(flags)
+
+
+def plausibility(silver: DataFrame) -> DataFrame:
+    """Silver days whose measures contradict each other, with the rules broken."""
+    out = silver.select("weather_date", "location_id", violation_list().alias("violations"))
     return out.where(F.size("violations") > 0)
 
 
