@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -241,22 +241,26 @@ def records_from_responses(responses: DataFrame, skip_runs: list[str] | None = N
     )
 
 
-def land_records(records: DataFrame, landing_root: str) -> None:
-    """Write records as JSON Lines, one folder ``run_id=<id>`` per run.
+def land_records(records: DataFrame, landing_root: str) -> int:
+    """Write records as JSON Lines, one folder ``run_id=<id>`` per run; return the count.
 
     Dynamic partition overwrite stages each run's files and moves the run's
     folder into place when the job commits, so readers never see half a run
     and a rerun replaces (never duplicates) a run's folder.  Null fields are
     written as null so every line carries all 17 keys; non-ASCII text is
-    written unescaped.
+    written unescaped.  The number of records written is observed on the
+    write itself, with no second pass over the data.
     """
+    seen = Observation("landed_records")
     (
-        records.write.mode("overwrite")
+        records.observe(seen, F.count(F.lit(1)).alias("records"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", "false")
         .partitionBy("run_id")
         .json(landing_root)
     )
+    return int(seen.get["records"])
 
 
 def landed_runs(spark: SparkSession, landing_root: str) -> list[str]:
@@ -275,7 +279,12 @@ def ingest_into(spark: SparkSession, responses: DataFrame, landing_root: str) ->
     outcomes = run_outcomes(responses)
     new_records = records_from_responses(responses, skip_runs=done)
     if not new_records.isEmpty():
-        land_records(new_records, landing_root)
+        written = land_records(new_records, landing_root)
+        expected = outcomes.where(F.col("succeeded") & ~F.col("run_id").isin(*(done or [""]))).agg(
+            F.coalesce(F.sum("records"), F.lit(0))
+        ).first()[0]
+        if written != expected:
+            raise RuntimeError(f"landed {written} records where the run report expects {expected}")
     newly = F.col("succeeded") & ~F.col("run_id").isin(*done) if done else F.col("succeeded")
     return outcomes.select(
         "run_id",

@@ -90,6 +90,28 @@ def build_gold_layers(spark: SparkSession, layers: Layers) -> None:
     tables.write_table(gold_daily_state_from_silver(silver), layers.gold_state)
 
 
+def register_tables(spark: SparkSession, layers: Layers, namespaces: tuple[str, str, str] = ("bronze", "silver", "gold")) -> None:
+    """Expose the written layers as catalog tables ``<namespace>.<table>``.
+
+    Each namespace is a database located under the warehouse folder; the
+    tables are external (they point at the written Parquet folders), so
+    re-registering after a rebuild never touches the data.
+    """
+    bronze_db, silver_db, gold_db = namespaces
+    entries = [
+        (bronze_db, S.BRONZE_TABLE, layers.bronze),
+        (bronze_db, "quarantine_raw_lines", layers.quarantine),
+        (silver_db, S.SILVER_TABLE, layers.silver),
+        (gold_db, S.GOLD_CITY_TABLE, layers.gold_city),
+        (gold_db, S.GOLD_STATE_TABLE, layers.gold_state),
+    ]
+    for db in namespaces:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{layers.root}/{db}.db'")
+    for db, name, path in entries:
+        spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
+        spark.catalog.createTable(f"{db}.{name}", path=path, source="parquet")
+
+
 def build_layers(spark: SparkSession, raw: DataFrame, root: str) -> Layers:
     """Build bronze, quarantine, silver and both gold tables under ``root``."""
     layers = Layers(root)

@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from pluvio.plans import ingest
-from pluvio.plans.layers import Layers, build_layers, run_checks
+from pluvio.operators.sets import union_all_by_name
+from pluvio.plans.layers import Layers, build_layers, register_tables, run_checks
 from pluvio.session import fresh_folder
 from pluvio.sources import archive, tables
 
@@ -40,12 +41,15 @@ def refresh(
     archive_root: str | None = None,
     archive_prefix: str = "",
     fail_on_error: bool = True,
+    register: bool = False,
 ) -> RefreshResult:
     """Run every step of a refresh into ``warehouse``.
 
     ``landed_lines`` are raw lines landed before (file_path, line_number,
     line); records landed from ``responses`` under ``landing_root`` are read
-    back as raw lines and parsed like any other.  Replaying a refresh on the
+    back as raw lines and parsed like any other.  With ``register`` the
+    built tables are also exposed as ``bronze.*``, ``silver.*`` and
+    ``gold.*`` catalog tables.  Replaying a refresh on the
     same inputs leaves every table and the report unchanged: landed runs are
     never rewritten and each table is replaced as a whole.
     """
@@ -56,10 +60,12 @@ def refresh(
 
     raw = landed_lines
     if ingest.landed_runs(spark, landing_root):
-        raw = raw.unionByName(ingest.read_landed(spark, landing_root))
+        raw = union_all_by_name([landed_lines, ingest.read_landed(spark, landing_root)])
     archived = archive.archive_raw_files(raw, archive_root, f"{warehouse}/archive/report", archive_prefix)
 
     layers = build_layers(spark, raw, warehouse)
+    if register:
+        register_tables(spark, layers)
     checks = run_checks(spark, rules, layers, fail_on_error)
     return RefreshResult(ingestion, archived, layers, checks)
 

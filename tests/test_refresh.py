@@ -42,7 +42,9 @@ def test_refresh_twice_gives_the_same_tables(spark, scratch):
     archived = first.archive.collect()
     assert all(r.archive_path == "raw-archive/" + r.file_path for r in archived)
     assert sum(r.lines for r in archived) == raw_count + landed
-    second = refresh.refresh(spark, *inputs, **kwargs)
+    second = refresh.refresh(spark, *inputs, register=True, **kwargs)
+    assert spark.table("silver.silver_daily_weather").count() == len(silver1)
+    assert spark.table("gold.gold_weather_by_city").columns == S.GOLD_CITY_COLUMNS
     assert _rows(second.checks.collect()) == _rows(report1)
     assert _rows(spark.read.parquet(second.layers.silver).collect()) == _rows(silver1)
     assert _rows(spark.read.parquet(second.layers.gold_city).collect()) == _rows(gold1)
