@@ -530,3 +530,103 @@ SELECT location_id,
     AS unknown_precipitation_days
 FROM silver GROUP BY location_id
 """
+
+
+def _round_sql(expr: str) -> str:
+    return f"round(({expr}) * 100) / 100 + 0.0"
+
+
+MONTHLY_WEATHER_BY_CITY_SQL = f"""
+WITH {SILVER_ROWS_CTE}
+SELECT location_id, CAST(date_trunc('month', weather_date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS days,
+  {_round_sql('avg(temperature_2m_mean)')} AS avg_temperature_celsius,
+  {_round_sql('max(temperature_2m_max)')} AS max_temperature_celsius,
+  {_round_sql('min(temperature_2m_min)')} AS min_temperature_celsius,
+  {_round_sql('sum(precipitation_sum)')} AS total_precipitation_mm,
+  CAST(count(*) FILTER (WHERE precipitation_class = 'dry') AS BIGINT) AS dry_days,
+  CAST(count(*) FILTER (WHERE precipitation_class = 'heavy_rain') AS BIGINT) AS heavy_rain_days
+FROM silver GROUP BY location_id, date_trunc('month', weather_date)
+"""
+
+ROLLING_7DAY_PRECIPITATION_SQL = f"""
+WITH {SILVER_ROWS_CTE}
+SELECT location_id, weather_date, precipitation_sum,
+  sum(precipitation_sum) OVER w AS precipitation_7d,
+  CAST(count(*) OVER w AS BIGINT) AS days_in_window
+FROM silver
+WINDOW w AS (PARTITION BY location_id ORDER BY weather_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+TOP_HOTTEST_DAYS_PER_STATE_SQL = f"""
+WITH {SILVER_ROWS_CTE},
+hottest AS (
+  SELECT country, state, weather_date, location_id, temperature_2m_max,
+    row_number() OVER (PARTITION BY country, state
+                       ORDER BY temperature_2m_max DESC, weather_date, location_id) AS rank
+  FROM silver WHERE temperature_2m_max IS NOT NULL AND NOT isnan(temperature_2m_max)
+)
+SELECT country, state, CAST(rank AS INTEGER) AS rank, weather_date, location_id, temperature_2m_max
+FROM hottest WHERE rank <= 3
+"""
+
+RAIN_CLASS_TRANSITIONS_SQL = f"""
+WITH {SILVER_ROWS_CTE},
+pairs AS (
+  SELECT location_id, precipitation_class AS from_class,
+    lead(precipitation_class) OVER (PARTITION BY location_id ORDER BY weather_date) AS to_class,
+    lead(weather_date) OVER (PARTITION BY location_id ORDER BY weather_date) AS next_day, weather_date
+  FROM silver
+)
+SELECT location_id, from_class, to_class, CAST(count(*) AS BIGINT) AS transitions
+FROM pairs WHERE next_day = weather_date + 1 GROUP BY location_id, from_class, to_class
+"""
+
+HEAVY_RAIN_EPISODES_SQL = f"""
+WITH {SILVER_ROWS_CTE},
+q AS (
+  SELECT location_id, weather_date, precipitation_sum,
+    weather_date - CAST(row_number() OVER (PARTITION BY location_id ORDER BY weather_date) AS INTEGER) AS island
+  FROM silver WHERE precipitation_sum >= 20 AND NOT isnan(precipitation_sum)
+)
+SELECT location_id, min(weather_date) AS start_date, max(weather_date) AS end_date,
+  CAST(count(*) AS INTEGER) AS days, sum(precipitation_sum) AS total_precipitation_mm
+FROM q GROUP BY location_id, island
+"""
+
+COVERAGE_GAPS_SQL = f"""
+WITH {SILVER_ROWS_CTE},
+g AS (
+  SELECT location_id, weather_date,
+    weather_date - lag(weather_date) OVER (PARTITION BY location_id ORDER BY weather_date) - 1 AS gap
+  FROM silver
+)
+SELECT location_id, min(weather_date) AS first_weather_date, max(weather_date) AS last_weather_date,
+  CAST(max(weather_date) - min(weather_date) + 1 AS INTEGER) AS span_days,
+  CAST(count(*) AS BIGINT) AS days_present,
+  CAST(max(weather_date) - min(weather_date) + 1 - count(*) AS BIGINT) AS days_missing,
+  CAST(coalesce(max(gap), 0) AS INTEGER) AS longest_gap_days
+FROM g GROUP BY location_id
+"""
+
+YEAR_OVER_YEAR_MONTHLY_SQL = f"""
+WITH {SILVER_ROWS_CTE},
+m AS (
+  SELECT location_id, CAST(month(weather_date) AS INTEGER) AS month,
+    avg(temperature_2m_mean) FILTER (WHERE year(weather_date) = 2024) AS avg_2024,
+    avg(temperature_2m_mean) FILTER (WHERE year(weather_date) = 2025) AS avg_2025
+  FROM silver GROUP BY location_id, month(weather_date)
+)
+SELECT location_id, month, avg_2024, avg_2025, avg_2025 - avg_2024 AS difference
+FROM m WHERE avg_2024 IS NOT NULL AND avg_2025 IS NOT NULL
+"""
+
+TEMPERATURE_ANOMALY_SQL = f"""
+WITH {SILVER_ROWS_CTE},
+v AS (
+  SELECT location_id, weather_date, temperature_2m_mean,
+    avg(temperature_2m_mean) OVER (PARTITION BY location_id, month(weather_date)) AS clim_mean,
+    stddev_pop(temperature_2m_mean) OVER (PARTITION BY location_id, month(weather_date)) AS clim_sd
+  FROM silver WHERE temperature_2m_mean IS NOT NULL AND NOT isnan(temperature_2m_mean)
+)
+SELECT *, CASE WHEN clim_sd <> 0 THEN (temperature_2m_mean - clim_mean) / clim_sd END AS z_score FROM v
+"""
