@@ -9,6 +9,7 @@ from pluvio.functions.numeric import is_missing, is_nan, round_half_away
 from pluvio.functions.timefmt import month_start
 from pluvio.operators import series
 from pluvio.plans.gold import gold_by_city_from_silver
+from pluvio.plans.bronze import BRONZE_DAILY_WEATHER_SQL as BRONZE_DAILY_WEATHER_SQL_FOR_ANALYTICS
 from pluvio.plans.silver import SILVER_ROWS_CTE, build_silver
 from pluvio.sources import tables
 
@@ -630,3 +631,58 @@ v AS (
 )
 SELECT *, CASE WHEN clim_sd <> 0 THEN (temperature_2m_mean - clim_mean) / clim_sd END AS z_score FROM v
 """
+
+STATE_COUNTRY_ROLLUP_SQL = f"""
+WITH {SILVER_ROWS_CTE}
+SELECT CASE grouping(country, state) WHEN 0 THEN 'state' WHEN 1 THEN 'country' ELSE 'all' END AS level,
+  country, state, CAST(count(*) AS BIGINT) AS days, CAST(count(DISTINCT location_id) AS BIGINT) AS locations,
+  {_round_sql('avg(temperature_2m_mean)')} AS avg_temperature_celsius,
+  {_round_sql('sum(precipitation_sum)')} AS total_precipitation_mm
+FROM silver GROUP BY GROUPING SETS ((country, state), (country), ())
+"""
+
+WETTEST_LOCATIONS_PER_STATE_MONTH_SQL = f"""
+WITH {SILVER_ROWS_CTE},
+totals AS (
+  SELECT country, state, CAST(date_trunc('month', weather_date) AS DATE) AS month, location_id,
+    sum(precipitation_sum) AS total_precipitation_mm
+  FROM silver GROUP BY ALL
+),
+wet AS (
+  SELECT *, row_number() OVER (PARTITION BY country, state, month
+                               ORDER BY total_precipitation_mm DESC, location_id) AS rank
+  FROM totals WHERE total_precipitation_mm IS NOT NULL AND NOT isnan(total_precipitation_mm)
+)
+SELECT country, state, month, CAST(rank AS INTEGER) AS rank, location_id, total_precipitation_mm
+FROM wet WHERE rank <= 3
+"""
+
+LONGEST_DRY_SPELL_SQL = f"""
+WITH {SILVER_ROWS_CTE},
+d AS (
+  SELECT location_id, weather_date,
+    weather_date - CAST(row_number() OVER (PARTITION BY location_id ORDER BY weather_date) AS INTEGER) AS island
+  FROM silver WHERE precipitation_class = 'dry'
+),
+runs AS (SELECT location_id, min(weather_date) AS s, max(weather_date) AS e, count(*) AS n FROM d GROUP BY location_id, island),
+best AS (SELECT location_id, arg_max((n, s, e), (n, -epoch(s))) AS b FROM runs GROUP BY location_id),
+locs AS (SELECT DISTINCT location_id FROM silver)
+SELECT locs.location_id, CAST(coalesce(b[1], 0) AS INTEGER) AS longest_dry_days, b[2] AS spell_start, b[3] AS spell_end
+FROM locs LEFT JOIN best USING (location_id)
+"""
+
+APPROX_DISTINCT_LOCATIONS_SQL = f"""
+WITH bronze AS ({BRONZE_DAILY_WEATHER_SQL_FOR_ANALYTICS})
+SELECT country, CAST(date_trunc('month', weather_date) AS DATE) AS month,
+  CAST(count(DISTINCT location_id) AS BIGINT) AS locations, CAST(count(*) AS BIGINT) AS rows
+FROM bronze WHERE weather_date IS NOT NULL AND location_id IS NOT NULL GROUP BY 1, 2
+"""
+
+GOLD_CITY_KEY_CONFLICTS_SQL = f"""
+WITH {SILVER_ROWS_CTE},
+g AS (SELECT location_id, city, count(*) AS total_days FROM silver GROUP BY location_id, city, state, country)
+SELECT location_id, CAST(count(*) AS BIGINT) AS gold_rows,
+  list_sort(list_distinct(list(city) FILTER (WHERE city IS NOT NULL))) AS cities,
+  CAST(sum(total_days) AS BIGINT) AS total_days
+FROM g WHERE location_id IS NOT NULL GROUP BY location_id HAVING count(*) > 1
+"""

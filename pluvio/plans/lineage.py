@@ -171,3 +171,56 @@ def location_freshness(spark: SparkSession, data_dir: str, as_of: dt.date | None
         newest = silver.agg(F.to_date(F.max("ingested_at")).alias("d")).first()["d"]
         as_of = newest or dt.date.today()
     return freshness(silver, as_of)
+
+
+# DuckDB SQL for the lineage audits, as independent checks.
+def _sql():
+    from pluvio.plans.bronze import PARSED_LINES_SQL
+    from pluvio.plans.silver import SILVER_ROWS_CTE
+
+    drop = f"""
+WITH parsed AS ({PARSED_LINES_SQL}),
+labelled AS (
+  SELECT CASE WHEN rejected IS NOT NULL THEN 'quarantined' WHEN weather_date IS NULL THEN 'null_weather_date'
+              WHEN location_id IS NULL THEN 'null_location_id' END AS outcome, weather_date, location_id
+  FROM parsed
+),
+keyed AS (SELECT count(*) AS n FROM labelled WHERE outcome IS NULL GROUP BY weather_date, location_id),
+counts AS (
+  SELECT outcome, count(*) AS rows FROM labelled WHERE outcome IS NOT NULL GROUP BY outcome
+  UNION ALL SELECT 'kept', count(*) FROM keyed
+  UNION ALL SELECT 'superseded', coalesce(sum(n - 1), 0) FROM keyed
+)
+SELECT outcome, CAST(rows AS BIGINT) AS rows FROM counts WHERE rows > 0
+"""
+    keyed_bronze = f"""bronze AS ({PARSED_LINES_SQL}),
+kb AS (SELECT * FROM bronze WHERE rejected IS NULL AND weather_date IS NOT NULL AND location_id IS NOT NULL)"""
+    diff = " OR ".join(
+        f"(count(*) FILTER (WHERE {m} IS NULL) > 0 AND count({m}) > 0) OR coalesce(min({m}) <> max({m}), false)"
+        for m in S.MEASURES
+    )
+    versions = f"""
+WITH {keyed_bronze}
+SELECT weather_date, location_id, CAST(count(*) AS BIGINT) AS versions,
+  CAST(count(DISTINCT batch_id) AS BIGINT) AS batches,
+  min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at, ({diff}) AS revised
+FROM kb GROUP BY weather_date, location_id
+"""
+    from pluvio.plans.bronze import BRONZE_DAILY_WEATHER_SQL
+    from pluvio.plans.silver import _ORDER_SQL
+
+    late = f"""
+WITH bronze AS ({BRONZE_DAILY_WEATHER_SQL}),
+r AS (
+  SELECT *, CASE WHEN location_id IS NOT NULL THEN
+      row_number() OVER (PARTITION BY weather_date, location_id ORDER BY {_ORDER_SQL}) END AS rn
+  FROM bronze WHERE weather_date IS NOT NULL
+)
+SELECT CAST(CAST(ingested_at AS DATE) - weather_date AS INTEGER) AS lag_days, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(DISTINCT location_id) AS BIGINT) AS locations, CAST(count(*) FILTER (WHERE rn = 1) AS BIGINT) AS kept
+FROM r WHERE ingested_at IS NOT NULL GROUP BY 1
+"""
+    return drop, versions, late
+
+
+SILVER_DROP_ACCOUNTING_SQL, VERSION_HISTORY_SQL, LATE_ARRIVAL_PROFILE_SQL = _sql()
