@@ -45,6 +45,9 @@ _BODY = T.StructType(
 
 FAILED_OUTCOMES = ["http_error", "not_json", "ragged"]
 
+# Upper bound on records per landed file (about 0.5 GB of JSON Lines).
+MAX_RECORDS_PER_FILE = 500_000
+
 
 # ---------------------------------------------------------------- planning
 
@@ -248,8 +251,10 @@ def land_records(records: DataFrame, landing_root: str) -> int:
     folder into place when the job commits, so readers never see half a run
     and a rerun replaces (never duplicates) a run's folder.  Null fields are
     written as null so every line carries all 17 keys; non-ASCII text is
-    written unescaped.  The number of records written is observed on the
-    write itself, with no second pass over the data.
+    written unescaped.  Files hold at most ``MAX_RECORDS_PER_FILE`` records,
+    so a reader that takes a file whole (for exact line numbers) holds a
+    bounded amount.  The number of records written is observed on the write
+    itself, with no second pass over the data.
     """
     seen = Observation("landed_records")
     (
@@ -257,6 +262,7 @@ def land_records(records: DataFrame, landing_root: str) -> int:
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", "false")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy("run_id")
         .json(landing_root)
     )
@@ -302,8 +308,8 @@ def ingest_into(spark: SparkSession, responses: DataFrame, landing_root: str) ->
 def read_landed(spark: SparkSession, landing_root: str) -> DataFrame:
     """Landed JSON Lines as raw lines: file_path, line_number, line.
 
-    Each file is read whole so that line numbers are exact; a landed file is
-    one task's output of one run, so its size is bounded by the writer.
+    Each file is read whole so that line numbers are exact; landed files hold
+    at most ``MAX_RECORDS_PER_FILE`` lines, so a task holds a bounded amount.
     """
     files = (
         spark.read.option("wholetext", "true")
