@@ -35,3 +35,18 @@ def is_missing(col: Column | str) -> Column:
 def safe_divide(num: Column, den: Column) -> Column:
     """num / den, NULL when the denominator is NULL or 0 (ANSI-safe)."""
     return F.when(den != 0, num / den)
+
+
+def decimal_text(col: Column | str) -> Column:
+    """Shortest round-trip text of a double in plain decimal form (-46.0, 0.00098).
+
+    Spark writes the shortest digits but switches to an exponent below 1e-3
+    and from 1e7 on; there the value goes through an exact decimal instead,
+    with trailing zeros trimmed and at least one decimal kept.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    plain = c.cast("string")
+    scaled = F.regexp_replace(c.cast("decimal(38,18)").cast("string"), "0+$", "")
+    scaled = F.when(scaled.endswith("."), F.concat(scaled, F.lit("0"))).otherwise(scaled)
+    exponent = plain.contains("E") & ~F.isnan(c) & (F.abs(c) < F.lit(1e20))
+    return F.when(exponent, scaled).otherwise(plain)

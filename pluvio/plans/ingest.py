@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pluvio import schemas as S
+from pluvio.functions.numeric import decimal_text
 from pluvio.functions.rawjson import json_token, token_kind
 from pluvio.functions.timefmt import utc_iso_string, utc_wall_clock
 from pluvio.sources import fs, tables
@@ -55,16 +56,17 @@ MAX_RECORDS_PER_FILE = 500_000
 def request_url(lat: Column, lon: Column, start: Column, end: Column, base_url: str = ARCHIVE_BASE_URL) -> Column:
     """Archive-API URL for one location and date window (NULL without coordinates).
 
-    Coordinates are written in Java's shortest round-trip form (-46.0,
-    -23.5505); the variable list and time zone are percent-encoded.
+    Coordinates are written in their shortest round-trip decimal form
+    (-46.0, -23.5505, 0.00098); the variable list and time zone are
+    percent-encoded.
     """
     daily = F.url_encode(F.lit(",".join(S.MEASURES)))
     tz = F.url_encode(F.lit(REQUEST_TIMEZONE))
     url = F.concat(
         F.lit(base_url + "?latitude="),
-        lat.cast("string"),
+        decimal_text(lat),
         F.lit("&longitude="),
-        lon.cast("string"),
+        decimal_text(lon),
         F.lit("&start_date="),
         F.date_format(start, "yyyy-MM-dd"),
         F.lit("&end_date="),

@@ -98,3 +98,19 @@ def test_unique_and_accepted_values_counts(spark):
     assert unique_failures(df, "v").first().failures == 1
     df2 = spark.createDataFrame([("dry",), ("hail",), ("hail",), (None,)], "v string")
     assert accepted_values_failures(df2, "v", ["dry", "light_rain"]).first().failures == 1
+
+
+def test_decimal_text_is_shortest_plain(spark):
+    import random
+
+    from pluvio.functions.numeric import decimal_text
+
+    rng = random.Random(5)
+    vals = [round(rng.uniform(-180, 180), rng.randint(1, 6)) for _ in range(20000)]
+    vals += [-46.0, 0.0, 0.00098, -0.00001234, 12345678.5, 1e-05]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    got = [r.s for r in df.select(decimal_text("x").alias("s")).collect()]
+    for v, g in zip(vals, got):
+        assert float(g) == v and "E" not in g and "e" not in g, (v, g)
+        if abs(v) >= 1e-4:
+            assert g == repr(v), (v, g)
