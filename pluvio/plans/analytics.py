@@ -9,7 +9,7 @@ from pluvio.functions.numeric import is_missing, is_nan, round_half_away
 from pluvio.functions.timefmt import month_start
 from pluvio.operators import series
 from pluvio.plans.gold import gold_by_city_from_silver
-from pluvio.plans.bronze import BRONZE_DAILY_WEATHER_SQL as BRONZE_DAILY_WEATHER_SQL_FOR_ANALYTICS
+from pluvio.plans.bronze import BRONZE_DAILY_WEATHER_SQL
 from pluvio.plans.silver import SILVER_ROWS_CTE, build_silver
 from pluvio.sources import tables
 
@@ -672,7 +672,7 @@ FROM locs LEFT JOIN best USING (location_id)
 """
 
 APPROX_DISTINCT_LOCATIONS_SQL = f"""
-WITH bronze AS ({BRONZE_DAILY_WEATHER_SQL_FOR_ANALYTICS})
+WITH bronze AS ({BRONZE_DAILY_WEATHER_SQL})
 SELECT country, CAST(date_trunc('month', weather_date) AS DATE) AS month,
   CAST(count(DISTINCT location_id) AS BIGINT) AS locations, CAST(count(*) AS BIGINT) AS rows
 FROM bronze WHERE weather_date IS NOT NULL AND location_id IS NOT NULL GROUP BY 1, 2

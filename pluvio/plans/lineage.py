@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 
 from pluvio import schemas as S
 from pluvio.operators.dedup import version_rank
-from pluvio.plans.bronze import build_bronze, parse_raw_lines
-from pluvio.plans.silver import TIE_BREAK_COLUMNS, VERSION_ORDER_COLUMNS, build_silver, version_order
+from pluvio.plans.bronze import BRONZE_DAILY_WEATHER_SQL, PARSED_LINES_SQL, build_bronze, parse_raw_lines
+from pluvio.plans.silver import (
+    TIE_BREAK_COLUMNS,
+    VERSION_ORDER_COLUMNS,
+    VERSION_ORDER_SQL,
+    build_silver,
+    version_order,
+)
 from pluvio.sources import tables
 
 # Every bronze column beyond the key, in silver's ranking order: the struct
@@ -174,11 +180,7 @@ def location_freshness(spark: SparkSession, data_dir: str, as_of: dt.date | None
 
 
 # DuckDB SQL for the lineage audits, as independent checks.
-def _sql():
-    from pluvio.plans.bronze import PARSED_LINES_SQL
-    from pluvio.plans.silver import SILVER_ROWS_CTE
-
-    drop = f"""
+SILVER_DROP_ACCOUNTING_SQL = f"""
 WITH parsed AS ({PARSED_LINES_SQL}),
 labelled AS (
   SELECT CASE WHEN rejected IS NOT NULL THEN 'quarantined' WHEN weather_date IS NULL THEN 'null_weather_date'
@@ -193,34 +195,28 @@ counts AS (
 )
 SELECT outcome, CAST(rows AS BIGINT) AS rows FROM counts WHERE rows > 0
 """
-    keyed_bronze = f"""bronze AS ({PARSED_LINES_SQL}),
-kb AS (SELECT * FROM bronze WHERE rejected IS NULL AND weather_date IS NOT NULL AND location_id IS NOT NULL)"""
-    diff = " OR ".join(
-        f"(count(*) FILTER (WHERE {m} IS NULL) > 0 AND count({m}) > 0) OR coalesce(min({m}) <> max({m}), false)"
-        for m in S.MEASURES
-    )
-    versions = f"""
-WITH {keyed_bronze}
+
+_REVISED_SQL = " OR ".join(
+    f"(count(*) FILTER (WHERE {m} IS NULL) > 0 AND count({m}) > 0) OR coalesce(min({m}) <> max({m}), false)"
+    for m in S.MEASURES
+)
+
+VERSION_HISTORY_SQL = f"""
+WITH bronze AS ({BRONZE_DAILY_WEATHER_SQL})
 SELECT weather_date, location_id, CAST(count(*) AS BIGINT) AS versions,
   CAST(count(DISTINCT batch_id) AS BIGINT) AS batches,
-  min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at, ({diff}) AS revised
-FROM kb GROUP BY weather_date, location_id
+  min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at, ({_REVISED_SQL}) AS revised
+FROM bronze WHERE weather_date IS NOT NULL AND location_id IS NOT NULL GROUP BY weather_date, location_id
 """
-    from pluvio.plans.bronze import BRONZE_DAILY_WEATHER_SQL
-    from pluvio.plans.silver import _ORDER_SQL
 
-    late = f"""
+LATE_ARRIVAL_PROFILE_SQL = f"""
 WITH bronze AS ({BRONZE_DAILY_WEATHER_SQL}),
 r AS (
   SELECT *, CASE WHEN location_id IS NOT NULL THEN
-      row_number() OVER (PARTITION BY weather_date, location_id ORDER BY {_ORDER_SQL}) END AS rn
+      row_number() OVER (PARTITION BY weather_date, location_id ORDER BY {VERSION_ORDER_SQL}) END AS rn
   FROM bronze WHERE weather_date IS NOT NULL
 )
 SELECT CAST(CAST(ingested_at AS DATE) - weather_date AS INTEGER) AS lag_days, CAST(count(*) AS BIGINT) AS rows,
   CAST(count(DISTINCT location_id) AS BIGINT) AS locations, CAST(count(*) FILTER (WHERE rn = 1) AS BIGINT) AS kept
 FROM r WHERE ingested_at IS NOT NULL GROUP BY 1
 """
-    return drop, versions, late
-
-
-SILVER_DROP_ACCOUNTING_SQL, VERSION_HISTORY_SQL, LATE_ARRIVAL_PROFILE_SQL = _sql()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pluvio import schemas as S
 from pluvio.functions.weather import precipitation_class
 from pluvio.operators.dedup import keep_latest, newest_first, require_keys
-from pluvio.plans.bronze import BRONZE_DAILY_WEATHER_SQL as BRONZE_SQL_BODY
+from pluvio.plans.bronze import BRONZE_DAILY_WEATHER_SQL
 from pluvio.plans.bronze import bronze_daily_weather, build_bronze
 from pluvio.sources import tables
 
@@ -60,12 +60,12 @@ def silver_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB SQL stating silver over ``weather_raw_lines``, as an independent check.
-_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in VERSION_ORDER_COLUMNS + TIE_BREAK_COLUMNS)
+VERSION_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in VERSION_ORDER_COLUMNS + TIE_BREAK_COLUMNS)
 
 SILVER_ROWS_CTE = f"""
-bronze AS ({BRONZE_SQL_BODY}),
+bronze AS ({BRONZE_DAILY_WEATHER_SQL}),
 ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY weather_date, location_id ORDER BY {_ORDER_SQL}) AS rn
+  SELECT *, row_number() OVER (PARTITION BY weather_date, location_id ORDER BY {VERSION_ORDER_SQL}) AS rn
   FROM bronze WHERE weather_date IS NOT NULL AND location_id IS NOT NULL
 ),
 silver AS (
