@@ -686,3 +686,24 @@ SELECT location_id, CAST(count(*) AS BIGINT) AS gold_rows,
   CAST(sum(total_days) AS BIGINT) AS total_days
 FROM g WHERE location_id IS NOT NULL GROUP BY location_id HAVING count(*) > 1
 """
+
+MEASURE_PLAUSIBILITY_SQL = f"""
+WITH {SILVER_ROWS_CTE},
+v AS (
+  SELECT weather_date, location_id, list_sort(list_filter([
+    CASE WHEN (temperature_2m_mean < temperature_2m_min AND NOT isnan(temperature_2m_mean) AND NOT isnan(temperature_2m_min))
+           OR (temperature_2m_mean > temperature_2m_max AND NOT isnan(temperature_2m_mean) AND NOT isnan(temperature_2m_max))
+         THEN 'mean_outside_range' END,
+    CASE WHEN temperature_2m_min > temperature_2m_max AND NOT isnan(temperature_2m_min) AND NOT isnan(temperature_2m_max)
+         THEN 'min_above_max' END,
+    CASE WHEN isnan(temperature_2m_max) OR isnan(temperature_2m_min) OR isnan(temperature_2m_mean)
+           OR isnan(precipitation_sum) OR isnan(rain_sum) OR isnan(wind_speed_10m_max) THEN 'nan_value' END,
+    CASE WHEN (precipitation_sum < 0 AND NOT isnan(precipitation_sum)) OR (rain_sum < 0 AND NOT isnan(rain_sum))
+         THEN 'negative_precipitation' END,
+    CASE WHEN rain_sum > precipitation_sum AND NOT isnan(rain_sum) AND NOT isnan(precipitation_sum)
+         THEN 'rain_above_precipitation' END
+  ], lambda x: x IS NOT NULL)) AS violations
+  FROM silver
+)
+SELECT * FROM v WHERE len(violations) > 0
+"""

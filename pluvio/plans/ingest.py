@@ -363,3 +363,83 @@ def ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_resume(spark: SparkSession, data_dir: str, landed: list[str] | None = None) -> DataFrame:
     """Records of the runs not in ``landed`` (all runs when it is empty)."""
     return records_from_responses(tables.responses(spark, data_dir), skip_runs=list(landed or [])).drop("run_id")
+
+
+# DuckDB SQL for the response checks, as independent checks.  ``j`` is the
+# body when it is one JSON object, else NULL.
+_SIZE_SQL = ", ".join(
+    f"CASE WHEN json_type(j, '$.daily.{a}') = 'ARRAY' THEN json_array_length(j, '$.daily.{a}') END AS n_{a}"
+    for a in _ARRAYS
+)
+_PRESENT_SQL = "list_filter([" + ", ".join(f"n_{a}" for a in _ARRAYS) + "], lambda x: x IS NOT NULL)"
+_MISSING_SQL = " OR ".join(f"n_{m} IS NULL" for m in S.MEASURES)
+
+RESPONSE_OUTCOMES_CTE = f"""
+parsed AS (
+  SELECT *, CASE WHEN coalesce(json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', false)
+                  AND trim(body) LIKE '{{%' AND trim(body) LIKE '%}}' THEN body END AS j
+  FROM weather_responses
+),
+sized AS (SELECT *, {_SIZE_SQL} FROM parsed),
+judged AS (
+  SELECT *,
+    CASE
+      WHEN status_code < 200 OR status_code > 299 THEN 'http_error'
+      WHEN j IS NULL THEN 'not_json'
+      WHEN len(list_distinct({_PRESENT_SQL})) > 1 THEN 'ragged'
+      WHEN coalesce(json_type(j, '$.daily'), 'NULL') = 'NULL' OR coalesce(list_max({_PRESENT_SQL}), 0) = 0 THEN 'empty'
+      WHEN {_MISSING_SQL} THEN 'missing_variable'
+      ELSE 'ok'
+    END AS outcome,
+    CASE WHEN j IS NOT NULL THEN CAST(coalesce(n_time, 0) AS BIGINT) END AS days
+  FROM sized
+)
+"""
+
+RESPONSE_VALIDATION_SQL = f"""
+WITH {RESPONSE_OUTCOMES_CTE}
+SELECT CAST(response_id AS BIGINT) AS response_id, run_id, location_id, status_code, outcome, days FROM judged
+"""
+
+RESPONSE_RUN_OUTCOMES_SQL = f"""
+WITH {RESPONSE_OUTCOMES_CTE},
+runs AS (
+  SELECT run_id, min(batch_id) AS batch_id, count(*) AS responses,
+    count(*) FILTER (WHERE outcome IN ('http_error', 'not_json', 'ragged')) AS failed_responses,
+    coalesce(sum(days) FILTER (WHERE outcome NOT IN ('http_error', 'not_json', 'ragged')), 0) AS days_total,
+    min(requested_at) AS first_requested_at, max(requested_at) AS last_requested_at
+  FROM judged GROUP BY run_id
+)
+SELECT run_id, batch_id, CAST(responses AS BIGINT) AS responses, CAST(failed_responses AS BIGINT) AS failed_responses,
+  failed_responses = 0 AS succeeded,
+  CAST(CASE WHEN failed_responses = 0 THEN days_total ELSE 0 END AS BIGINT) AS records,
+  timezone('UTC', first_requested_at) AS first_requested_at, timezone('UTC', last_requested_at) AS last_requested_at
+FROM runs
+"""
+
+LOCATION_FAILURE_RATE_SQL = f"""
+WITH {RESPONSE_OUTCOMES_CTE}
+SELECT location_id, CAST(count(*) AS BIGINT) AS responses,
+  CAST(count(*) FILTER (WHERE outcome IN ('http_error', 'not_json', 'ragged')) AS BIGINT) AS failed,
+  CAST(count(*) FILTER (WHERE outcome = 'empty') AS BIGINT) AS empty,
+  count(*) FILTER (WHERE outcome IN ('http_error', 'not_json', 'ragged')) / count(*) AS failure_rate
+FROM judged GROUP BY location_id
+"""
+
+RESPONSE_COORDINATE_DRIFT_SQL = f"""
+WITH {RESPONSE_OUTCOMES_CTE},
+g AS (
+  SELECT response_id, location_id, latitude, longitude,
+    CAST(j->>'$.latitude' AS DOUBLE) AS grid_latitude, CAST(j->>'$.longitude' AS DOUBLE) AS grid_longitude
+  FROM judged
+  WHERE j IS NOT NULL AND json_type(j, '$.latitude') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+    AND json_type(j, '$.longitude') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+    AND latitude IS NOT NULL AND longitude IS NOT NULL
+)
+SELECT CAST(response_id AS BIGINT) AS response_id, location_id, latitude, longitude, grid_latitude, grid_longitude,
+  2 * 6371.0 * asin(sqrt(least(1.0,
+    pow(sin(radians(grid_latitude - latitude) / 2), 2)
+    + cos(radians(latitude)) * cos(radians(grid_latitude)) * pow(sin(radians(grid_longitude - longitude) / 2), 2)
+  ))) AS distance_km
+FROM g
+"""
