@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,3 +53,13 @@ def utc_wall_clock(instant: Column) -> Column:
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
+def wall_clock_literal(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal of a naive wall-clock time, whatever the session zone.
+
+    ``F.lit`` of a naive Python datetime builds an instant in the Python
+    process's zone, which a later cast would shift by the session zone; going
+    through text avoids both.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

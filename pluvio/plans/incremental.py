@@ -20,6 +20,7 @@ from pluvio import schemas as S
 from pluvio.operators.dedup import keep_latest
 from pluvio.plans.bronze import build_bronze
 from pluvio.plans.gold import gold_by_city_from_silver, gold_daily_state_from_silver
+from pluvio.functions.timefmt import wall_clock_literal
 from pluvio.functions.weather import precipitation_class
 from pluvio.plans.silver import TIE_BREAK_COLUMNS, classify, silver_from_bronze, version_order
 from pluvio.session import fresh_folder, work_root
@@ -56,7 +57,7 @@ def _staged(df: DataFrame) -> DataFrame:
 
 def silver_at(bronze: DataFrame, cutoff: dt.datetime | Column) -> DataFrame:
     """Silver as it stood at ``cutoff``: only versions ingested by then count."""
-    c = cutoff if isinstance(cutoff, Column) else F.lit(cutoff).cast("timestamp_ntz")
+    c = cutoff if isinstance(cutoff, Column) else wall_clock_literal(cutoff)
     return silver_from_bronze(bronze.where(F.col("ingested_at").isNotNull() & (F.col("ingested_at") <= c)))
 
 
@@ -73,8 +74,8 @@ def change_feed(bronze: DataFrame, t1: dt.datetime, t2: dt.datetime) -> DataFram
     """
     from pluvio.plans.lineage import version_order_struct
 
-    c1 = F.lit(t1).cast("timestamp_ntz")
-    c2 = F.lit(t2).cast("timestamp_ntz")
+    c1 = wall_clock_literal(t1)
+    c2 = wall_clock_literal(t2)
     keyed = bronze.where(
         F.col("weather_date").isNotNull() & F.col("location_id").isNotNull() & F.col("ingested_at").isNotNull()
     )

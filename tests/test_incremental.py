@@ -61,3 +61,15 @@ def test_publish_round_trip(spark, data_dir, scratch):
     report = publish.publish_partitions(g, folder)
     _same(publish.read_published(spark, folder), g)
     assert report.agg(F.sum("rows")).first()[0] == g.count()
+
+
+def test_cutoff_does_not_depend_on_session_zone(spark, data_dir):
+    b = build_bronze(tables.raw_lines(spark, data_dir))
+    cutoff = dt.datetime(2024, 9, 1, 12, 0)
+    utc = incremental.silver_at(b, cutoff).count()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert incremental.silver_at(b, cutoff).count() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
