@@ -10,15 +10,22 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+# Scans smaller than this may be redistributed over all cores.
+SPREAD_LIMIT_BYTES = 1 << 30
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over all cores when it yields fewer splits than cores.
+    """Round-robin a small scan over all cores when it yields fewer splits than cores.
 
-    A large landing area is read as thousands of splits and is returned
-    as is; a small table stored as one Parquet row group is read by a
-    single task, and parsing it would use one core only.
+    A small table stored as one Parquet row group is read by a single task,
+    and parsing it would use one core only; redistributing it costs a
+    shuffle of at most ``SPREAD_LIMIT_BYTES``.  The size comes from the
+    plan's statistics (the file listing), so a large landing area is never
+    reshuffled, however many cores the cluster has.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size <= SPREAD_LIMIT_BYTES and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
