@@ -22,7 +22,13 @@ from pluvio.plans.bronze import build_bronze
 from pluvio.plans.gold import gold_by_city_from_silver, gold_daily_state_from_silver
 from pluvio.functions.timefmt import wall_clock_literal
 from pluvio.functions.weather import precipitation_class
-from pluvio.plans.silver import TIE_BREAK_COLUMNS, classify, silver_from_bronze, version_order
+from pluvio.plans.silver import (
+    SILVER_DAILY_WEATHER_SQL,
+    TIE_BREAK_COLUMNS,
+    classify,
+    silver_from_bronze,
+    version_order,
+)
 from pluvio.session import fresh_folder, work_root
 from pluvio.sources import fs, tables
 
@@ -269,3 +275,11 @@ def backfill_date_range(
     write_silver_store(old_silver, silver_path)
     write_state_store(gold_daily_state_from_silver(read_silver_store(spark, silver_path)), state_path)
     return backfill(spark, raw, silver_path, state_path, from_date, to_date)
+
+
+# DuckDB SQL for silver at the default cutoff, as an independent check.
+SILVER_AS_OF_SQL = SILVER_DAILY_WEATHER_SQL.replace(
+    "FROM bronze WHERE weather_date IS NOT NULL AND location_id IS NOT NULL",
+    "FROM bronze WHERE weather_date IS NOT NULL AND location_id IS NOT NULL "
+    f"AND ingested_at IS NOT NULL AND ingested_at <= TIMESTAMP '{DEFAULT_CUTOFF:%Y-%m-%d %H:%M:%S}'",
+)

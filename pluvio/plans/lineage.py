@@ -14,6 +14,7 @@ from pluvio.plans.bronze import BRONZE_DAILY_WEATHER_SQL, PARSED_LINES_SQL, buil
 from pluvio.plans.silver import (
     TIE_BREAK_COLUMNS,
     VERSION_ORDER_COLUMNS,
+    SILVER_ROWS_CTE,
     VERSION_ORDER_SQL,
     build_silver,
     version_order,
@@ -220,3 +221,27 @@ SELECT CAST(CAST(ingested_at AS DATE) - weather_date AS INTEGER) AS lag_days, CA
   CAST(count(DISTINCT location_id) AS BIGINT) AS locations, CAST(count(*) FILTER (WHERE rn = 1) AS BIGINT) AS kept
 FROM r WHERE ingested_at IS NOT NULL GROUP BY 1
 """
+
+LOCATION_FRESHNESS_SQL = f"""
+WITH {SILVER_ROWS_CTE},
+newest AS (SELECT CAST(max(ingested_at) AS DATE) AS as_of FROM silver)
+SELECT location_id, max(weather_date) AS last_weather_date, max(ingested_at) AS last_ingested_at,
+  CAST((SELECT as_of FROM newest) - max(weather_date) AS INTEGER) AS days_behind,
+  CAST(count(*) AS BIGINT) AS days_present
+FROM silver GROUP BY location_id
+"""
+
+MEASURE_REVISIONS_SQL = f"""
+WITH bronze AS ({BRONZE_DAILY_WEATHER_SQL}),
+kb AS (SELECT * FROM bronze WHERE weather_date IS NOT NULL AND location_id IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY weather_date, location_id ORDER BY {VERSION_ORDER_SQL}) AS rn FROM kb),
+long AS (
+  SELECT weather_date, location_id, rn, m.measure, m.value
+  FROM ranked, LATERAL (VALUES {", ".join(f"('{m}', {m})" for m in S.MEASURES)}) AS m(measure, value)
+)
+SELECT weather_date, location_id, measure,
+  CAST(count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS distinct_values,
+  min(value) AS min_value, max(value) AS max_value, max(value) FILTER (WHERE rn = 1) AS latest_value
+FROM long GROUP BY weather_date, location_id, measure
+HAVING count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) >= 2
+"""
