@@ -443,3 +443,20 @@ SELECT CAST(response_id AS BIGINT) AS response_id, location_id, latitude, longit
   ))) AS distance_km
 FROM g
 """
+
+_ELEMENT_SQL = ", ".join(
+    f"CAST(j->>('$.daily.{m}[' || i || ']') AS DOUBLE) AS {m}" for m in S.MEASURES
+)
+
+INGEST_RESPONSES_SQL = f"""
+WITH {RESPONSE_OUTCOMES_CTE},
+failed AS (SELECT DISTINCT run_id FROM judged WHERE outcome IN ('http_error', 'not_json', 'ragged')),
+good AS (SELECT * FROM judged WHERE j IS NOT NULL AND run_id NOT IN (SELECT run_id FROM failed)),
+idx AS (SELECT *, unnest(range(CAST(coalesce(n_time, 0) AS BIGINT))) AS i FROM good)
+SELECT j->>('$.daily.time[' || i || ']') AS time, {_ELEMENT_SQL},
+  location_id, city, state, country, latitude, longitude,
+  '{S.ARCHIVE_SOURCE}' AS source, request_url AS source_url,
+  strftime(timezone('UTC', requested_at), '%Y-%m-%dT%H:%M:%S.%f') || '+00:00' AS _ingested_at,
+  batch_id AS _batch_id
+FROM idx
+"""
