@@ -707,3 +707,31 @@ v AS (
 )
 SELECT * FROM v WHERE len(violations) > 0
 """
+
+DAILY_TEMPERATURE_GAP_FILL_SQL = f"""
+WITH {SILVER_ROWS_CTE},
+k AS (
+  SELECT location_id, weather_date,
+    CASE WHEN temperature_2m_mean IS NOT NULL AND NOT isnan(temperature_2m_mean) THEN temperature_2m_mean END AS v
+  FROM silver
+),
+bounds AS (SELECT location_id, min(weather_date) AS lo, max(weather_date) AS hi FROM silver GROUP BY location_id),
+grid AS (
+  SELECT location_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS weather_date FROM bounds
+),
+g AS (SELECT grid.location_id, grid.weather_date, k.v FROM grid LEFT JOIN k USING (location_id, weather_date)),
+w AS (
+  SELECT *,
+    last_value(CASE WHEN v IS NOT NULL THEN weather_date END IGNORE NULLS) OVER before AS pd,
+    last_value(v IGNORE NULLS) OVER before AS pv,
+    first_value(CASE WHEN v IS NOT NULL THEN weather_date END IGNORE NULLS) OVER after AS nd,
+    first_value(v IGNORE NULLS) OVER after AS nv
+  FROM g
+  WINDOW before AS (PARTITION BY location_id ORDER BY weather_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         after AS (PARTITION BY location_id ORDER BY weather_date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+)
+SELECT location_id, weather_date,
+  coalesce(v, pv + (nv - pv) * CAST(weather_date - pd AS DOUBLE) / CAST(nd - pd AS DOUBLE)) AS temperature_2m_mean,
+  v IS NULL AS filled
+FROM w
+"""
