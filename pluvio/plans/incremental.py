@@ -19,7 +19,12 @@ from pyspark.sql import functions as F
 from pluvio import schemas as S
 from pluvio.operators.dedup import keep_latest
 from pluvio.plans.bronze import build_bronze
-from pluvio.plans.gold import gold_by_city_from_silver, gold_daily_state_from_silver
+from pluvio.plans.gold import (
+    GOLD_WEATHER_BY_CITY_SQL,
+    GOLD_WEATHER_DAILY_STATE_SQL,
+    gold_by_city_from_silver,
+    gold_daily_state_from_silver,
+)
 from pluvio.functions.timefmt import wall_clock_literal
 from pluvio.functions.weather import precipitation_class
 from pluvio.plans.silver import (
@@ -283,3 +288,12 @@ SILVER_AS_OF_SQL = SILVER_DAILY_WEATHER_SQL.replace(
     "FROM bronze WHERE weather_date IS NOT NULL AND location_id IS NOT NULL "
     f"AND ingested_at IS NOT NULL AND ingested_at <= TIMESTAMP '{DEFAULT_CUTOFF:%Y-%m-%d %H:%M:%S}'",
 )
+
+# A merge at any split date and the incremental gold refresh end where a full
+# rebuild does; the backfill returns the rebuilt days of its default range.
+SILVER_UPSERT_MERGE_SQL = SILVER_DAILY_WEATHER_SQL
+GOLD_CITY_INCREMENTAL_SQL = GOLD_WEATHER_BY_CITY_SQL
+BACKFILL_DATE_RANGE_SQL = (
+    f"SELECT * FROM ({GOLD_WEATHER_DAILY_STATE_SQL}) "
+    "WHERE weather_date BETWEEN DATE '2024-06-01' AND DATE '2024-06-30'"
+)

@@ -197,3 +197,35 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = tables.raw_lines(spark, data_dir)
     layers = build_layers(spark, raw, fresh_folder(spark, "reconcile"))
     return reconcile(spark, raw, layers)
+
+
+# DuckDB SQL for the reconciliation row, as an independent check.
+def _reconciliation_sql() -> str:
+    from pluvio.plans.bronze import PARSED_LINES_SQL
+    from pluvio.plans.gold import GOLD_WEATHER_BY_CITY_SQL, GOLD_WEATHER_DAILY_STATE_SQL
+    from pluvio.plans.silver import SILVER_DAILY_WEATHER_SQL
+
+    return f"""
+WITH parsed AS ({PARSED_LINES_SQL}),
+c AS (
+  SELECT
+    (SELECT count(*) FROM weather_raw_lines) AS raw_lines,
+    (SELECT count(*) FROM parsed WHERE rejected IS NOT NULL) AS quarantined_lines,
+    (SELECT count(*) FROM parsed WHERE rejected IS NULL) AS bronze_rows,
+    (SELECT count(*) FROM ({SILVER_DAILY_WEATHER_SQL})) AS silver_rows,
+    (SELECT count(*) FROM ({GOLD_WEATHER_BY_CITY_SQL})) AS gold_city_rows,
+    (SELECT count(*) FROM ({GOLD_WEATHER_DAILY_STATE_SQL})) AS gold_state_rows,
+    (SELECT coalesce(sum(total_days), 0) FROM ({GOLD_WEATHER_BY_CITY_SQL})) AS sum_total_days,
+    (SELECT coalesce(sum(monitored_locations), 0) FROM ({GOLD_WEATHER_DAILY_STATE_SQL})) AS sum_monitored_locations
+)
+SELECT CAST(raw_lines AS BIGINT) AS raw_lines, CAST(quarantined_lines AS BIGINT) AS quarantined_lines,
+  CAST(bronze_rows AS BIGINT) AS bronze_rows, CAST(silver_rows AS BIGINT) AS silver_rows,
+  CAST(gold_city_rows AS BIGINT) AS gold_city_rows, CAST(gold_state_rows AS BIGINT) AS gold_state_rows,
+  CAST(sum_total_days AS BIGINT) AS sum_total_days, CAST(sum_monitored_locations AS BIGINT) AS sum_monitored_locations,
+  bronze_rows + quarantined_lines = raw_lines AND sum_total_days = silver_rows AND sum_monitored_locations = silver_rows
+    AS consistent
+FROM c
+"""
+
+
+LAYER_RECONCILIATION_SQL = _reconciliation_sql()

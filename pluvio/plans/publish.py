@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pluvio import schemas as S
 from pluvio.functions.timefmt import month_start
-from pluvio.plans.gold import gold_weather_daily_state
+from pluvio.plans.gold import GOLD_WEATHER_DAILY_STATE_SQL, gold_weather_daily_state
 from pluvio.session import fresh_folder
 
 PARTITIONS = ["country", "month"]
@@ -50,3 +50,11 @@ def publish_gold_partitions(spark: SparkSession, data_dir: str, folder: str | No
     """Publish the daily state summary into ``folder`` (default: a fresh folder)."""
     target = folder or f"{fresh_folder(spark, 'publish')}/gold_weather_daily_state"
     return publish_partitions(gold_weather_daily_state(spark, data_dir), target)
+
+
+# DuckDB SQL for the publish report, as an independent check.
+PUBLISH_GOLD_PARTITIONS_SQL = f"""
+SELECT country, CAST(date_trunc('month', weather_date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS rows,
+  CAST(sum(monitored_locations) AS BIGINT) AS location_days
+FROM ({GOLD_WEATHER_DAILY_STATE_SQL}) GROUP BY 1, 2
+"""
