@@ -229,3 +229,59 @@ FROM c
 
 
 LAYER_RECONCILIATION_SQL = _reconciliation_sql()
+
+
+def check_report_sql(lines_source: str = "weather_raw_lines", tables: tuple[str, ...] | None = None) -> str:
+    """DuckDB SQL of the check report over tables built from ``lines_source``.
+
+    Every cell of the four tables is unpivoted to (table_name, column_name,
+    text) and each rule row counts its failures with a correlated subquery;
+    ``tables`` limits the rules to some of the tables.
+    """
+    from pluvio.plans.bronze import BRONZE_DAILY_WEATHER_SQL
+    from pluvio.plans.gold import GOLD_WEATHER_BY_CITY_SQL, GOLD_WEATHER_DAILY_STATE_SQL
+    from pluvio.plans.silver import SILVER_DAILY_WEATHER_SQL
+
+    built = {
+        S.BRONZE_TABLE: BRONZE_DAILY_WEATHER_SQL,
+        S.SILVER_TABLE: SILVER_DAILY_WEATHER_SQL,
+        S.GOLD_CITY_TABLE: GOLD_WEATHER_BY_CITY_SQL,
+        S.GOLD_STATE_TABLE: GOLD_WEATHER_DAILY_STATE_SQL,
+    }
+    ctes = ", ".join(
+        f"t{i} AS ({sql.replace('FROM weather_raw_lines', 'FROM ' + lines_source)}), "
+        f"u{i} AS (SELECT COLUMNS(*)::VARCHAR FROM t{i})"
+        for i, sql in enumerate(built.values())
+    )
+    cells = " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, column_name, v FROM u{i} "
+        "UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))"
+        for i, name in enumerate(built)
+    )
+    only = ""
+    if tables:
+        only = "WHERE r.table_name IN (" + ", ".join(f"'{t}'" for t in tables) + ")"
+    return f"""
+WITH {ctes}, cells AS ({cells})
+SELECT CAST(r.rule_id AS BIGINT) AS rule_id, r.table_name, r.column_name, r.check_name, r.severity,
+  CAST(CASE r.check_name
+    WHEN 'not_null' THEN (SELECT count(*) FROM cells c
+                          WHERE c.table_name = r.table_name AND c.column_name = r.column_name AND c.v IS NULL)
+    WHEN 'unique' THEN (SELECT count(*) FROM (SELECT c.v FROM cells c
+                          WHERE c.table_name = r.table_name AND c.column_name = r.column_name AND c.v IS NOT NULL
+                          GROUP BY c.v HAVING count(*) > 1))
+    WHEN 'accepted_values' THEN (SELECT count(DISTINCT c.v) FROM cells c
+                          WHERE c.table_name = r.table_name AND c.column_name = r.column_name AND c.v IS NOT NULL
+                          AND NOT list_contains(r.accepted_values, c.v))
+  END AS BIGINT) AS failures
+FROM quality_rules r {only}
+"""
+
+
+def _with_passed(sql: str) -> str:
+    return f"SELECT *, failures = 0 AS passed FROM ({sql})"
+
+
+DATA_CHECK_SUITE_SQL = _with_passed(check_report_sql())
+
+STREAM_CHECK_COUNTS_SQL = _with_passed(check_report_sql(tables=(S.BRONZE_TABLE, S.SILVER_TABLE)))

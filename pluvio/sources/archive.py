@@ -77,3 +77,10 @@ def archive_raw_files(
     written = routed.mapInPandas(_writer(archive_root), ARCHIVE_RESULT)
     written.write.mode("overwrite").parquet(report_path)
     return raw.sparkSession.read.parquet(report_path)
+
+
+# DuckDB SQL of the archive report for the prefix "archive", as an independent check.
+RAW_ARCHIVE_SQL = """
+SELECT 'archive/' || file_path AS archive_path, file_path, CAST(count(*) AS BIGINT) AS lines
+FROM weather_raw_lines GROUP BY file_path
+"""
