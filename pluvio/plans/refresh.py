@@ -100,3 +100,20 @@ def raw_archive(spark: SparkSession, data_dir: str, archive_root: str | None = N
     target = archive_root or f"{root}/objects"
     result = archive.archive_raw_files(tables.raw_lines(spark, data_dir), target, f"{root}/report", prefix)
     return result if result is not None else spark.createDataFrame([], archive.ARCHIVE_RESULT)
+
+
+# DuckDB SQL of the refresh's check report: the landed raw lines plus the
+# records ingested from the responses, written back as JSON lines.
+def _refresh_sql() -> str:
+    from pluvio.plans.ingest import INGEST_RESPONSES_SQL
+    from pluvio.plans.layers import check_report_sql
+
+    lines = (
+        "(SELECT file_path, line_number, line FROM weather_raw_lines "
+        "UNION ALL SELECT 'landed' AS file_path, 0 AS line_number, CAST(to_json(x) AS VARCHAR) AS line "
+        f"FROM ({INGEST_RESPONSES_SQL}) x)"
+    )
+    return f"SELECT *, failures = 0 AS passed FROM ({check_report_sql(lines)})"
+
+
+FULL_REFRESH_SQL = _refresh_sql()
