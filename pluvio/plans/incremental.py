@@ -297,3 +297,36 @@ BACKFILL_DATE_RANGE_SQL = (
     f"SELECT * FROM ({GOLD_WEATHER_DAILY_STATE_SQL}) "
     "WHERE weather_date BETWEEN DATE '2024-06-01' AND DATE '2024-06-30'"
 )
+
+
+def _change_feed_sql() -> str:
+    from pluvio.plans.bronze import BRONZE_DAILY_WEATHER_SQL
+    from pluvio.plans.silver import VERSION_ORDER_SQL
+
+    t1, t2 = DEFAULT_CUTOFF, dt.datetime(2025, 7, 1)
+    fields = [c for c in S.SILVER_COLUMNS if c not in S.SILVER_KEY and c != "precipitation_class"]
+    differs = " OR ".join(f"n.{c} IS DISTINCT FROM o.{c}" for c in fields)
+
+    def snapshot(cut: dt.datetime) -> str:
+        return (
+            "SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY weather_date, location_id "
+            f"ORDER BY {VERSION_ORDER_SQL}) AS rn FROM kb WHERE ingested_at <= TIMESTAMP '{cut:%Y-%m-%d %H:%M:%S}') "
+            "WHERE rn = 1"
+        )
+
+    return f"""
+WITH bronze AS ({BRONZE_DAILY_WEATHER_SQL}),
+kb AS (SELECT * FROM bronze WHERE weather_date IS NOT NULL AND location_id IS NOT NULL AND ingested_at IS NOT NULL),
+o AS ({snapshot(t1)}),
+n AS ({snapshot(t2)})
+SELECT n.weather_date, n.location_id,
+  CASE WHEN o.location_id IS NULL THEN 'insert' ELSE 'update' END AS change_type,
+  o.ingested_at AS old_ingested_at, n.ingested_at AS new_ingested_at,
+  CASE WHEN n.precipitation_sum = 0 THEN 'dry' WHEN n.precipitation_sum < 5 THEN 'light_rain'
+       WHEN n.precipitation_sum < 20 THEN 'moderate_rain' ELSE 'heavy_rain' END AS new_precipitation_class
+FROM n LEFT JOIN o ON n.weather_date = o.weather_date AND n.location_id = o.location_id
+WHERE o.location_id IS NULL OR {differs}
+"""
+
+
+SILVER_CHANGE_FEED_SQL = _change_feed_sql()
