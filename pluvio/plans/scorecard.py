@@ -104,3 +104,44 @@ def scorecard(bronze: DataFrame, responses: DataFrame) -> DataFrame:
 def location_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-quality scorecard of every monitored location."""
     return scorecard(build_bronze(tables.raw_lines(spark, data_dir)), tables.responses(spark, data_dir))
+
+
+def _scorecard_sql() -> str:
+    from pluvio.plans.analytics import MEASURE_PLAUSIBILITY_SQL
+    from pluvio.plans.ingest import RESPONSE_OUTCOMES_CTE
+    from pluvio.plans.lineage import VERSION_HISTORY_SQL
+    from pluvio.plans.silver import SILVER_DAILY_WEATHER_SQL
+
+    incomplete = " OR ".join(f"{m} IS NULL OR isnan({m})" for m in S.MEASURES)
+    return f"""
+WITH {RESPONSE_OUTCOMES_CTE},
+s AS ({SILVER_DAILY_WEATHER_SQL}),
+vh AS ({VERSION_HISTORY_SQL}),
+bad AS ({MEASURE_PLAUSIBILITY_SQL}),
+per_day AS (
+  SELECT s.location_id, vh.versions, vh.revised, ({incomplete}) AS incomplete, bad.location_id IS NOT NULL AS implausible
+  FROM s JOIN vh USING (weather_date, location_id) LEFT JOIN bad USING (weather_date, location_id)
+),
+obs AS (
+  SELECT location_id, count(*) AS silver_days, sum(versions) AS versions, count(*) FILTER (WHERE revised) AS revised_days,
+    count(*) FILTER (WHERE incomplete) AS incomplete_days, count(*) FILTER (WHERE implausible) AS implausible_days,
+    count(*) FILTER (WHERE incomplete OR implausible) AS issue_days
+  FROM per_day GROUP BY location_id
+),
+api AS (
+  SELECT location_id, count(*) AS responses,
+    count(*) FILTER (WHERE outcome IN ('http_error', 'not_json', 'ragged')) AS failed_responses
+  FROM judged GROUP BY location_id
+)
+SELECT location_id,
+  CAST(coalesce(silver_days, 0) AS BIGINT) AS silver_days, CAST(coalesce(versions, 0) AS BIGINT) AS versions,
+  CAST(coalesce(revised_days, 0) AS BIGINT) AS revised_days, CAST(coalesce(incomplete_days, 0) AS BIGINT) AS incomplete_days,
+  CAST(coalesce(implausible_days, 0) AS BIGINT) AS implausible_days, CAST(coalesce(responses, 0) AS BIGINT) AS responses,
+  CAST(coalesce(failed_responses, 0) AS BIGINT) AS failed_responses,
+  CASE WHEN silver_days > 0 THEN (silver_days - issue_days) / silver_days END AS clean_share,
+  CASE WHEN responses > 0 THEN failed_responses / responses END AS failure_rate
+FROM obs FULL OUTER JOIN api USING (location_id)
+"""
+
+
+LOCATION_QUALITY_SCORECARD_SQL = _scorecard_sql()
