@@ -735,3 +735,28 @@ SELECT location_id, weather_date,
   v IS NULL AS filled
 FROM w
 """
+
+
+ROBUST_DAILY_STATE_MEAN_SQL = f"""
+WITH RECURSIVE {SILVER_ROWS_CTE},
+groups AS (
+  SELECT weather_date, state, country, list(temperature_2m_mean) AS kept, count(*) AS n
+  FROM silver WHERE temperature_2m_mean IS NOT NULL AND NOT isnan(temperature_2m_mean)
+  GROUP BY weather_date, state, country
+),
+clip(weather_date, state, country, n, kept, rounds, done) AS (
+  SELECT weather_date, state, country, n, kept, 0, false FROM groups
+  UNION ALL
+  SELECT weather_date, state, country, n, nk,
+    rounds + CASE WHEN len(nk) < len(kept) THEN 1 ELSE 0 END, len(nk) = len(kept)
+  FROM (
+    SELECT *, list_filter(kept, lambda x: abs(x - m) <= 3 * sd) AS nk
+    FROM (SELECT *, list_avg(kept) AS m,
+            sqrt(list_sum(list_transform(kept, lambda x: (x - list_avg(kept)) * (x - list_avg(kept)))) / len(kept)) AS sd
+          FROM clip WHERE NOT done)
+  )
+)
+SELECT weather_date, state, country, list_avg(kept) AS robust_mean, CAST(len(kept) AS BIGINT) AS kept_values,
+  CAST(n - len(kept) AS BIGINT) AS removed_values, CAST(rounds AS INTEGER) AS rounds
+FROM clip WHERE done
+"""
