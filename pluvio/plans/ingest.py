@@ -460,3 +460,17 @@ SELECT j->>('$.daily.time[' || i || ']') AS time, {_ELEMENT_SQL},
   batch_id AS _batch_id
 FROM idx
 """
+
+
+# DuckDB SQL of the request plan for today's run (UTC date), as an independent check.
+REQUEST_PLAN_SQL = f"""
+WITH w AS (SELECT *, CAST(timezone('UTC', now()) AS DATE) - {LAG_DAYS} AS end_date FROM weather_locations)
+SELECT location_id, city, state, country, latitude, longitude,
+  CAST(end_date - {DAYS_BACK} AS DATE) AS start_date, CAST(end_date AS DATE) AS end_date,
+  CASE WHEN latitude IS NOT NULL AND longitude IS NOT NULL THEN
+    '{ARCHIVE_BASE_URL}?latitude=' || CAST(latitude AS VARCHAR) || '&longitude=' || CAST(longitude AS VARCHAR)
+    || '&start_date=' || strftime(end_date - {DAYS_BACK}, '%Y-%m-%d') || '&end_date=' || strftime(end_date, '%Y-%m-%d')
+    || '&daily={"%2C".join(S.MEASURES)}&timezone={REQUEST_TIMEZONE.replace("/", "%2F")}'
+  END AS request_url
+FROM w
+"""
