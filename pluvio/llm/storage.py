@@ -32,12 +32,9 @@ def with_position(df: DataFrame, order: list[str | Column], name: str, label: st
     """
     ids = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())
     stored = stage(ids.withColumn("_part", F.shiftright("_at", ROW_BITS)), label)
-    before = totals_before(stored.groupBy("_part").agg(F.count("*").alias("_total")), "_part", "_total")
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = stored.groupBy("_part").agg(F.count("*").alias("_rows"))
+    before = before.select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
     place = F.col("_before") + F.col("_at").bitwiseAND(F.lit((1 << ROW_BITS) - 1))
     return stored.join(before, "_part").withColumn(name, place).drop("_part", "_at", "_before")
 
-
-def totals_before(totals: DataFrame, part: str, total: str) -> DataFrame:
-    """(``part``, _before): the sum of ``total`` over earlier parts; ``totals`` has one row per partition."""
-    earlier = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    return totals.select(part, F.coalesce(F.sum(total).over(earlier), F.lit(0)).cast("long").alias("_before"))

@@ -15,17 +15,15 @@ from __future__ import annotations
 
 import functools
 import struct
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.llm.storage import totals_before
-
 MAGIC = b"DAC1"
 #: Bits of a bitmap between two entries of its rank directory.
 RANK_STEP = 512
@@ -33,6 +31,8 @@ RANK_STEP = 512
 SEGMENT_TOKENS = 1 << 20
 #: Words whose ids a worker remembers; beyond that it starts afresh.
 KNOWN_WORDS = 1_000_000
+#: Texts that are encoded together have about so many bytes.
+PIECE_BYTES = 1 << 23
 
 SEGMENT_SCHEMA = "part int, segment int, first_token long, doc_ids array<long>, lengths array<long>, codes binary"
 
@@ -91,50 +91,70 @@ def token_at(codes: bytes, index: int) -> int:
     return value
 
 
-class WordEncoder:
-    """Encode texts word by word, remembering the ids of words seen before.
-
-    This gives a tokenizer's own result only if it drops white space and never
-    joins characters across it; words end at ASCII white space.
-    """
+class TextEncoder:
+    """Encode whole texts, for any tokenizer."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {}
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        out = []
-        for text in texts:
-            words = text.split()
-            try:
-                out.append(b"".join([self.known[w] for w in words]))
-            except KeyError:
-                if len(self.known) > KNOWN_WORDS:
-                    self.known.clear()
-                new = [w for w in dict.fromkeys(words) if w not in self.known]
-                encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                self.known.update(zip(new, (_little_endian(e.ids) for e in encoded)))
-                out.append(b"".join([self.known[w] for w in words]))
-        return out
+    def one_by_one(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def __call__(self, texts: pa.StringArray) -> list[np.ndarray]:
+        """Ids of each text."""
+        return self.one_by_one(texts.to_pylist())
 
-class TextEncoder:
-    """Encode whole texts, for any tokenizer."""
 
-    def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+class WordEncoder(TextEncoder):
+    """Encode texts word by word, remembering the ids of words seen before.
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        return [_little_endian(self.tokenizer.encode(t, add_special_tokens=False).ids) for t in texts]
+    This gives a tokenizer's own result only if it drops white space and never
+    joins characters across it; words end at ASCII white space.
+    """
 
+    #: New words are encoded in one go with this between them.
+    MARK = "\x01"
 
-def _little_endian(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes() if struct.pack("=I", 1) != struct.pack("<I", 1) else array("I", ids).tobytes()
+    def __init__(self, tokenizer_json: str):
+        super().__init__(tokenizer_json)
+        self.known: dict[str, bytes] = {}
+        self.mark = self.one_by_one([self.MARK])[0]
+
+    def _learn(self, words: list[str]) -> None:
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        new = [w for w in words if w not in self.known]
+        apart = [w for w in new if self.MARK in w] if len(self.mark) == 1 else new
+        self.known.update(zip(apart, (ids.tobytes() for ids in self.one_by_one(apart))))
+        together = [w for w in new if w not in self.known]
+        for some in (together[i : i + 1000] for i in range(0, len(together), 1000)):
+            (ids,) = self.one_by_one([f" {self.MARK} ".join(some)])
+            data, start = ids.tobytes(), 0
+            for word, end in zip(some, [*np.flatnonzero(ids == self.mark[0]).tolist(), len(ids)], strict=True):
+                self.known[word] = data[4 * start : 4 * end]
+                start = end + 1
+
+    def __call__(self, texts: pa.StringArray) -> list[np.ndarray]:
+        lists = pc.ascii_split_whitespace(texts)
+        words = lists.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        self._learn(distinct)
+        ids = [self.known[w] for w in distinct]
+        ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
+        table = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<u4")))
+        flat = table.take(words.indices).flatten().to_numpy()
+        taken = np.concatenate([[0], np.cumsum(np.diff(ends)[words.indices.to_numpy()])])
+        bounds = taken[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
+        return [flat[a:b] for a, b in zip(bounds, bounds[1:])]
+
+
+def _pieces(texts: pa.StringArray) -> Iterator[pa.StringArray]:
+    """Slices of about PIECE_BYTES; a longer text is a slice of its own."""
+    sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // PIECE_BYTES
+    starts = [*np.flatnonzero(np.diff(sizes, prepend=-1)).tolist(), len(texts)]
+    yield from (texts.slice(a, b - a) for a, b in zip(starts, starts[1:]))
 
 
 @functools.lru_cache(maxsize=2)
@@ -164,25 +184,24 @@ def write_tokens(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(kind, shared.value)
-        part, end = TaskContext.get().partitionId(), _little_endian([end_id])
-        segment, first, held, ids, lengths = 0, 0, 0, [], []
-        names: list[int | None] = []
+        part, end = TaskContext.get().partitionId(), np.array([end_id], "<u4")
+        segment, first, held, names, lengths, ids = 0, 0, 0, [], [], []
 
         def flush() -> pa.RecordBatch:
-            codes = pack(np.frombuffer(b"".join(ids), "<u4"))
+            codes = pack(np.concatenate(ids))
             row = {"part": part, "segment": segment, "first_token": first, "doc_ids": names, "lengths": lengths, "codes": codes}
             return pa.RecordBatch.from_pylist([row], schema=arrow)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                data = encoder([text.as_py() or ""])[0] + end
-                names.append(doc_id.as_py())
-                lengths.append(len(data) // 4)
-                ids.append(data)
+            encoded = (own for piece in _pieces(pc.fill_null(batch.column(1), "")) for own in encoder(piece))
+            for doc_id, own in zip(batch.column(0).to_pylist(), encoded):
+                names.append(doc_id)
+                lengths.append(len(own) + 1)
+                ids += [own, end]
                 held += lengths[-1]
                 if held >= SEGMENT_TOKENS:
                     yield flush()
-                    segment, first, held, ids, lengths, names = segment + 1, first + held, 0, [], [], []
+                    segment, first, held, names, lengths, ids = segment + 1, first + held, 0, [], [], []
         if names:
             yield flush()
 
@@ -207,10 +226,12 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
     ``start`` counts the ids of all documents before it in the whole table;
     ``ids`` holds little-endian unsigned 32-bit integers, the end id included.
+    One total per writing task is summed on the driver.
     """
     table = spark.read.schema(SEGMENT_SCHEMA).parquet(path)
-    own = table.select("part", (F.col("first_token") + F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x)).alias("n"))
-    before = totals_before(own.groupBy("part").agg(F.max("n").alias("n")), "part", "n")
+    length = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, n: total + n)
+    totals = table.groupBy("part").agg(F.max(F.col("first_token") + length).alias("n")).orderBy("part").collect()
+    before = dict(zip((r["part"] for r in totals), np.cumsum([0, *(r["n"] for r in totals)]).tolist()))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,10 +242,10 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(row["doc_ids"], pa.int64()),
-                        pa.array(starts + row["_before"] + row["first_token"], pa.int64()),
+                        pa.array(starts + before[row["part"]] + row["first_token"], pa.int64()),
                         pa.array([ids[4 * a : 4 * b] for a, b in zip(starts, ends)], pa.binary()),
                     ],
                     ["doc_id", "start", "ids"],
                 )
 
-    return table.join(before, "part").mapInArrow(decode, "doc_id long, start long, ids binary")
+    return table.mapInArrow(decode, "doc_id long, start long, ids binary")
