@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.llm import decontaminate, language, mixing, queries, simhash, tokens
-from pluvio.llm.storage import stage
+from pluvio.llm.storage import stage, unused_name
 from pluvio.session import fresh_folder
 from pluvio.sources.tables import read_source
 
@@ -24,9 +24,10 @@ LEAST_LANGUAGE_SCORE, JUDGED_LENGTH = 0.5, 100
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those in none of the known languages."""
     filters = language.train(docs)
-    judged = docs.withColumn("_p", language.predict(docs, filters))
-    foreign = (F.col("_p.score") < LEAST_LANGUAGE_SCORE) & (F.length("text") >= JUDGED_LENGTH)
-    return judged.where((F.col("_p.lang_pred") != language.UNDETERMINED) & ~foreign).drop("_p")
+    found = unused_name(docs, "found")
+    judged = docs.withColumn(found, language.predict(docs, filters))
+    foreign = (F.col(f"{found}.score") < LEAST_LANGUAGE_SCORE) & (F.length("text") >= JUDGED_LENGTH)
+    return judged.where((F.col(f"{found}.lang_pred") != language.UNDETERMINED) & ~foreign).drop(found)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,10 +48,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     Rows that share doc_id and source are taken equally often.
     """
-    copies = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"))
-    copies = copies.agg(F.min("copies").alias("_copies")).where("_copies > 0")
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    doc_id, source, copies, copy = (unused_name(docs, name) for name in ("of_doc", "of_source", "copies", "copy"))
+    mix = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias(doc_id), F.col("source").alias(source))
+    mix = mix.agg(F.min("copies").alias(copies)).where(F.col(copies) > 0)
+    taken = docs.join(mix, F.col("doc_id").eqNullSafe(F.col(doc_id)) & F.col("source").eqNullSafe(F.col(source)))
+    return taken.withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).select(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ LEAST_PIECE = 0.2
 def words(text: Column) -> Column:
     """Words and numbers of a text; capitalised words inside a sentence are marked as names."""
     marked = F.regexp_replace(text, r"([\p{Ll},;] )(\p{Lu}\p{Ll})", f"$1{NAME}$2")
-    marked = F.regexp_replace(marked, rf"([0-9] ?)({'|'.join(UNITS)})\b", f"$1{UNIT}$2")
+    marked = F.regexp_replace(marked, rf"(?i)([0-9] ?)({'|'.join(UNITS)})\b", f"$1{UNIT}$2")
     return F.regexp_extract_all(marked, F.lit(WORD), F.lit(0))
 
 

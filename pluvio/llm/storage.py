@@ -38,3 +38,11 @@ def with_position(df: DataFrame, order: list[str | Column], name: str, label: st
     place = F.col("_before") + F.col("_at").bitwiseAND(F.lit((1 << ROW_BITS) - 1))
     return stored.join(before, "_part").withColumn(name, place).drop("_part", "_at", "_before")
 
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front if ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
