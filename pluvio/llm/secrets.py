@@ -8,9 +8,9 @@ from column functions.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +21,10 @@ KINDS = {
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 RANDOM = "random"
+#: Weight of a character's own frequency, in observed pairs.
+SMOOTHING = 5.0
+#: Largest ratio of one pair, so that a few rare characters do not decide.
+MOST = 2.5
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: Strings of so many characters of the alphabet are judged by the models.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
@@ -70,7 +74,8 @@ def train(samples: DataFrame) -> list[float]:
 
     One entry per pair of characters of ALPHABET, so the table has the same
     size whatever the samples; other characters are ignored.  Each model is
-    smoothed by one count per pair.  Without samples every ratio is 0.
+    smoothed towards how often the second character occurs at all.  Without
+    samples every ratio is 0.
     """
     pairs = samples.where(F.length("value") > 1).select(
         "is_random",
@@ -82,14 +87,18 @@ def train(samples: DataFrame) -> list[float]:
         F.position(F.substr("pair", F.lit(1), F.lit(1)), alphabet).alias("a"),
         F.position(F.substr("pair", F.lit(2), F.lit(1)), alphabet).alias("b"),
     )
-    counts = {(r["is_random"], r["a"] - 1, r["b"] - 1): r["count"] for r in codes.where("a > 0 and b > 0").groupBy("is_random", "a", "b").count().collect()}
-    n, ratios = len(ALPHABET), []
-    for a in range(n):
-        totals = {kind: sum(counts.get((kind, a, b), 0) for b in range(n)) + n for kind in (True, False)}
-        for b in range(n):
-            random_, ordinary = ((counts.get((kind, a, b), 0) + 1) / totals[kind] for kind in (True, False))
-            ratios.append(math.log(random_ / ordinary))
-    return ratios
+    rows = codes.where("a > 0 and b > 0").groupBy("is_random", "a", "b").count().collect()
+    counts = {(r["is_random"], r["a"] - 1, r["b"] - 1): r["count"] for r in rows}
+    n = len(ALPHABET)
+    chances = []
+    for kind in (True, False):
+        seen = np.zeros((n, n))
+        for (is_random, a, b), count in counts.items():
+            if is_random == kind:
+                seen[a, b] = count
+        alone = (seen.sum(axis=0) + 1) / (seen.sum() + n)
+        chances.append((seen + SMOOTHING * alone) / (seen.sum(axis=1, keepdims=True) + SMOOTHING))
+    return np.clip(np.log(chances[0] / chances[1]), -MOST, MOST).ravel().tolist()
 
 
 def log_ratio(value: Column, ratios: list[float]) -> Column:
@@ -107,19 +116,19 @@ def log_ratio(value: Column, ratios: list[float]) -> Column:
     return F.aggregate(codes, start, step, lambda state: state["sum"])
 
 
-def find_secrets(docs: DataFrame, ratios: list[float], least_ratio: float = 10.0) -> DataFrame:
+def find_secrets(docs: DataFrame, ratios: list[float], least_ratio: float = 1.0) -> DataFrame:
     """(doc_id, base, added) for every row of ``docs`` (doc_id, text).
 
     ``base`` holds the spans of the patterns, ``added`` those of strings that
-    the models call random by at least ``least_ratio`` and that no pattern
-    covers; both are arrays ordered by start, then kind.  A null text is empty.
+    the models call random by at least ``least_ratio`` per character and that
+    no pattern covers; both are arrays ordered by start, then kind.  A null text is empty.
     """
     text = F.coalesce("text", F.lit(""))
     found = docs.select("doc_id", F.array_sort(pattern_spans(text)).alias("base"), find_spans(text, CANDIDATE, RANDOM, len(KINDS)).alias("long"))
 
     def new(span: Column) -> Column:
         covered = F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-        return ~covered & (log_ratio(span["value"], ratios) >= least_ratio)
+        return ~covered & (log_ratio(span["value"], ratios) >= F.length(span["value"]) * least_ratio)
 
     return found.select("doc_id", "base", F.filter("long", new).alias("added"))
 
@@ -137,7 +146,8 @@ def labelled_samples(docs: DataFrame, rows: int = 2000) -> DataFrame:
     for pattern, _, _ in KINDS.values():
         plain = plain.withColumn("text", F.regexp_replace("text", pattern, " "))
     words = plain.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9_]{8,}"), F.lit(0))).alias("value"))
-    secrets = text.select(F.explode(pattern_spans(F.col("text"))["value"]).alias("value"))
+    found = [F.regexp_extract_all("text", F.lit(pattern), F.lit(group)) for pattern, group, _ in KINDS.values()]
+    secrets = text.select(F.explode(F.concat(*found)).alias("value"))
     digest = F.sha2(F.col("doc_id").cast("string"), 256)
     made = F.array(digest, F.upper(digest), F.base64(F.unhex(digest)))
     random_ = secrets.unionByName(picked.select(F.explode(made).alias("value")))

@@ -76,10 +76,11 @@ def test_secret_spans_match_regular_expressions(spark):
         ("access", r"AKIA[A-Z0-9]+", 0, 0, 16),
         ("hex", r"[0-9a-f]+", 0, 0, 32),
     ]
-    docs = _docs(spark, texts * 4, range(len(texts) * 4))
-    rows = secrets.find_secrets(docs, secrets.train(secrets.labelled_samples(docs))).collect()
+    rng = random.Random(6)
+    learned = _docs(spark, [" ".join(rng.choices("identifier sentence extraordinarily remarkable_names middle_of".split(), k=40)) for _ in range(300)])
+    rows = secrets.find_secrets(_docs(spark, texts), secrets.train(secrets.labelled_samples(learned))).collect()
     for row in rows:
-        text = texts[row["doc_id"] % len(texts)] or ""
+        text = texts[row["doc_id"]] or ""
         expected = sorted(
             (m.start(), place, m.end(), kind)
             for place, (kind, pattern, flags, group, least) in enumerate(kinds)
