@@ -8,7 +8,6 @@ from pluvio.functions.numeric import (
     is_missing,
     is_nan,
     round_half_away,
-    safe_divide,
 )
 from pluvio.functions.rawjson import (
     is_decimal_text,
@@ -27,7 +26,6 @@ __all__ = [
     "is_missing",
     "is_nan",
     "round_half_away",
-    "safe_divide",
     "is_decimal_text",
     "json_token",
     "token_kind",

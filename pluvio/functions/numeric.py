@@ -32,11 +32,6 @@ def is_missing(col: Column | str) -> Column:
     return c.isNull() | F.isnan(c)
 
 
-def safe_divide(num: Column, den: Column) -> Column:
-    """num / den, NULL when the denominator is NULL or 0 (ANSI-safe)."""
-    return F.when(den != 0, num / den)
-
-
 def decimal_text(col: Column | str) -> Column:
     """Shortest round-trip text of a double in plain decimal form (-46.0, 0.00098).
 

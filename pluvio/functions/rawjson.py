@@ -1,4 +1,4 @@
-"""Inspection of raw JSON record text without leaving the JVM.
+"""JSON text without leaving the JVM: strict objects, and the kinds of their values.
 
 ``from_json`` with string fields returns the text of a value but not whether
 that value was written as a JSON number, a quoted string, ``null`` or a bare
@@ -13,20 +13,51 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The first two characters of a value: enough to tell its JSON kind.
 _TOKEN_HEAD = r"(.{1,2})"
 
 # Text accepted as a decimal number: optional sign, digits with an optional
 # fraction (or a leading-dot fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
+# An object or array that holds no other one.
+_INNERMOST = r"""[{\[](?:[^{}\[\]"]++|"(?:[^"\\]++|\\.)*+")*+[}\]]"""
+
+# Values nested deeper than this are not looked into when keys are searched.
+_NESTING = 3
+
+# Key of an object that is put behind a text to see whether the parser got there.
+_END = "_end_of_text"
+
+
+def one_object(text: Column, schema: T.StructType) -> Column:
+    """``text`` as a struct if it is exactly one JSON object, else NULL.
+
+    The text is read as the first element of an array whose second element is
+    a marker.  Cut text, trailing text, several objects and values of another
+    kind don't leave exactly these two; white space around the object does.
+    """
+    element = T.StructType([*schema.fields, T.StructField(_END, T.StringType())])
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"1"}}]'))
+    parsed = F.from_json(framed, T.ArrayType(element), {"allowSingleQuotes": "false"})
+
+    def sound(items: Column) -> Column:
+        return (F.size(items) == 2) & items[0].isNotNull() & items[0][_END].isNull() & (items[1][_END] == "1")
+
+    return F.get(F.get(F.filter(F.array(parsed), sound), 0), 0)
 
 
 def json_token(line: Column | str, key: str) -> Column:
     """First two characters of the value of top-level ``key``: '' when absent."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_extract(c, '"' + key + r'"\s*:\s*' + _TOKEN_HEAD, 1)
+    inside = F.regexp_replace(c, r"^\s*\{", "")
+    flat = inside
+    for _ in range(_NESTING):
+        flat = F.regexp_replace(flat, _INNERMOST, "#")
+    flat = F.when(inside.rlike(r"[{\[]"), flat).otherwise(inside)
+    return F.regexp_extract(flat, '"' + key + r'"\s*:\s*' + _TOKEN_HEAD, 1)
 
 
 def token_kind(token: Column) -> Column:

@@ -7,12 +7,12 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+_DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 # yyyy-MM-ddTHH:mm[:ss[.fraction]] followed by Z or an offset +HH, +HHMM or +HH:MM.
 _INSTANT_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)"
-    r"(Z|[+-]\d{2}(?::?\d{2})?)$"
+    r"(Z|[+-]\d{2}(?::?\d{2})?)\z"
 )
 
 

@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 from pluvio.schemas import CHECK_REPORT_DDL
 
 
-def not_null_failures(df: DataFrame, column: str) -> DataFrame:
-    """One row: the number of rows where ``column`` is NULL (NaN is not NULL)."""
-    return df.agg(F.count_if(F.col(column).isNull()).alias("failures"))
-
-
 def unique_failures(df: DataFrame, column: str) -> DataFrame:
     """One row: the number of distinct non-null values occurring more than once."""
     repeated = df.where(F.col(column).isNotNull()).groupBy(column).count().where(F.col("count") > 1)
@@ -33,17 +28,6 @@ def accepted_values_failures(df: DataFrame, column: str, values: list[str]) -> D
     return outside.agg(F.count(F.lit(1)).alias("failures"))
 
 
-def unique_violations(df: DataFrame, column: str) -> DataFrame:
-    """The repeated values themselves: (value, count) for each failing value."""
-    return df.where(F.col(column).isNotNull()).groupBy(column).count().where(F.col("count") > 1)
-
-
-def accepted_values_violations(df: DataFrame, column: str, values: list[str]) -> DataFrame:
-    """(value, count) for each distinct non-null value outside ``values``."""
-    c = F.col(column).cast("string")
-    return df.where(c.isNotNull() & ~c.isin(*values)).groupBy(c.alias(column)).count()
-
-
 def _not_null_batch(df: DataFrame, rules: list[tuple[int, str]]) -> DataFrame:
     """Failure counts of several not_null rules on one table in one pass."""
     counts = df.agg(*[F.count_if(F.col(col).isNull()).alias(f"r{rid}") for rid, col in rules])

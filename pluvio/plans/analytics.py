@@ -212,9 +212,10 @@ def gap_fill(silver: DataFrame) -> DataFrame:
         F.when(F.col("weather_date") == F.col("own_day"), F.col("v")).alias("v"),
     )
     point = F.when(F.col("v").isNotNull(), F.struct(series.day_number("weather_date").alias("d"), F.col("v").alias("v")))
-    base = Window.partitionBy("location_id").orderBy("weather_date")
-    before = F.last(point, ignorenulls=True).over(base.rowsBetween(Window.unboundedPreceding, 0))
-    after = F.first(point, ignorenulls=True).over(base.rowsBetween(0, Window.unboundedFollowing))
+    # Both windows only look back, one from each end, so their cost grows with the series' length.
+    so_far = Window.partitionBy("location_id").rowsBetween(Window.unboundedPreceding, 0)
+    before = F.last(point, ignorenulls=True).over(so_far.orderBy("weather_date"))
+    after = F.last(point, ignorenulls=True).over(so_far.orderBy(F.desc("weather_date")))
     g = grid.select("location_id", "weather_date", "v", before.alias("p"), after.alias("n"))
     d = series.day_number("weather_date")
     span = F.col("n.d") - F.col("p.d")

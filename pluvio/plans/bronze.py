@@ -17,16 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pluvio import schemas as S
-from pluvio.functions.rawjson import is_decimal_text
+from pluvio.functions.rawjson import is_decimal_text, one_object
 from pluvio.functions.timefmt import iso_day, iso_instant_to_utc
 from pluvio.sources import tables
 
-_CORRUPT = "_corrupt_record"
-
 # Every raw key read as text; a JSON number keeps its digits.
-_TEXT_RECORD = T.StructType(
-    [T.StructField(k, T.StringType()) for k in S.RAW_KEYS] + [T.StructField(_CORRUPT, T.StringType())]
-)
+_TEXT_RECORD = T.StructType([T.StructField(k, T.StringType()) for k in S.RAW_KEYS])
 
 REJECT_REASONS = ["not_json", "bad_date", "bad_number", "bad_timestamp"]
 
@@ -53,20 +49,8 @@ def _numeric(text: Column) -> tuple[Column, Column]:
 
 
 def text_record(line: Column) -> Column:
-    """The raw record as a struct of its 17 keys as text, plus a corrupt marker."""
-    return F.from_json(line, _TEXT_RECORD, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-
-
-def is_one_object(line: Column, record: Column) -> Column:
-    """True when ``line`` is exactly one JSON object (cut lines are not).
-
-    ``record`` is :func:`text_record` of the line.  Besides the parser's
-    result, the trimmed text must start with '{' and end with '}', which
-    rejects trailing text after a complete object.
-    """
-    trimmed = F.trim(line)
-    ok = record.isNotNull() & record[_CORRUPT].isNull() & trimmed.startswith("{") & trimmed.endswith("}")
-    return F.coalesce(ok, F.lit(False))
+    """The raw record's 17 keys as text, or NULL when the line is not one JSON object."""
+    return one_object(line, _TEXT_RECORD)
 
 
 def parse_raw_lines(raw: DataFrame) -> DataFrame:
@@ -88,7 +72,7 @@ def parse_raw_lines(raw: DataFrame) -> DataFrame:
         "file_path",
         "line_number",
         "line",
-        is_one_object(line, r).alias("is_object"),
+        r.isNotNull().alias("is_object"),
         r["time"].isNotNull().alias("has_time"),
         iso_day(r["time"]).alias("weather_date"),
         reduce(lambda a, b: a | b, [bad for _, bad in numeric.values()]).alias("bad_number"),

@@ -284,8 +284,8 @@ def backfill_date_range(
 
 # DuckDB SQL for silver at the default cutoff, as an independent check.
 SILVER_AS_OF_SQL = SILVER_DAILY_WEATHER_SQL.replace(
-    "FROM bronze WHERE weather_date IS NOT NULL AND location_id IS NOT NULL",
-    "FROM bronze WHERE weather_date IS NOT NULL AND location_id IS NOT NULL "
+    "WHERE weather_date IS NOT NULL AND location_id IS NOT NULL",
+    "WHERE weather_date IS NOT NULL AND location_id IS NOT NULL "
     f"AND ingested_at IS NOT NULL AND ingested_at <= TIMESTAMP '{DEFAULT_CUTOFF:%Y-%m-%d %H:%M:%S}'",
 )
 

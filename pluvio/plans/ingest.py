@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from pluvio import schemas as S
 from pluvio.functions.numeric import decimal_text
-from pluvio.functions.rawjson import json_token, token_kind
+from pluvio.functions.rawjson import json_token, one_object, token_kind
 from pluvio.functions.timefmt import utc_iso_string, utc_wall_clock
 from pluvio.sources import fs, tables
 
@@ -26,23 +26,11 @@ REQUEST_TIMEZONE = "America/Sao_Paulo"
 LAG_DAYS = 2
 DAYS_BACK = 30
 
-_CORRUPT = "_corrupt_record"
 _ARRAYS = ["time"] + S.MEASURES
 
-_BODY = T.StructType(
-    [
-        T.StructField("latitude", T.StringType()),
-        T.StructField("longitude", T.StringType()),
-        T.StructField(
-            "daily",
-            T.StructType(
-                [T.StructField("time", T.ArrayType(T.StringType()))]
-                + [T.StructField(m, T.ArrayType(T.DoubleType())) for m in S.MEASURES]
-            ),
-        ),
-        T.StructField(_CORRUPT, T.StringType()),
-    ]
-)
+# Values are read as text first, so that one of an unexpected kind spoils only itself.
+_BODY = T.StructType([T.StructField(k, T.StringType()) for k in ("latitude", "longitude", "daily")])
+_DAILY = T.StructType([T.StructField(a, T.StringType()) for a in _ARRAYS])
 
 FAILED_OUTCOMES = ["http_error", "not_json", "ragged"]
 
@@ -103,6 +91,11 @@ def plan_requests(
 # ---------------------------------------------------------------- validation
 
 
+def _number(text: Column) -> Column:
+    """A measure from its JSON text; NULL if it is not a number."""
+    return F.when(text == '"NaN"', F.lit(float("nan"))).otherwise(text.try_cast("double"))
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Responses with their parsed body, outcome and number of days.
 
@@ -110,17 +103,21 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     missing_variable, ok.  days counts daily.time (0 when absent) and is NULL
     when the body is not one JSON object.
     """
-    body = F.from_json("body", _BODY, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    df = responses.withColumn("b", body)
-    trimmed = F.trim(F.col("body"))
-    is_object = F.coalesce(
-        F.col("b").isNotNull() & F.col(f"b.{_CORRUPT}").isNull() & trimmed.startswith("{") & trimmed.endswith("}"),
-        F.lit(False),
+    objects = responses.withColumn("b", one_object(F.col("body"), _BODY))
+    objects = objects.withColumn("d", one_object(F.col("b.daily"), _DAILY))
+    arrays = {a: F.from_json(F.col("d")[a], T.ArrayType(T.StringType())) for a in _ARRAYS}
+    daily = F.struct(arrays["time"].alias("time"), *[F.transform(arrays[m], _number).alias(m) for m in S.MEASURES])
+    # The one-row ``inline`` keeps Catalyst from copying the parse into later filters.
+    whole = F.struct(
+        *[F.col(c) for c in responses.columns],
+        F.col("b").isNotNull().alias("is_object"),
+        F.struct("b.latitude", "b.longitude", daily.alias("daily")).alias("b"),
     )
-    daily = F.col("b.daily")
+    df = objects.select(F.inline(F.array(whole)))
+    is_object, daily = F.col("is_object"), F.col("b.daily")
     sizes = F.array_compact(F.array(*[F.when(daily[a].isNotNull(), F.size(daily[a])) for a in _ARRAYS]))
     ragged = F.size(F.array_distinct(sizes)) > 1
-    empty = daily.isNull() | (F.coalesce(F.array_max(sizes), F.lit(0)) == 0)
+    empty = F.coalesce(F.array_max(sizes), F.lit(0)) == 0
     missing = F.lit(False)
     for m in S.MEASURES:
         missing = missing | daily[m].isNull()
@@ -135,7 +132,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
     days = F.when(is_object, F.coalesce(F.size(daily["time"]).cast("bigint"), F.lit(0).cast("bigint")))
     days = F.when(is_object & daily["time"].isNull(), F.lit(0).cast("bigint")).otherwise(days)
-    return df.withColumn("is_object", is_object).withColumn("outcome", outcome).withColumn("days", days)
+    return df.withColumn("outcome", outcome).withColumn("days", days)
 
 
 def validate_responses(responses: DataFrame) -> DataFrame:
@@ -308,7 +305,7 @@ def ingest_into(spark: SparkSession, responses: DataFrame, landing_root: str) ->
 
 
 def read_landed(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Landed JSON Lines as raw lines: file_path, line_number, line.
+    """Landed JSON Lines as raw lines: file_path below the landing root, line_number, line.
 
     Each file is read whole so that line numbers are exact; landed files hold
     at most ``MAX_RECORDS_PER_FILE`` lines, so a task holds a bounded amount.
@@ -318,10 +315,10 @@ def read_landed(spark: SparkSession, landing_root: str) -> DataFrame:
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.json")
         .text(landing_root)
-        .select(F.col("_metadata.file_path").alias("file_path"), F.col("value"))
+        .select(fs.below(F.col("_metadata.file_path"), landing_root).alias("file_path"), F.col("value"))
     )
     lines = files.select(
-        "file_path", F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("pos", "line")
+        "file_path", F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("pos", "line")
     )
     return lines.select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_number"), "line")
 

@@ -8,7 +8,7 @@ commits, so a reader never sees a half-written partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio import schemas as S
@@ -16,26 +16,35 @@ from pluvio.functions.timefmt import month_start
 from pluvio.plans.gold import GOLD_WEATHER_DAILY_STATE_SQL, gold_weather_daily_state
 from pluvio.session import fresh_folder
 
-PARTITIONS = ["country", "month"]
+PARTITIONS = ["country_key", "month"]
+
+
+def country_key(country: Column) -> Column:
+    """Folder name of a country: told apart from NULL, and never read back as a number."""
+    return F.coalesce(F.concat(F.lit("is-"), country), F.lit("null"))
 
 
 def publish_partitions(gold_state: DataFrame, folder: str) -> DataFrame:
-    """Write gold rows partitioned by (country, month); one report row per partition.
+    """Write gold rows partitioned by country and month; one report row per partition written.
 
-    A NULL country is its own partition.  The report (country, month, rows,
-    location_days) is computed from the published folder, so it describes
-    exactly what readers see.
+    NULL and empty countries have partitions of their own, and the country
+    itself stays in the files.  The rows are staged first, so the report
+    (country, month, rows, location_days) describes exactly what was written.
+    Large partitions are split over several tasks.
     """
-    out = gold_state.withColumn("month", month_start("weather_date"))
+    spark = gold_state.sparkSession
+    staged = f"{fresh_folder(spark, 'publish')}/rows"
+    gold_state.select(*S.GOLD_STATE_COLUMNS).write.parquet(staged)
+    rows = spark.read.parquet(staged).withColumn("month", month_start("weather_date"))
     (
-        out.repartition(*PARTITIONS)
+        rows.withColumn("country_key", country_key(F.col("country")))
+        .hint("rebalance", *PARTITIONS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)
         .parquet(folder)
     )
-    published = read_published(gold_state.sparkSession, folder)
-    return published.groupBy("country", month_start("weather_date").alias("month")).agg(
+    return rows.groupBy("country", "month").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("monitored_locations").cast("bigint").alias("location_days"),
     )

@@ -39,13 +39,17 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for tables and checkpoints of this application.
 
     It is the cluster's ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder).  Only when neither is set, as in a local test session, a fresh
-    temporary folder is created and registered as the checkpoint folder.
+    folder).  Only when neither is set in a local session, as in tests, a
+    fresh temporary folder is created and registered as the checkpoint folder.
+    Executors of a cluster could not see such a folder, so there it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="pluvio-work-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -6,7 +6,10 @@ object stores, local disk) and touch only metadata, never file contents.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def _path(spark: SparkSession, location: str):
@@ -57,3 +60,9 @@ def files_under(spark: SparkSession, root: str) -> int:
         if not name.startswith(("_", ".")):
             n += 1
     return n
+
+
+def below(file_path: Column, root: str) -> Column:
+    """The part of a file's URI below folder ``root``, whatever scheme either is written with."""
+    folder = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/")
+    return F.substring_index(file_path, f"{folder}/", -1)

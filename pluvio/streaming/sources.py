@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pluvio.sources import fs
+
 
 def raw_file_stream(spark: SparkSession, landing_root: str, files_per_trigger: int = 16) -> DataFrame:
     """Stream of raw lines (file_path, line_number, line) from files as they land.
@@ -19,12 +21,11 @@ def raw_file_stream(spark: SparkSession, landing_root: str, files_per_trigger: i
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_trigger)
         .load(landing_root)
-        .select(F.col("_metadata.file_path").alias("abs_path"), F.col("value"))
+        .select(fs.below(F.col("_metadata.file_path"), landing_root).alias("file_path"), F.col("value"))
     )
-    rel = F.regexp_extract("abs_path", r"^.*?/(raw/.*)$", 1)
     lines = files.select(
-        F.when(rel != "", rel).otherwise(F.col("abs_path")).alias("file_path"),
-        F.posexplode(F.split(F.regexp_replace("value", "\\n$", ""), "\\n")).alias("pos", "line"),
+        "file_path",
+        F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\\n")).alias("pos", "line"),
     )
     return lines.select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_number"), "line")
 
