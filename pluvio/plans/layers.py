@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +29,10 @@ class Layers:
 
     root: str
 
+    @property
+    def parsed(self) -> str:
+        return f"{self.root}/bronze/parsed_raw_lines"
+
     @property
     def bronze(self) -> str:
         return f"{self.root}/bronze/{S.BRONZE_TABLE}"
@@ -65,19 +68,17 @@ class Layers:
 
 
 def build_bronze_layer(spark: SparkSession, raw: DataFrame, layers: Layers) -> None:
-    """Parse raw lines once; write bronze and the quarantine beside it.
+    """Parse raw lines once, into a table; write bronze and the quarantine from it.
 
     Raises when there is no raw line at all, so an empty landing area never
     silently empties every table.
     """
-    parsed = parse_raw_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if parsed.isEmpty():
-            raise FileNotFoundError("the raw landing area holds no line to build bronze from")
-        tables.write_table(bronze_from_parsed(parsed), layers.bronze)
-        tables.write_table(quarantine_from_parsed(parsed), layers.quarantine)
-    finally:
-        parsed.unpersist()
+    tables.write_table(parse_raw_lines(raw), layers.parsed)
+    parsed = spark.read.parquet(layers.parsed)
+    if parsed.isEmpty():
+        raise FileNotFoundError("the raw landing area holds no line to build bronze from")
+    tables.write_table(bronze_from_parsed(parsed), layers.bronze)
+    tables.write_table(quarantine_from_parsed(parsed), layers.quarantine)
 
 
 def build_silver_layer(spark: SparkSession, layers: Layers) -> None:
