@@ -111,11 +111,14 @@ class WordEncoder(TextEncoder):
     """Encode texts word by word, remembering the ids of words seen before.
 
     This gives a tokenizer's own result only if it drops white space and never
-    joins characters across it; words end at ASCII white space.
+    joins characters across it, nor letters with the punctuation behind them.
+    Words end at ASCII white space; many new ones are known but for their
+    punctuation.
     """
 
     #: New words are encoded in one go with this between them.
     MARK = "\x01"
+    ENDINGS = ".,;:!?*#%&$"
 
     def __init__(self, tokenizer_json: str):
         super().__init__(tokenizer_json)
@@ -125,7 +128,21 @@ class WordEncoder(TextEncoder):
     def _learn(self, words: list[str]) -> None:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = [w for w in words if w not in self.known]
+        known = self.known
+        needed: dict[str, None] = {}
+        ended = []
+        for word in words:
+            if word not in known:
+                stem = word.rstrip(self.ENDINGS)
+                if stem and len(stem) < len(word) and stem[-1].isalpha():
+                    ended.append((word, stem, word[len(stem) :]))
+                    needed.update((part, None) for part in ended[-1][1:] if part not in known)
+                else:
+                    needed[word] = None
+        self._encode(list(needed))
+        known.update((word, known[stem] + known[ending]) for word, stem, ending in ended)
+
+    def _encode(self, new: list[str]) -> None:
         apart = [w for w in new if self.MARK in w] if len(self.mark) == 1 else new
         self.known.update(zip(apart, (ids.tobytes() for ids in self.one_by_one(apart))))
         together = [w for w in new if w not in self.known]
