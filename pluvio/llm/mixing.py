@@ -5,8 +5,9 @@ fractional part of the number of copies its source needs.  It moves the
 probabilities of a few documents at a time in a direction that changes neither
 the expected number of words nor the expected number of documents, until one of
 them is 0 or 1.  What remains undecided is a handful of documents per bucket;
-these meet in ever fewer buckets.  The last ones of a source, with a dozen held
-back, are landed: of all choices the one closest to the expected totals is taken.
+these meet in ever fewer buckets.  Once a source has one bucket, its last ones,
+with a dozen held back, are landed: of all choices the one closest to the
+expected totals is taken.
 """
 
 from __future__ import annotations
@@ -96,8 +97,9 @@ def _move(chance: list[float], open_: list[int], along: tuple[float, ...], draws
     open_[:] = [k for k in open_ if 0.0 < chance[k] < 1.0]
 
 
-def _decide(rows: DataFrame, pass_number: int, last: bool) -> DataFrame:
+def _decide(rows: DataFrame, pass_number: int) -> DataFrame:
     def balance(group: pd.DataFrame) -> pd.DataFrame:
+        last = group["buckets"].iloc[0] == 1
         group = group.sort_values(["size", "mark", "doc_id"], ignore_index=True)
         seed = [pass_number, *(int(m) & 0xFFFFFFFF for m in group["mark"].iloc[[0, -1]]), len(group)]
         random = np.random.default_rng(seed)
@@ -145,7 +147,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFr
     decided, number = [], 0
     while True:
         most = rows.agg(F.max("buckets")).first()[0] or 1
-        rows = stage(_decide(rows, number, most == 1), "mix")
+        rows = stage(_decide(rows, number), "mix")
         if most == 1:
             decided.append(rows)
             break
