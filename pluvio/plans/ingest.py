@@ -121,7 +121,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     missing = F.lit(False)
     for m in S.MEASURES:
         missing = missing | daily[m].isNull()
-    ok_status = (F.col("status_code") >= 200) & (F.col("status_code") <= 299)
+    ok_status = F.coalesce(F.col("status_code").between(200, 299), F.lit(False))
     outcome = (
         F.when(~ok_status, F.lit("http_error"))
         .when(~is_object, F.lit("not_json"))
@@ -304,6 +304,13 @@ def ingest_into(spark: SparkSession, responses: DataFrame, landing_root: str) ->
     )
 
 
+def read_landed_records(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Landed raw records with their typed columns (empty when nothing landed)."""
+    if not fs.exists(spark, landing_root):
+        return spark.createDataFrame([], S.RAW_RECORD_DDL)
+    return spark.read.schema(S.RAW_RECORD_DDL).json(landing_root).select(*S.RAW_KEYS)
+
+
 def read_landed(spark: SparkSession, landing_root: str) -> DataFrame:
     """Landed JSON Lines as raw lines: file_path below the landing root, line_number, line.
 
