@@ -5,8 +5,8 @@ so that a merge or a backfill replaces only the day partitions it touches,
 with Spark's dynamic partition overwrite: a partition's new files become
 visible only when the job commits, and a failed job leaves the previous
 table intact.  Results are staged with ``checkpoint()`` first, so a table is
-never overwritten by a plan that still reads it.  Gold by city holds one
-row per group; only groups whose silver rows changed are recomputed.
+never overwritten by a plan that still reads it.  Gold by city is stored in
+buckets of locations; only locations whose silver rows changed are recomputed.
 """
 
 from __future__ import annotations
@@ -40,6 +40,9 @@ from pluvio.sources import fs, tables
 DEFAULT_CUTOFF = dt.datetime(2025, 1, 1)
 DEFAULT_SPLIT = dt.date(2025, 1, 1)
 
+#: Folders of stored gold by city; a refresh rewrites those of the locations it touches.
+GOLD_CITY_BUCKETS = 64
+
 
 def run_date(file_path: Column) -> Column:
     """The run date of a landed file: the ``dt=`` part of its path."""
@@ -115,8 +118,8 @@ def change_feed(bronze: DataFrame, t1: dt.datetime, t2: dt.datetime) -> DataFram
 
 
 def write_silver_store(silver: DataFrame, path: str) -> None:
-    """Store silver partitioned by weather_date (replacing only days present)."""
-    _dynamic_overwrite(silver.repartition("weather_date"), path, ["weather_date"])
+    """Store silver partitioned by weather_date (replacing only days present); large days are split over tasks."""
+    _dynamic_overwrite(silver.hint("rebalance", "weather_date"), path, ["weather_date"])
 
 
 def read_silver_store(spark: SparkSession, path: str) -> DataFrame:
@@ -129,68 +132,63 @@ def merge_into_silver(spark: SparkSession, path: str, incoming_bronze: DataFrame
     For each key the incoming best version replaces the stored row only if it
     ranks higher by silver's order; new keys are inserted.  Only the day
     partitions that receive an incoming version are read and rewritten.
-    Returns (before, after): the stored rows of those days before the merge
-    and after it, both staged.
+    Returns (won, after): the incoming versions that silver now holds, and all
+    its rows of those days.  Merging the same versions again returns the same,
+    so work that follows a merge can be repeated after a stop.
     """
-    incoming = silver_from_bronze(incoming_bronze)
+    incoming = _staged(silver_from_bronze(incoming_bronze))
     days = incoming.select("weather_date").distinct()
+    merged = incoming
     if fs.exists(spark, path):
-        before = _staged(read_silver_store(spark, path).join(days, "weather_date", "left_semi"))
-    else:
-        before = spark.createDataFrame([], incoming.schema)
-    merged = classify(
-        keep_latest(before.unionByName(incoming), S.SILVER_KEY, version_order(), TIE_BREAK_COLUMNS)
-    )
+        stored = read_silver_store(spark, path).join(days, "weather_date", "left_semi")
+        merged = classify(
+            keep_latest(stored.unionByName(incoming), S.SILVER_KEY, version_order(), TIE_BREAK_COLUMNS)
+        )
     after = _staged(merged)
     write_silver_store(after, path)
-    return before, after
+    return after.intersect(incoming), after
 
 
 # ---------------------------------------------------------------- gold by city store
 
 
-def refresh_gold_city(
-    spark: SparkSession,
-    gold_path: str,
-    silver_before: DataFrame,
-    silver_after: DataFrame,
-    silver_now: DataFrame | None = None,
-) -> DataFrame:
-    """Recompute only gold groups whose silver rows changed between two states.
-
-    ``silver_before`` and ``silver_after`` hold the changed part of silver
-    (e.g. the merged days) before and after a merge; ``silver_now`` is the
-    whole current silver table (default: ``silver_after``).  A group
-    (location_id, city, state, country, NULL a value) is affected when a key
-    gained, lost or changed its row in it.  Affected groups are recomputed
-    from the current silver rows of their locations only; groups left
-    without rows disappear; all other gold rows are carried over unchanged.
-    Gold holds one row per group, so the carried-over rows are few; the
-    staged result replaces the stored table and is returned.
+def _location_bucket(location_id: str | Column) -> Column:
+    return F.pmod(F.xxhash64(location_id), F.lit(GOLD_CITY_BUCKETS)).cast("int")
+
+
+def write_gold_city_store(gold_city: DataFrame, path: str) -> None:
+    """Store gold by city in buckets of locations (replacing only buckets present)."""
+    bucketed = gold_city.withColumn("location_bucket", _location_bucket("location_id"))
+    _dynamic_overwrite(bucketed.hint("rebalance", "location_bucket"), path, ["location_bucket"])
+
+
+def read_gold_city_store(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*S.GOLD_CITY_COLUMNS)
+
+
+def refresh_gold_city(spark: SparkSession, gold_path: str, silver: DataFrame, won: DataFrame) -> None:
+    """Bring stored gold up to date after a merge whose winning versions are ``won``.
+
+    All groups of the locations in ``won`` are recomputed from the current
+    ``silver``, so a group that lost its last row disappears.  Other locations
+    in the same buckets are carried over, other buckets are not touched.
+    Without a stored table all of silver is summarised.
     """
-    silver_now = silver_after if silver_now is None else silver_now
-    key_cols = S.SILVER_KEY
-    b = silver_before.select(*key_cols, F.struct(*S.SILVER_COLUMNS).alias("row"))
-    a = silver_after.select(*key_cols, F.struct(*S.SILVER_COLUMNS).alias("row"))
-    diff = b.alias("b").join(a.alias("a"), key_cols, "full_outer").where(~F.col("b.row").eqNullSafe(F.col("a.row")))
-    groups = diff.select(F.explode(F.array(F.col("b.row"), F.col("a.row"))).alias("r")).where(F.col("r").isNotNull())
-    affected = _staged(groups.select(*[F.col(f"r.{c}").alias(f"g_{c}") for c in S.GOLD_CITY_KEY]).distinct())
-    locations = affected.select(F.col("g_location_id").alias("g_loc")).distinct()
-    candidates = silver_now.join(locations, F.col("location_id").eqNullSafe(F.col("g_loc")), "left_semi")
-    recomputed = gold_by_city_from_silver(candidates)
-    on_key = [F.col(c).eqNullSafe(F.col(f"g_{c}")) for c in S.GOLD_CITY_KEY]
-    recomputed = recomputed.join(affected, on_key, "left_semi")
-    stored = spark.read.parquet(gold_path).select(*S.GOLD_CITY_COLUMNS)
-    final = _staged(stored.join(affected, on_key, "left_anti").unionByName(recomputed))
-    tables.write_table(final, gold_path)
-    return final
+    if not fs.exists(spark, gold_path):
+        write_gold_city_store(gold_by_city_from_silver(silver), gold_path)
+        return
+    locations = _staged(won.select("location_id").distinct())
+    buckets = locations.select(_location_bucket("location_id").alias("location_bucket")).distinct()
+    stored = spark.read.parquet(gold_path).join(buckets, "location_bucket", "left_semi").select(*S.GOLD_CITY_COLUMNS)
+    recomputed = gold_by_city_from_silver(silver.join(locations, "location_id", "left_semi"))
+    write_gold_city_store(_staged(stored.join(locations, "location_id", "left_anti").unionByName(recomputed)), gold_path)
 
 
 # ---------------------------------------------------------------- daily state store
 
 
 def write_state_store(gold_state: DataFrame, path: str) -> None:
-    _dynamic_overwrite(gold_state.repartition("weather_date"), path, ["weather_date"])
+    _dynamic_overwrite(gold_state.hint("rebalance", "weather_date"), path, ["weather_date"])
 
 
 def backfill(
@@ -253,12 +251,10 @@ def gold_city_incremental(spark: SparkSession, data_dir: str, split: dt.date = D
     root = fresh_folder(spark, "gold-incremental")
     silver_path, gold_path = f"{root}/silver", f"{root}/gold_city"
     write_silver_store(silver_from_bronze(build_bronze(early)), silver_path)
-    before = _staged(read_silver_store(spark, silver_path))
-    tables.write_table(gold_by_city_from_silver(before), gold_path)
-    merge_into_silver(spark, silver_path, build_bronze(late))
-    after = read_silver_store(spark, silver_path)
-    refresh_gold_city(spark, gold_path, before, after)
-    return spark.read.parquet(gold_path).select(*S.GOLD_CITY_COLUMNS)
+    write_gold_city_store(gold_by_city_from_silver(read_silver_store(spark, silver_path)), gold_path)
+    won, _ = merge_into_silver(spark, silver_path, build_bronze(late))
+    refresh_gold_city(spark, gold_path, read_silver_store(spark, silver_path), won)
+    return read_gold_city_store(spark, gold_path)
 
 
 def backfill_date_range(

@@ -5,11 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pluvio import schemas as S
-from pluvio.operators.dedup import version_rank
 from pluvio.plans.bronze import BRONZE_DAILY_WEATHER_SQL, PARSED_LINES_SQL, build_bronze, parse_raw_lines
 from pluvio.plans.silver import (
     TIE_BREAK_COLUMNS,
@@ -17,7 +16,6 @@ from pluvio.plans.silver import (
     SILVER_ROWS_CTE,
     VERSION_ORDER_SQL,
     build_silver,
-    version_order,
 )
 from pluvio.sources import tables
 
@@ -90,46 +88,51 @@ def versions(bronze_keyed: DataFrame) -> DataFrame:
 def revisions(bronze_keyed: DataFrame) -> DataFrame:
     """Per key and measure with at least two distinct values: range and kept value.
 
-    The kept value is taken with ``max_by`` over silver's full version order
-    inside the same aggregation, so no join with silver is needed.
+    A key's versions are reduced to their different sets of measures, map-side
+    first; only keys with more than one set are spread over the measures.
     """
-    order = version_order_struct().alias("o")
-    long = bronze_keyed.select(
-        *S.SILVER_KEY,
-        order,
-        F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in S.MEASURES])).alias("mv"),
-    ).select(*S.SILVER_KEY, "o", "mv.measure", "mv.value")
-    v = F.col("value")
-    agg = long.groupBy(*S.SILVER_KEY, "measure").agg(
-        (F.count_distinct(v) + F.when(F.count_if(v.isNull()) > 0, 1).otherwise(0)).alias("distinct_values"),
-        F.min(v).alias("min_value"),
-        F.max(v).alias("max_value"),
-        F.max_by(v, F.col("o")).alias("latest_value"),
+    # Adding zero makes -0.0 equal to 0.0.
+    values = F.struct(*[(F.col(m) + 0.0).alias(m) for m in S.MEASURES])
+    per_key = bronze_keyed.groupBy(*S.SILVER_KEY).agg(
+        F.collect_set(values).alias("seen"), F.max_by(values, version_order_struct()).alias("latest")
     )
-    return agg.where(F.col("distinct_values") >= 2).select(
-        *S.SILVER_KEY, "measure", F.col("distinct_values").cast("bigint"), "min_value", "max_value", "latest_value"
+    measures = [
+        F.struct(
+            F.lit(m).alias("measure"),
+            F.array_distinct(F.col("seen")[m]).alias("values"),
+            F.col("latest")[m].alias("latest_value"),
+        )
+        for m in S.MEASURES
+    ]
+    long = per_key.where(F.size("seen") > 1).select(*S.SILVER_KEY, F.inline(F.array(*measures)))
+    return long.where(F.size("values") >= 2).select(
+        *S.SILVER_KEY,
+        "measure",
+        F.size("values").cast("bigint").alias("distinct_values"),
+        F.array_min("values").alias("min_value"),
+        F.array_max("values").alias("max_value"),
+        "latest_value",
     )
 
 
 def arrival_profile(bronze: DataFrame) -> DataFrame:
-    """Per lag in days from observed day to ingestion day: rows, locations, kept."""
-    keyed = F.col("weather_date").isNotNull() & F.col("location_id").isNotNull()
-    ranked = bronze.withColumn(
-        "is_kept", keyed & (version_rank(S.SILVER_KEY, version_order() + _tie_order()) == 1)
-    )
-    timed = ranked.where(F.col("weather_date").isNotNull() & F.col("ingested_at").isNotNull())
+    """Per lag in days from observed day to ingestion day: rows, locations, kept.
+
+    The newest ingestion wins, so a key's kept version is one with its largest
+    lag.  Versions are counted per key and lag first; only these counts are
+    compared within a key.
+    """
     lag = F.datediff(F.to_date("ingested_at"), F.col("weather_date")).alias("lag_days")
-    return timed.groupBy(lag).agg(
-        F.count(F.lit(1)).alias("rows"),
+    timed = bronze.where(F.col("weather_date").isNotNull() & F.col("ingested_at").isNotNull())
+    counted = timed.groupBy(*S.SILVER_KEY, lag).agg(F.count(F.lit(1)).alias("n"))
+    longest = F.max("lag_days").over(Window.partitionBy(*S.SILVER_KEY))
+    return counted.withColumn("is_kept", F.col("location_id").isNotNull() & (F.col("lag_days") == longest)).groupBy("lag_days").agg(
+        F.sum("n").alias("rows"),
         F.count_distinct("location_id").alias("locations"),
         F.count_if("is_kept").alias("kept"),
     )
 
 
-def _tie_order() -> list[Column]:
-    return [F.col(c).desc_nulls_last() for c in _ORDER_FIELDS[len(VERSION_ORDER_COLUMNS):]]
-
-
 def freshness(silver: DataFrame, as_of: dt.date | Column) -> DataFrame:
     """Per location: newest observed day and ingestion, days behind ``as_of``."""
     as_of_col = as_of if isinstance(as_of, Column) else F.lit(as_of)

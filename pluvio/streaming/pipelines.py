@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pluvio import schemas as S
 from pluvio.plans.bronze import bronze_from_parsed, parse_raw_lines, quarantine_from_parsed
-from pluvio.plans.gold import gold_by_city_from_silver, gold_daily_state_from_silver
+from pluvio.plans.gold import gold_daily_state_from_silver
 from pluvio.plans.incremental import (
     _staged,
     merge_into_silver,
@@ -24,7 +24,7 @@ from pluvio.plans.incremental import (
     refresh_gold_city,
     write_state_store,
 )
-from pluvio.sources import fs, tables
+from pluvio.sources import fs
 
 BATCH_COLUMN = "micro_batch"
 
@@ -107,15 +107,16 @@ def gold_daily_state_stream(
 def gold_by_city_stream(
     lines: DataFrame, silver_path: str, gold_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Maintain silver and gold by city; only groups whose rows changed are recomputed."""
+    """Maintain silver and gold by city; only locations whose rows changed are recomputed.
+
+    A batch repeated after a stop recomputes the same locations, also when it
+    had already reached silver.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before, after = merge_into_silver(spark, silver_path, _bronze_of(batch))
-        if not fs.exists(spark, gold_path):
-            tables.write_table(gold_by_city_from_silver(read_silver_store(spark, silver_path)), gold_path)
-            return
-        refresh_gold_city(spark, gold_path, before, after, read_silver_store(spark, silver_path))
+        won, _ = merge_into_silver(spark, silver_path, _bronze_of(batch))
+        refresh_gold_city(spark, gold_path, read_silver_store(spark, silver_path), won)
 
     return _start(lines, handle, checkpoint, available_now)
 
@@ -170,8 +171,11 @@ def check_counts_stream(
             _write_batch(partials(bronze, bronze_rules, []), f"{counts_path}/bronze", batch_id)
         _, after = merge_into_silver(spark, silver_path, bronze)
         if silver_rules:
-            day_parts = partials(after, silver_rules, ["weather_date"])
-            write_state_store(day_parts, f"{counts_path}/silver")
+            # A row without a rule for every day replaces the day's old partials even when nothing fails now.
+            clean = after.select("weather_date").distinct().selectExpr(
+                "weather_date", "CAST(NULL AS BIGINT) AS rule_id", "0L AS nulls", "CAST(NULL AS STRING) AS value"
+            )
+            write_state_store(partials(after, silver_rules, ["weather_date"]).unionByName(clean), f"{counts_path}/silver")
 
     return _start(lines, handle, checkpoint, available_now)
 

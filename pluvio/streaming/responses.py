@@ -1,56 +1,57 @@
-"""Streaming ingestion of recorded responses, landing each run once, whole.
-
-Responses of a run arrive in any order and any grouping.  Every micro-batch
-is appended to a pending store (one partition per micro-batch, so a replay
-rewrites it).  A run is treated as complete once none of its responses has
-arrived for ``quiet_batches`` micro-batches, or when the caller drains the
-store after the input is exhausted.  A complete run lands only if every one
-of its responses is usable; its folder appears atomically when the landing
-job commits, and a run whose folder exists is never landed again.
+"""Streaming ingestion of recorded responses, landing whole runs of valid ones.
+
+Nothing says how many responses a run has, so a run is never closed.  Every
+micro-batch is added to a store of responses, and each run it touches is
+judged anew from all its responses so far: a valid run's records replace those
+it had landed, a run with a broken response is withdrawn.  A batch repeated
+after a stop does the same again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pluvio import schemas as S
 from pluvio.plans import ingest
 from pluvio.sources import fs
 from pluvio.streaming.sources import response_stream
 
-BATCH_COLUMN = "micro_batch"
+BATCH_COLUMN, BUCKET_COLUMN = "micro_batch", "run_bucket"
+#: Folders of the response store; a batch reads only those of its runs.
+RUN_BUCKETS = 64
+
 
+def _bucket(run_id: str) -> Column:
+    return F.pmod(F.xxhash64(run_id), F.lit(RUN_BUCKETS)).cast("int")
 
-def _pending(spark: SparkSession, state_path: str) -> DataFrame | None:
-    path = f"{state_path}/pending"
-    return spark.read.parquet(path) if fs.exists(spark, path) else None
 
+def _replace(df: DataFrame, path: str, *partitions: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
 
-def land_complete_runs(spark: SparkSession, state_path: str, landing_root: str, before_batch: int | None) -> DataFrame:
-    """Land pending runs whose last response arrived before ``before_batch``.
 
-    With ``before_batch`` None every pending run counts as complete.
-    Returns the run report of the runs considered.
-    """
-    pending = _pending(spark, state_path)
-    if pending is None:
-        return spark.createDataFrame([], "run_id string")
-    last = pending.groupBy("run_id").agg(F.max(BATCH_COLUMN).alias("last_batch"))
-    if before_batch is not None:
-        last = last.where(F.col("last_batch") < before_batch)
-    done = ingest.landed_runs(spark, landing_root)
-    ready = last.select("run_id")
-    if done:
-        ready = ready.where(~F.col("run_id").isin(*done))
-    responses = pending.join(ready, "run_id", "left_semi").drop(BATCH_COLUMN)
+def land_runs(spark: SparkSession, state_path: str, landing_root: str, batch_id: int) -> None:
+    """Land, replace or withdraw every run that micro-batch ``batch_id`` touched, and report it."""
+    store = spark.read.parquet(f"{state_path}/responses")
+    touched = store.where(F.col(BATCH_COLUMN) == batch_id).select(BUCKET_COLUMN, "run_id").distinct()
+    responses = store.join(touched, [BUCKET_COLUMN, "run_id"], "left_semi").drop(BATCH_COLUMN, BUCKET_COLUMN)
+    report = ingest.run_outcomes(responses).withColumn(BATCH_COLUMN, F.lit(batch_id))
+    _replace(report, f"{state_path}/run_report", BATCH_COLUMN)
     records = ingest.records_from_responses(responses)
     if not records.isEmpty():
         ingest.land_records(records, landing_root)
-    report = ingest.run_outcomes(responses)
-    report.write.mode("append").parquet(f"{state_path}/run_report")
-    return report
+    outcomes = spark.read.parquet(f"{state_path}/run_report").where(F.col(BATCH_COLUMN) == batch_id)
+    for row in outcomes.where("not succeeded").select("run_id").toLocalIterator():
+        landed = f"{landing_root}/run_id={row['run_id']}"
+        if fs.exists(spark, landed):
+            records.limit(0).drop("run_id").write.mode("overwrite").json(landed)
+
+
+def run_report(spark: SparkSession, state_path: str) -> DataFrame:
+    """The latest outcome of every run seen so far."""
+    reports = spark.read.parquet(f"{state_path}/run_report")
+    latest = F.max_by(F.struct(*[c for c in reports.columns if c not in ("run_id", BATCH_COLUMN)]), BATCH_COLUMN)
+    return reports.groupBy("run_id").agg(latest.alias("latest")).select("run_id", "latest.*")
 
 
 def responses_ingest_stream(
@@ -60,34 +61,18 @@ def responses_ingest_stream(
     state_path: str,
     landing_root: str,
     checkpoint: str,
-    quiet_batches: int = 2,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the streaming ingestion of responses arriving as files in ``incoming``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
-            .parquet(f"{state_path}/pending")
-        )
-        land_complete_runs(batch.sparkSession, state_path, landing_root, batch_id - quiet_batches + 1)
+        if batch.isEmpty():
+            return
+        stored = batch.withColumn(BUCKET_COLUMN, _bucket("run_id")).withColumn(BATCH_COLUMN, F.lit(batch_id))
+        _replace(stored, f"{state_path}/responses", BUCKET_COLUMN, BATCH_COLUMN)
+        land_runs(batch.sparkSession, state_path, landing_root, batch_id)
 
     stream = response_stream(spark, incoming, schema)
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def drain_pending(spark: SparkSession, state_path: str, landing_root: str) -> DataFrame:
-    """After the input is exhausted: land every pending run not landed yet."""
-    return land_complete_runs(spark, state_path, landing_root, None)
-
-
-def read_landed_records(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Landed raw records with their typed columns (empty when nothing landed)."""
-    if not fs.exists(spark, landing_root):
-        return spark.createDataFrame([], S.RAW_RECORD_DDL)
-    return spark.read.schema(S.RAW_RECORD_DDL).json(landing_root).select(*S.RAW_KEYS)

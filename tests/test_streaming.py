@@ -6,7 +6,12 @@ import datetime as dt
 import json
 import os
 
+from pluvio import schemas as S
+from pluvio.plans import incremental
+from pluvio.plans.bronze import build_bronze
+from pluvio.plans.ingest import read_landed_records
 from pluvio.streaming import pipelines
+from pluvio.streaming.responses import responses_ingest_stream, run_report
 from pluvio.streaming.sources import raw_file_stream
 
 
@@ -56,3 +61,36 @@ def test_versions_later_than_the_bound_are_dropped(spark, scratch):
     assert len(days) == len(set(days))
     first = [r for r in rows if r.weather_date == start]
     assert first and first[0].avg_temperature_celsius == 20.0
+
+
+def test_gold_is_recomputed_when_a_batch_is_repeated_after_a_stop(spark, scratch):
+    silver_path, gold_path = f"{scratch}/silver", f"{scratch}/gold"
+
+    def bronze(*lines):
+        rows = [("f", i, line) for i, line in enumerate(lines)]
+        return build_bronze(spark.createDataFrame(rows, "file_path string, line_number bigint, line string"))
+
+    first, second = (bronze(_record(dt.date(2024, 3, d), 20.0 * d, "2024-03-22T00:00:00Z")) for d in (1, 2))
+    won, _ = incremental.merge_into_silver(spark, silver_path, first)
+    incremental.refresh_gold_city(spark, gold_path, incremental.read_silver_store(spark, silver_path), won)
+    incremental.merge_into_silver(spark, silver_path, second)  # stopped before gold was refreshed
+    won, _ = incremental.merge_into_silver(spark, silver_path, second)
+    incremental.refresh_gold_city(spark, gold_path, incremental.read_silver_store(spark, silver_path), won)
+    rows = incremental.read_gold_city_store(spark, gold_path).collect()
+    assert [(r["total_days"], r["avg_temperature_celsius"]) for r in rows] == [(2, 30.0)]
+
+
+def test_late_responses_correct_a_landed_run(spark, scratch):
+    # Made-up responses: two valid ones of run a, then a third, then a broken one.
+    good = json.dumps({"daily": {"time": ["2026-01-01"], **{m: [1.0] for m in S.MEASURES}}})
+    at = dt.datetime(2026, 1, 3)
+    schema = "response_id bigint, run_id string, batch_id string, requested_at timestamp, location_id string, city string, state string, country string, latitude double, longitude double, request_url string, status_code int, body string"
+    landed = []
+    for i, (runs, status) in enumerate([("aab", 200), ("a", 200), ("a", 500)]):
+        rows = [(10 * i + j, run, "20260103000000", at, "l", "c", "s", "BR", 1.0, 1.0, "u", status, good) for j, run in enumerate(runs)]
+        df = spark.createDataFrame(rows, schema)
+        df.coalesce(1).write.mode("append").parquet(f"{scratch}/incoming")
+        responses_ingest_stream(spark, f"{scratch}/incoming", df.schema, f"{scratch}/state", f"{scratch}/landing", f"{scratch}/checkpoint").awaitTermination()
+        landed.append(read_landed_records(spark, f"{scratch}/landing").count())
+    assert landed == [3, 4, 1]
+    assert {r["run_id"]: (r["responses"], r["succeeded"]) for r in run_report(spark, f"{scratch}/state").collect()} == {"a": (4, False), "b": (1, True)}
