@@ -4,7 +4,9 @@ Texts are reduced to templates: numbers, names and units become typed
 placeholders, other words are lower-cased.  Windows of template words are
 matched by hash, and matches at one offset form an alignment.  An alignment
 counts only if its slots are consistent: where an item repeats a value, the
-document must repeat its own.  Everything is built from column functions.
+document must repeat its own.  A word more or less in the document starts a new
+alignment, so all alignments of an item count together.  Everything is built
+from column functions.
 """
 
 from __future__ import annotations
@@ -24,8 +26,6 @@ NAME, UNIT = "\ue000", "\ue001"
 WORD = rf"[{NAME}{UNIT}]?[\p{{L}}\p{{M}}]+|[0-9]+(?:[.,][0-9]+)*"
 #: Template codes of numbers, names and units; other words have their hash.
 SLOTS = (1, 2, 3)
-#: An alignment with a smaller share of an item's windows is chance.
-LEAST_PIECE = 0.2
 
 
 def words(text: Column) -> Column:
@@ -82,8 +82,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, least_simi
         F.exists("codes", lambda c: c.isin(*SLOTS)).alias("has_slots"),
     )
     alignments = found.groupBy("doc_id", "item", (F.col("at") - F.col("place")).alias("shift")).agg(F.collect_set("place").alias("places"))
-    alignments = alignments.join(sizes, "item").where(F.size("places") >= F.col("windows") * LEAST_PIECE)
-    alignments = stage(alignments, "alignments")
+    together = alignments.groupBy("doc_id", "item").agg(F.collect_list(F.struct("shift", "places")).alias("runs")).join(sizes, "item")
+    enough = F.size(F.array_distinct(F.flatten("runs.places"))) >= F.col("windows") * least_similarity
+    alignments = stage(together.where(enough).select("doc_id", *sizes.columns, F.inline("runs")), "alignments")
     sound = alignments.where("not has_slots").unionByName(_consistent(alignments.where("has_slots"), docs, items, width))
     covered = F.size(F.array_distinct(F.flatten(F.collect_list("places"))))
     return (

@@ -118,6 +118,17 @@ def test_reworded_benchmark_questions_are_found(spark):
     assert found == {(3, 7), (4, 7), (6, 7)}
 
 
+def test_benchmark_items_with_inserted_words_are_found(spark):
+    plain = [f"{a}{b}" for a in ("stone", "river", "cloud", "lamp", "harbour", "winter") for b in "abcdefghijklmnopqrst"]
+    short, long = plain[:30], plain
+    once = [*short[:6], "inserted", *short[6:]]
+    often = [w for i, w in enumerate(long) for w in ([w, "inserted"] if i % 24 == 23 else [w])]
+    items = spark.createDataFrame([(1, " ".join(short)), (2, " ".join(long))], "item_id int, text string")
+    found = decontaminate.find_leaks(_docs(spark, [" ".join(once), " ".join(often), " ".join(short[:20])]), items).collect()
+    similarity = {(r["doc_id"], r["item_id"]): r["similarity"] for r in found}
+    assert similarity == pytest.approx({(0, 1): 22 / 26, (1, 1): 22 / 26, (1, 2): 100 / 116})
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(3)
     parts = {"xa": "ka lo mi ren tu".split(), "xb": "scho mer ung eit tz".split(), "xc": "ção nha lho que rr".split()}
