@@ -1,12 +1,13 @@
 """Find benchmark items in documents, also with other numbers, names or units.
 
 Texts are reduced to templates: numbers, names and units become typed
-placeholders, other words are lower-cased.  Windows of template words are
-matched by hash, and matches at one offset form an alignment.  An alignment
-counts only if its slots are consistent: where an item repeats a value, the
-document must repeat its own.  A word more or less in the document starts a new
-alignment, so all alignments of an item count together.  Everything is built
-from column functions.
+placeholders, other words are lower-cased.  Names are known by their capital, so
+each window is also taken with its names as plain words, which a copy in other
+case shares.  Windows are matched by hash, and matches at one offset form an
+alignment.  Its slots must be consistent: where an item repeats a value, the
+document must repeat its own; otherwise only windows with the item's own values
+count.  A word more or less in the document starts a new alignment, so all
+alignments of an item count together.  Everything is built from column functions.
 """
 
 from __future__ import annotations
@@ -23,27 +24,29 @@ UNITS = (
 ).split()
 #: Private-use characters that mark a name or a unit in front of the word.
 NAME, UNIT = "\ue000", "\ue001"
-WORD = rf"[{NAME}{UNIT}]?[\p{{L}}\p{{M}}]+|[0-9]+(?:[.,][0-9]+)*"
+#: Letters of scripts without spaces between words (Thai, Lao, Burmese, Khmer, Japanese, Chinese): each is a word.
+APART = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u31f0-\u31ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\x{20000}-\x{3ffff}"
+WORD = rf"[{NAME}{UNIT}]?[\p{{L}}\p{{M}}&&[^{APART}]]+|[{APART}&&\p{{L}}]\p{{M}}*|[0-9]+(?:[.,][0-9]+)*"
 #: Template codes of numbers, names and units; other words have their hash.
 SLOTS = (1, 2, 3)
 
 
 def words(text: Column) -> Column:
     """Words and numbers of a text; capitalised words inside a sentence are marked as names."""
-    marked = F.regexp_replace(text, r"([\p{Ll},;] )(\p{Lu}\p{Ll})", f"$1{NAME}$2")
-    marked = F.regexp_replace(marked, rf"(?i)([0-9] ?)({'|'.join(UNITS)})\b", f"$1{UNIT}$2")
+    marked = F.regexp_replace(text, r"([\p{Ll},;]\s+)(\p{Lu}\p{Ll})", f"$1{NAME}$2")
+    marked = F.regexp_replace(marked, rf"(?i)([0-9]\s*)({'|'.join(UNITS)})\b", f"$1{UNIT}$2")
     return F.regexp_extract_all(marked, F.lit(WORD), F.lit(0))
 
 
-def template(words_: Column) -> Column:
-    """One code per word: its placeholder's, or the hash of the lower-cased word."""
+def template(words_: Column, names: bool = True) -> Column:
+    """One code per word: its placeholder's, or the hash of the lower-cased word; names are plain words unless ``names``."""
 
     def code(word: Column) -> Column:
         number, name, unit = (F.lit(s).cast("long") for s in SLOTS)
         return (
             F.when((word >= "0") & (word < ":"), number)
             .when(word < NAME, F.xxhash64(F.lower(word)))
-            .when(word < UNIT, name)
+            .when(word < UNIT, name if names else F.xxhash64(F.lower(F.substring(word, 2, 1 << 30))))
             .when(F.startswith(word, F.lit(UNIT)), unit)
             .otherwise(F.xxhash64(F.lower(word)))
         )
@@ -51,6 +54,11 @@ def template(words_: Column) -> Column:
     return F.transform(words_, code)
 
 
+def values(words_: Column) -> Column:
+    """The lower-cased words without marks."""
+    return F.transform(words_, lambda word: F.lower(F.translate(word, NAME + UNIT, "")))
+
+
 def windows(codes: Column, width: int) -> Column:
     """Hash of every run of ``width`` codes; none if there are fewer."""
     starts = F.sequence(F.lit(1), F.size(codes) - width + 1)
@@ -58,28 +66,54 @@ def windows(codes: Column, width: int) -> Column:
     return F.when(F.size(codes) >= width, hashes).otherwise(F.array().cast("array<long>"))
 
 
+def _places(texts: DataFrame, width: int, shorter: list[int]) -> DataFrame:
+    """Replace ``words`` by (place, hash), a row for every window of ``width`` words, with and without name slots.
+
+    For each length in ``shorter``, windows of so many words follow, by their own values.
+    """
+    kept = [c for c in texts.columns if c != "words"]
+    coded = texts.select(*kept, "words", template(F.col("words")).alias("codes"), template(F.col("words"), names=False).alias("plain"))
+    own = F.transform(values(F.col("words")), lambda word: F.xxhash64(word)) if shorter else F.lit(None).cast("array<long>")
+    coded = coded.select(*kept, "codes", "plain", own.alias("own"))
+    hashed = coded.select(
+        *kept,
+        windows(F.col("codes"), width).alias("slotted"),
+        F.when(F.array_contains("codes", F.lit(SLOTS[1]).cast("long")), windows(F.col("plain"), width)).alias("plain"),
+        *[windows(F.col("own"), n).alias(f"own{n}") for n in shorter],
+    )
+    differing = F.zip_with("slotted", "plain", lambda a, b: F.when(a != b, b))
+    every = F.concat("slotted", F.coalesce(differing, F.array().cast("array<long>")), *[f"own{n}" for n in shorter])
+    rows = hashed.select(*kept, F.size("slotted").alias("n"), F.posexplode(every).alias("at", "hash")).where("hash is not null")
+    return rows.select(*kept, (F.col("at") % F.greatest("n", F.lit(1))).alias("place"), "hash")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, least_similarity: float = 0.8) -> DataFrame:
     """(doc_id, item_id, similarity) for every benchmark item that a document holds.
 
     ``similarity`` is the share of the item's template windows that occur in the
-    document in consistent alignments.  Documents (doc_id, text) that share a
-    doc_id are judged together; without doc_id or text they take no part, nor
-    do items (item_id, text) with fewer than ``width`` words.  The item windows
-    are written first, so Spark knows their size and broadcasts them only if
-    that is small.
+    document in consistent alignments.  An item with fewer than ``width`` words
+    is one window and must occur with its own values, as so few words fit too
+    many others.  Documents (doc_id, text) that share a doc_id are judged
+    together; without doc_id or text they take no part, nor do items (item_id,
+    text) without words.  The item windows are written first, so Spark knows
+    their size and broadcasts them only if that is small.
     """
-    items = benchmark.where("text is not null").select("item_id", words(F.col("text")).alias("words"))
-    items = items.withColumn("codes", template(F.col("words"))).where(F.size("codes") >= width)
+    items = benchmark.where("text is not null").select("item_id", words(F.col("text")).alias("words")).where(F.size("words") > 0)
     items = stage(items.withColumn("item", F.monotonically_increasing_id()), "items")
-    index = stage(items.select("item", F.posexplode(windows(F.col("codes"), width)).alias("place", "hash")), "item_windows")
-
-    coded = docs.where("doc_id is not null and text is not null").select("doc_id", template(words(F.col("text"))).alias("codes"))
-    found = coded.select("doc_id", F.posexplode(windows(F.col("codes"), width)).alias("at", "hash")).join(index, "hash")
+    length = F.size("words")
+    shorter = sorted(r[0] for r in items.where(length < width).select(length).distinct().collect())
+    index = _places(items.where(length >= width).select("item", "words"), width, [])
+    for n in shorter:
+        index = index.unionByName(_places(items.where(length == n).select("item", "words"), width, [n]))
+    index = stage(index, "item_windows")
+
+    texts = docs.where("doc_id is not null and text is not null").select("doc_id", words(F.col("text")).alias("words"))
+    found = _places(texts, width, shorter).withColumnRenamed("place", "at").join(index, "hash")
     sizes = items.select(
         "item",
         "item_id",
-        (F.size("codes") - width + 1).alias("windows"),
-        F.exists("codes", lambda c: c.isin(*SLOTS)).alias("has_slots"),
+        F.greatest(length - width + 1, F.lit(1)).alias("windows"),
+        ((length >= width) & F.exists(template(F.col("words")), lambda c: c.isin(*SLOTS))).alias("has_slots"),
     )
     alignments = found.groupBy("doc_id", "item", (F.col("at") - F.col("place")).alias("shift")).agg(F.collect_set("place").alias("places"))
     together = alignments.groupBy("doc_id", "item").agg(F.collect_list(F.struct("shift", "places")).alias("runs")).join(sizes, "item")
@@ -99,19 +133,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, least_simi
 def _consistent(alignments: DataFrame, docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
     """Alignments in which equal values of the item stand for equal values of the document.
 
-    Only the documents that have such an alignment are read in full again.
+    Of the others, the windows in which the document has the item's own values
+    are left.  Only the documents that have such an alignment are read in full again.
     """
     ids = stage(alignments.select("doc_id").distinct(), "slotted")
     texts = docs.select("doc_id", "text").join(ids, "doc_id").select("doc_id", words(F.col("text")).alias("doc_words"))
-    joined = alignments.join(items.select("item", "words", "codes"), "item").join(texts, "doc_id")
+    texts = texts.select("doc_id", values(F.col("doc_words")).alias("doc_values"))
+    known = items.select("item", template(F.col("words")).alias("codes"), values(F.col("words")).alias("values"))
+    joined = alignments.join(known, "item").join(texts, "doc_id")
     places = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + width - 1))))
     slots = F.filter(places, lambda p: F.get("codes", p).isin(*SLOTS))
     pairs = F.array_distinct(
-        F.transform(slots, lambda p: F.struct(F.get("words", p).alias("item"), F.get("doc_words", p + F.col("shift")).alias("doc")))
+        F.transform(slots, lambda p: F.struct(F.get("values", p).alias("item"), F.get("doc_values", p + F.col("shift")).alias("doc")))
+    )
+    same = F.filter(
+        "places", lambda p: F.slice("values", p + 1, width) == F.slice("doc_values", p + F.col("shift") + 1, width)
     )
+    sound = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"])))
     return (
         joined.withColumn("pairs", pairs)
-        .where(F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"]))))
+        .withColumn("places", F.when(sound, F.col("places")).otherwise(same))
         .select(*alignments.columns)
         .distinct()
     )

@@ -129,6 +129,25 @@ def test_benchmark_items_with_inserted_words_are_found(spark):
     assert similarity == pytest.approx({(0, 1): 22 / 26, (1, 1): 22 / 26, (1, 2): 100 / 116})
 
 
+def test_benchmark_items_are_found_in_any_case_script_and_length(spark):
+    question = (
+        "On the way to the market old Maria met her friend Joseph, who had sold 12 baskets of apples "
+        "and wanted to know how many were left for the second day."
+    )
+    chinese = "小明有三个苹果，又买了五个，现在一共有几个？"
+    texts = [
+        question.lower(),
+        question.upper().replace(" ", "\n"),
+        question.lower().replace("12", "40"),
+        f"以下是问题。{chinese}请回答。",
+        "they asked: WHO WROTE\nHAMLET? nobody knew",
+        "who wrote Faust? who, wrote",
+    ]
+    items = spark.createDataFrame([(1, question), (2, chinese), (3, "Who wrote Hamlet?")], "item_id int, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(_docs(spark, texts), items).collect()}
+    assert found == {(0, 1), (1, 1), (2, 1), (3, 2), (4, 3)}
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(3)
     parts = {"xa": "ka lo mi ren tu".split(), "xb": "scho mer ung eit tz".split(), "xc": "ção nha lho que rr".split()}
