@@ -107,6 +107,17 @@ def test_licenses_ignore_case_punctuation_and_copyright_lines(spark):
     assert sorted(map(tuple, found)) == [(2, "MIT"), (3, "MIT"), (4, "MIT"), (6, "CC-BY-NC-4.0"), (6, "all-rights-reserved")]
 
 
+def test_full_license_texts_are_found_inside_documents(spark):
+    mit = licenses.MIT.replace("conditions:\n", "conditions:\n\n").replace("Software.\nTHE", "Software.\n\nTHE")
+    bsd = licenses.KNOWN["BSD-3-Clause"][0].replace("Redistributions", "\n * Redistributions").replace("the copyright holder nor", "Some Company nor")
+    numbered = licenses.KNOWN["BSD-2-Clause"][2].replace("Redistributions of", "\n1. Redistributions of").replace("Redistributions in", "\n2. Redistributions in")
+    full = [(name, licenses.KNOWN[name][0]) for name in ("ISC", "MPL-2.0", "LGPL-2.1", "LGPL-3.0", "Apache-2.0", "GPL-2.0", "GPL-3.0")]
+    expected = [("MIT", mit), ("BSD-3-Clause", bsd), ("BSD-2-Clause", numbered), *full]
+    texts = [f"An introduction.\n\n{text}\n\nMore words." for _, text in expected] + [mit[:-10], f"{mit[:-1]}s"]
+    found = licenses.find_licenses(_docs(spark, texts), licenses.known_licenses(spark)).collect()
+    assert sorted(map(tuple, found)) == [(i, name) for i, (name, _) in enumerate(expected)]
+
+
 def test_reworded_benchmark_questions_are_found(spark):
     question = "A train travels 120 km in 3 hours and then 120 km more. How far does it travel in 3 hours at that speed?"
     other = question.replace("120", "250").replace("3", "5").replace("km", "miles")
