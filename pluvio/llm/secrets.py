@@ -28,6 +28,11 @@ MOST = 2.5
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: Strings of so many characters of the alphabet are judged by the models.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+#: So are their parts, as a name or path in front hides a key: first cut at =, except padding, then also at /.
+PARTS = (
+    r"(?<==)[A-Za-z0-9+/_-]{20,}+={0,2}|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+(?==+[A-Za-z0-9+/_-])",
+    r"(?<=[=/])[A-Za-z0-9+_-]{20,}+={0,2}|(?<![A-Za-z0-9+_-])[A-Za-z0-9+_-]{20,}+(?=/|=+[A-Za-z0-9+/_-])",
+)
 
 SPAN = "struct<start:int,place:int,end:int,kind:string,value:string>"
 
@@ -121,16 +126,25 @@ def find_secrets(docs: DataFrame, ratios: list[float], least_ratio: float = 1.0)
 
     ``base`` holds the spans of the patterns, ``added`` those of strings that
     the models call random by at least ``least_ratio`` per character and that
-    no pattern covers; both are arrays ordered by start, then kind.  A null text is empty.
+    no pattern covers; both are arrays ordered by start, then kind.  Where the
+    whole string is not random, its parts are judged.  A null text is empty.
     """
     text = F.coalesce("text", F.lit(""))
-    found = docs.select("doc_id", F.array_sort(pattern_spans(text)).alias("base"), find_spans(text, CANDIDATE, RANDOM, len(KINDS)).alias("long"))
+    patterns = (CANDIDATE, *PARTS)
+    long = [find_spans(text, pattern, RANDOM, len(KINDS)).alias(f"long{i}") for i, pattern in enumerate(patterns)]
+    found = docs.select("doc_id", F.array_sort(pattern_spans(text)).alias("base"), *long)
+    found = found.withColumn("added", F.array().cast(f"array<{SPAN}>"))
 
     def new(span: Column) -> Column:
-        covered = F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
+        def overlaps(other: Column) -> Column:
+            return (other["start"] < span["end"]) & (span["start"] < other["end"])
+
+        covered = F.exists("base", overlaps) | F.exists("added", overlaps)
         return ~covered & (log_ratio(span["value"], ratios) >= F.length(span["value"]) * least_ratio)
 
-    return found.select("doc_id", "base", F.filter("long", new).alias("added"))
+    for i in range(len(patterns)):
+        found = found.withColumn("added", F.concat("added", F.filter(f"long{i}", new)))
+    return found.select("doc_id", "base", F.array_sort("added").alias("added"))
 
 
 def labelled_samples(docs: DataFrame, rows: int = 2000) -> DataFrame:

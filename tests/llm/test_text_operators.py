@@ -92,6 +92,19 @@ def test_secret_spans_match_regular_expressions(spark):
         assert added == [v for v in (digest[:31], "q7Zt0PwXv93KdLmB2sRfYc8NhJ4uGe51") if f" {v} " in f" {text} ".replace("\n", " ")]
 
 
+def test_keys_are_found_behind_names_and_paths(spark):
+    # The keys below are made up for this test, or the example of a public manual.
+    example, made = "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", "q7Zt0PwXv93KdLmB2sRf"
+    names = ["aws_secret_access_key=", "remarkable_identifier_of_client_key=", "middle_of/remarkable/sentence/identifier/"]
+    texts = [f"x {names[0]}{example} y", f"x {names[1]}{made}== y", f"x {names[2]}{made} y", f"x {names[1]}{names[2]}sentence y"]
+    rng = random.Random(6)
+    words = "identifier sentence remarkable_names middle_of client_key access_secret".split()
+    learned = _docs(spark, [" ".join(rng.choices(words, k=40)) for _ in range(300)])
+    rows = secrets.find_secrets(_docs(spark, texts), secrets.train(secrets.labelled_samples(learned))).collect()
+    found = {r["doc_id"]: [texts[r["doc_id"]][s["start"] : s["end"]] for s in r["added"]] for r in rows}
+    assert found == {0: [example], 1: [f"{made}=="], 2: [made], 3: []}
+
+
 def test_licenses_ignore_case_punctuation_and_copyright_lines(spark):
     mit = licenses.MIT.replace("\n", "\r\n").upper()
     texts = [
