@@ -2,9 +2,9 @@
 
 Each stage takes (spark, docs, data_dir) and returns the documents that go on,
 with their columns; the last returns one row per encoded document.  Between
-stages the documents are written and read again.  Decisions are joined back by
-doc_id; documents without one can't be told apart and stay, unless a stage
-judges their text alone.
+stages the documents are written and read again.  Stages that compare documents
+give every row a key and join their decisions back by it, so rows whose doc_id
+is null or repeated are judged one by one.
 """
 
 from __future__ import annotations
@@ -30,29 +30,36 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return judged.where((F.col(f"{found}.lang_pred") != language.UNDETERMINED) & ~foreign).drop(found)
 
 
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs``, written with a unique key for every row, and the key's name."""
+    key = unused_name(docs, "row_key")
+    return stage(docs.withColumn(key, F.monotonically_increasing_id()), "keyed"), key
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_distance=4)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    """Keep one document of each group of near copies, the one with the smallest doc_id."""
+    keyed, key = _keyed(docs)
+    groups = simhash.near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"), shingle_words=4, max_distance=4)
+    members = groups.select(F.col("doc_id").alias(key), "component_id").join(keyed.select(key, "doc_id"), key)
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key)).alias("first"))
+    return keyed.join(first.select(f"first.{key}"), key, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = decontaminate.find_leaks(docs, read_source(spark, data_dir, "benchmark"))
-    return docs.join(stage(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti")
+    keyed, key = _keyed(docs)
+    leaks = decontaminate.find_leaks(keyed.select(F.col(key).alias("doc_id"), "text"), read_source(spark, data_dir, "benchmark"))
+    leaks = stage(leaks.select(F.col("doc_id").alias(key)).distinct(), "leaks")
+    return keyed.join(leaks, key, "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or drop documents so that sources reach their target weights.
-
-    Rows that share doc_id and source are taken equally often.
-    """
-    doc_id, source, copies, copy = (unused_name(docs, name) for name in ("of_doc", "of_source", "copies", "copy"))
-    mix = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias(doc_id), F.col("source").alias(source))
-    mix = mix.agg(F.min("copies").alias(copies)).where(F.col(copies) > 0)
-    taken = docs.join(mix, F.col("doc_id").eqNullSafe(F.col(doc_id)) & F.col("source").eqNullSafe(F.col(source)))
-    return taken.withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).select(*docs.columns)
+    """Repeat or drop documents so that sources reach their target weights."""
+    keyed, key = _keyed(docs)
+    copies, copy = (unused_name(docs, name) for name in ("copies", "copy"))
+    mix = mixing.mix_sources(keyed.select(F.col(key).alias("doc_id"), "text", "source"))
+    mix = mix.select(F.col("doc_id").alias(key), F.col("copies").alias(copies)).where(F.col(copies) > 0)
+    return keyed.join(mix, key).withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).select(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

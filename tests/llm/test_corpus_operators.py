@@ -155,3 +155,16 @@ def test_pipeline_keeps_columns_and_decisions(spark):
         assert kept > 100 and {r[0] for r in docs.select("copies").distinct().collect()} <= {7, None}
     out = corpus_pipeline.write_tokens(spark, docs, data)
     assert out.count() == kept
+
+
+def test_pipeline_judges_rows_with_null_or_repeated_ids_one_by_one(spark):
+    rng = random.Random(8)
+    texts = [" ".join(f"w{rng.randrange(9999)}" for _ in range(60)) for _ in range(40)]
+    rows = [(7, t, "a") for t in texts[:20]] + [(None, t, "b") for t in texts[20:] * 2] + [(3, texts[0], "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(r["text"] for r in kept) == sorted(texts)
+    assert [r["doc_id"] for r in kept if r["text"] == texts[0]] == [3]
+    unnamed = spark.createDataFrame([(None, t, s) for s in "abc" for t in texts], docs.schema)
+    taken = Counter(r["source"] for r in corpus_pipeline.mix_sources(spark, unnamed, "").collect())
+    assert taken == {"a": 20, "b": 40, "c": 60}
