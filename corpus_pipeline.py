@@ -17,8 +17,9 @@ from pluvio.llm.storage import stage, unused_name
 from pluvio.session import fresh_folder
 from pluvio.sources.tables import read_source
 
-#: Longer texts of which a smaller share fits any known language are rejected.
-LEAST_LANGUAGE_SCORE, JUDGED_LENGTH = 0.5, 100
+#: Texts of which a smaller share fits any known language are rejected, if the share is
+#: lower by so many standard errors; the fewer letters a text has, the larger these are.
+LEAST_LANGUAGE_SCORE, STANDARD_ERRORS = 0.5, 2.0
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -26,7 +27,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     filters = language.train(docs)
     found = unused_name(docs, "found")
     judged = docs.withColumn(found, language.predict(docs, filters))
-    foreign = (F.col(f"{found}.score") < LEAST_LANGUAGE_SCORE) & (F.length("text") >= JUDGED_LENGTH)
+    letters = F.greatest(F.length(F.regexp_replace("text", r"\P{L}+", "")), F.lit(1))
+    error = F.sqrt(LEAST_LANGUAGE_SCORE * (1 - LEAST_LANGUAGE_SCORE) / letters)
+    score = F.col(f"{found}.score")
+    foreign = (score < LEAST_LANGUAGE_SCORE) & (score < LEAST_LANGUAGE_SCORE - STANDARD_ERRORS * error)
     return judged.where((F.col(f"{found}.lang_pred") != language.UNDETERMINED) & ~foreign).drop(found)
 
 

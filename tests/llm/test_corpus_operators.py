@@ -168,3 +168,13 @@ def test_pipeline_judges_rows_with_null_or_repeated_ids_one_by_one(spark):
     unnamed = spark.createDataFrame([(None, t, s) for s in "abc" for t in texts], docs.schema)
     taken = Counter(r["source"] for r in corpus_pipeline.mix_sources(spark, unnamed, "").collect())
     assert taken == {"a": 20, "b": 40, "c": 60}
+
+
+def test_pipeline_rejects_short_texts_in_unknown_languages(spark):
+    rng = random.Random(9)
+    words = "the garden was full of roses and they walked along river until evening came".split()
+    known = [" ".join(rng.choices(words, k=30)) for _ in range(50)] + ["the roses", "evening"]
+    greek = "Ο κήπος ήταν γεμάτος τριαντάφυλλα και περπατούσαν δίπλα στο ποτάμι"
+    docs = spark.createDataFrame([(t, "en") for t in known] + [(greek, None), ("12", None)], "text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert sorted(r["text"] for r in kept) == sorted(known)
