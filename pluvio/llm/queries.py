@@ -11,7 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.llm import decontaminate, language, licenses, mixing, secrets, sharding, simhash, tokens, topk, urls
+from pluvio.llm import (
+    decontaminate,
+    jaccard,
+    language,
+    licenses,
+    mixing,
+    negatives,
+    periodic,
+    secrets,
+    sharding,
+    simhash,
+    tokens,
+    topk,
+    urls,
+)
 from pluvio.session import fresh_folder
 from pluvio.sources.tables import read_source
 
@@ -125,3 +139,32 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that state a known licence, as a whole, in a paragraph or in a line."""
     return licenses.find_licenses(read_source(spark, data_dir, "documents"), licenses.known_licenses(spark))
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth of ``vectors`` (vec_id, label, embedding)."""
+    rows = vectors.select("vec_id", "label", topk.scaled(F.col("embedding"), 256).alias("vector"))
+    return negatives.hard_negatives(rows, F.col("vec_id") % 100 == 0)
+
+
+def repetition_summary(docs: DataFrame) -> DataFrame:
+    """Per document the number of periodic runs, the longest of them, and checksums of all runs and of the rest."""
+    found = periodic.periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), -r["start"], -r["period"])))
+    found = found.withColumn("longest", longest).withColumn("start", -F.col("longest.col2")).withColumn("period", -F.col("longest.col3"))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "start",
+        F.col("longest.length").alias("length"),
+        "period",
+        F.floor(F.col("longest.length") * 1000 / F.col("period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree by nine tenths."""
+    return jaccard.similar_documents(read_source(spark, data_dir, "documents"), width=3, percent=90)
