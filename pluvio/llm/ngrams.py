@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 
 #: Characters handled together; a longer text is handled alone.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 
 
 @functools.cache
@@ -37,6 +37,7 @@ def letter_trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     Runs of other characters count as one space; trigrams across two words are
     left out.  A trigram is one integer, 21 bits per character.
     """
+    texts = [t.lower() for t in texts]
     joined = " ".join(["", *texts, ""])
     lengths = np.array([len(t) + 1 for t in texts])
     points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")

@@ -102,7 +102,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def in_held_out_fold() -> Column:
     """Whether a document is in the fifth that models never learn from."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
 def language_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten rows with the highest inner product for every hundredth vector."""
     vectors = read_source(spark, data_dir, "embeddings").select("vec_id", topk.scaled(F.col("embedding"), 1024).alias("vector"))
     vectors = vectors.where("vector is not null")
-    return topk.top_k(vectors, vectors.where("vec_id % 100 = 0"), 10)
+    return topk.top_k(vectors, F.col("vec_id") % 100 == 0, 10)
 
 
 #: Verdict for each host and path; the longest rule that fits wins.

@@ -8,12 +8,15 @@ from column functions.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pluvio.llm.arrays import let, running
+
 #: Pattern, group that holds the secret, and its least length, by kind.
 KINDS = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
@@ -43,21 +46,19 @@ def find_spans(text: Column, pattern: str, kind: str, place: int) -> Column:
     Splitting at the matches gives the text between them; the lengths of both,
     in turn, give every position.
     """
-    between = F.split(text, pattern, -1)
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["value"])
-        span = F.struct(
-            start.alias("start"), F.lit(place).alias("place"), end.alias("end"), F.lit(kind).alias("kind"), pair["value"].alias("value")
+    def spans(found: Column) -> Column:
+        between = F.slice(F.split(text, pattern, -1), 1, F.size(found))
+        ends = running(F.zip_with(between, found, lambda gap, value: F.length(gap) + F.length(value)), operator.add, F.lit(0))
+        return F.zip_with(
+            found,
+            ends,
+            lambda value, end: F.struct(
+                (end - F.length(value)).alias("start"), F.lit(place).alias("place"), end.alias("end"), F.lit(kind).alias("kind"), value.alias("value")
+            ),
         )
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    none = F.array().cast(f"array<{SPAN}>")
-    pairs = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda state: state["spans"])
-    return F.when(F.rlike(text, F.lit(pattern)), spans).otherwise(none)
+    found = let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), spans)
+    return F.when(F.rlike(text, F.lit(pattern)), found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def pattern_spans(text: Column) -> Column:
@@ -121,6 +122,26 @@ def log_ratio(value: Column, ratios: list[float]) -> Column:
     return F.aggregate(codes, start, step, lambda state: state["sum"])
 
 
+def _apart(spans: Column, others: Column) -> Column:
+    """Those of ``spans`` that overlap none of ``others``, by one pass over both in order of their starts."""
+    last = F.lit((1 << 31) - 1)
+
+    def marked(spans: Column, taken: bool) -> Column:
+        return F.transform(
+            spans, lambda s: F.struct(s["start"].alias("start"), F.lit(not taken).alias("asked"), s["end"].alias("end"), s.alias("span"))
+        )
+
+    def free(both: Column) -> Column:
+        ends = F.transform(both, lambda s: F.when(s["asked"], 0).otherwise(s["end"]))
+        starts = F.transform(F.reverse(both), lambda s: F.when(s["asked"], last).otherwise(s["start"]))
+        before, after = running(ends, F.greatest, F.lit(0)), F.reverse(running(starts, F.least, last))
+        clear = F.zip_with(F.zip_with(both, before, lambda s, end: F.when(s["asked"] & (end <= s["start"]), s["span"])), after,
+                           lambda span, start: F.when(start >= span["end"], span))
+        return F.filter(clear, lambda span: span.isNotNull())
+
+    return let(F.array_sort(F.concat(marked(others, True), marked(spans, False))), free)
+
+
 def find_secrets(docs: DataFrame, ratios: list[float], least_ratio: float = 1.0) -> DataFrame:
     """(doc_id, base, added) for every row of ``docs`` (doc_id, text).
 
@@ -135,15 +156,12 @@ def find_secrets(docs: DataFrame, ratios: list[float], least_ratio: float = 1.0)
     found = docs.select("doc_id", F.array_sort(pattern_spans(text)).alias("base"), *long)
     found = found.withColumn("added", F.array().cast(f"array<{SPAN}>"))
 
-    def new(span: Column) -> Column:
-        def overlaps(other: Column) -> Column:
-            return (other["start"] < span["end"]) & (span["start"] < other["end"])
-
-        covered = F.exists("base", overlaps) | F.exists("added", overlaps)
-        return ~covered & (log_ratio(span["value"], ratios) >= F.length(span["value"]) * least_ratio)
+    def random(span: Column) -> Column:
+        return log_ratio(span["value"], ratios) >= F.length(span["value"]) * least_ratio
 
     for i in range(len(patterns)):
-        found = found.withColumn("added", F.concat("added", F.filter(f"long{i}", new)))
+        free = F.when(F.size(f"long{i}") > 0, F.filter(_apart(F.col(f"long{i}"), F.concat("base", "added")), random))
+        found = found.withColumn("added", F.concat("added", F.coalesce(free, F.array().cast(f"array<{SPAN}>"))))
     return found.select("doc_id", "base", F.array_sort("added").alias("added"))
 
 

@@ -19,10 +19,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pluvio.llm.storage import stage
+
 #: Vectors per block of rows and of queries.
 BLOCK_ROWS, BLOCK_QUERIES = 8192, 2048
-#: How far into the sorted lists each pass reads.
-DEPTHS = (0.5, 0.75, 1.0)
+#: How far into the sorted lists each pass reads, from the best end.
+DEPTHS = (0.02, 0.1, 0.4, 1.0)
 #: Queries whose bounds are held at a time.
 BATCH = 128
 
@@ -63,40 +65,44 @@ def _best_rows(queries: np.ndarray, rows: np.ndarray, own: np.ndarray, k: int) -
         waiting = np.concatenate(rest) if rest else waiting[:0]
 
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """The k highest-scoring rows of ``vectors`` for each row of ``queries``.
+def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
+    """The k highest-scoring other rows of ``vectors`` for each row that ``is_query`` picks.
 
-    Both have (vec_id: long, vector: array<long>) without nulls.  Returns
-    (query_id, rank, vec_id, score); ties go to the smaller vec_id.  Rows with
-    the query's own vec_id are left out; fewer than k rows are all returned.
-    Vectors only meet queries of their own length.  If a query's vec_id
-    repeats, the smallest of its vectors is used.
+    ``vectors`` has (vec_id: long, vector: array<long>) without nulls.  Returns
+    (query_id, rank, vec_id, score); ties go to the smaller vec_id.  Rows that
+    share a vec_id are queries and results of their own; fewer than k rows are
+    all returned.  Vectors only meet queries of their own length.
     """
-    asked = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    row_blocks = _blocks(vectors.count(), BLOCK_ROWS)
+    rows = vectors.select("vec_id", "vector", is_query.alias("asked"), F.monotonically_increasing_id().alias("row"))
+    rows = stage(rows.withColumn("length", F.size("vector")), "vectors")
+    asked = rows.where("asked")
+    row_blocks = _blocks(rows.count(), BLOCK_ROWS)
     query_blocks = _blocks(asked.count(), BLOCK_QUERIES)
 
     def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
+        block = F.pmod(F.xxhash64("row"), F.lit(blocks))
         every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long")))
-        return df.select("vec_id", "vector", F.size("vector").alias("length"), block.alias(own), every.alias(other))
+        return df.select("row", "vec_id", "vector", "length", block.alias(own), every.alias(other))
+
+    columns = ["query", "query_id", "row", "vec_id", "score"]
 
-    def search(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+    def search(asked: pd.DataFrame, some: pd.DataFrame) -> pd.DataFrame:
         found = []
-        if len(asked) and len(rows):
-            q, x = np.stack(asked["vector"].to_numpy()), np.stack(rows["vector"].to_numpy())
-            ids, names = asked["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
-            for i, kept in _best_rows(q, x, ids[:, None] == names[None, :], k):
+        if len(asked) and len(some):
+            q, x = np.stack(asked["vector"].to_numpy()), np.stack(some["vector"].to_numpy())
+            own, rows, ids = asked["row"].to_numpy(), some["row"].to_numpy(), some["vec_id"].to_numpy()
+            for i, kept in _best_rows(q, x, own[:, None] == rows[None, :], k):
                 scores = x[kept] @ q[i]
-                best = np.lexsort((names[kept], -scores))[:k]
-                found.append(pd.DataFrame({"query_id": ids[i], "vec_id": names[kept][best], "score": scores[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+                best = np.lexsort((rows[kept], ids[kept], -scores))[:k]
+                values = own[i], asked["vec_id"].iat[i], rows[kept][best], ids[kept][best], scores[best]
+                found.append(pd.DataFrame(dict(zip(columns, values))))
+        return pd.concat(found) if found else pd.DataFrame({c: [] for c in columns}, dtype="int64")
 
     keys = ["length", "query_block", "row_block"]
     left = dealt(asked, "query_block", query_blocks, "row_block", row_blocks).groupBy(*keys)
-    right = dealt(vectors, "row_block", row_blocks, "query_block", query_blocks).groupBy(*keys)
-    best = left.cogroup(right).applyInPandas(search, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    right = dealt(rows, "row_block", row_blocks, "query_block", query_blocks).groupBy(*keys)
+    best = left.cogroup(right).applyInPandas(search, ", ".join(f"{c} long" for c in columns))
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id", "row")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -105,9 +111,7 @@ def _blocks(rows: int, size: int) -> int:
 
 
 def scaled(embedding: Column, scale: int) -> Column:
-    """floor(scale * x) for each component; null if the vector is null, empty or has a null or non-finite component."""
+    """floor(scale * x) for each component; null if the vector is null or has a null or non-finite component."""
     wide = F.transform(embedding, lambda x: x.cast("double"))
-    usable = (F.size(embedding) > 0) & F.forall(
-        wide, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
-    )
+    usable = F.forall(wide, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
     return F.when(usable, F.transform(wide, lambda x: F.floor(x * scale)))

@@ -133,7 +133,7 @@ def test_top_k_matches_all_scores(spark):
     df = spark.createDataFrame(made, "vec_id long, embedding array<double>")
     vectors = df.select("vec_id", topk.scaled(df["embedding"], 1024).alias("vector")).where("vector is not null")
     found = defaultdict(list)
-    for r in topk.top_k(vectors, vectors.where("vec_id % 50 = 0"), 10).orderBy("query_id", "rank").collect():
+    for r in topk.top_k(vectors, vectors["vec_id"] % 50 == 0, 10).orderBy("query_id", "rank").collect():
         found[r["query_id"]].append((-r["score"], r["vec_id"]))
     whole = [(i, np.floor(np.array(v) * 1024).astype(int)) for i, v in made[:700] + [made[5]]]
     assert set(found) == set(range(0, 700, 50))
