@@ -23,8 +23,10 @@ LEAST_LANGUAGE_SCORE, STANDARD_ERRORS = 0.5, 2.0
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those in none of the known languages."""
+    """Drop documents without letters and those in none of the known languages; keep all if none has a label."""
     filters = language.train(docs)
+    if not filters.languages:
+        return docs
     found = unused_name(docs, "found")
     judged = docs.withColumn(found, language.predict(docs, filters))
     letters = F.greatest(F.length(F.regexp_replace("text", r"\P{L}+", "")), F.lit(1))
