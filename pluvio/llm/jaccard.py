@@ -55,134 +55,130 @@ def _lists(values: np.ndarray, owner: np.ndarray, rows: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))
 
 
-def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, name, size, shingles) for every row of ``docs`` (doc_id, text).
-
-    ``shingles`` are hashes of the distinct shingles of ``width`` lower-cased
-    words; a text with fewer words is one shingle, one without words has none.
-    ``name`` is a 128-bit hash of the set, as two numbers.
-    """
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for texts in w.pieces(batch.column(1)):
-                shingles, owner = _shingles(texts, width)
-                names = []
-                for salt in (1, 2):
-                    total = np.zeros(len(texts), np.uint64)
-                    np.add.at(total, owner, w.mixed(shingles, np.full_like(shingles, salt)))
-                    names.append(pa.array(total.view(np.int64)))
-                sizes = pa.array(np.bincount(owner, minlength=len(texts)), pa.int32())
-                name = pa.StructArray.from_arrays(names, ["a", "b"])
-                ids = batch.column(0).slice(done, len(texts))
-                yield pa.RecordBatch.from_arrays([ids, name, sizes, _lists(shingles, owner, len(texts))], ["doc_id", "name", "size", "shingles"])
-                done += len(texts)
-
-    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return source.mapInArrow(collect, "doc_id long, name struct<a:long,b:long>, size int, shingles array<long>")
-
-
-def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    counts = np.diff(lists.offsets.to_numpy())
-    return lists.flatten().to_numpy().view(np.uint64), np.repeat(np.arange(len(lists)), counts)
-
-
-def slot_totals(sets: DataFrame) -> np.ndarray:
-    """How many shingles of all ``sets`` fall into each slot; 2**SLOT_BITS numbers whatever the corpus."""
+def slot_totals(docs: DataFrame, width: int) -> np.ndarray:
+    """How many shingles of all texts fall into each slot; 2**SLOT_BITS numbers whatever the corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in batches:
-            values, _ = _flat(batch.column(0))
-            totals += np.bincount(values >> np.uint64(64 - SLOT_BITS), minlength=len(totals))
+            for texts in w.pieces(batch.column(0)):
+                totals += np.bincount(_shingles(texts, width)[0] >> np.uint64(64 - SLOT_BITS), minlength=len(totals))
         slots = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(totals[slots])], ["slot", "n"])
 
-    rows = sets.select("shingles").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    rows = docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
     totals = np.zeros(1 << SLOT_BITS, np.int64)
     totals[rows["slot"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
     return totals
 
 
-def prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """One row per different set: (name, size, row, low, high, prefix).
+def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(row, doc_id, name, size, low, high, prefix) for every row of ``docs`` (row, doc_id, text).
 
-    ``row`` is that of one of its documents.  ``prefix`` holds the first
-    shingles in the order of rarity; sets that are similar by ``percent`` share
-    one of them.  ``low`` and ``high`` are the histogram.
+    They describe the set of distinct shingles of ``width`` lower-cased words; a
+    text with fewer words is one shingle, one without words has none.  ``name``
+    is a 128-bit hash of the set, ``low`` and ``high`` are its histogram.
+    ``prefix`` holds its first shingles in the order of rarity; sets that are
+    similar by ``percent`` share one of them.
     """
-    totals = sets.sparkSession.sparkContext.broadcast(slot_totals(sets))
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shared = docs.sparkSession.sparkContext.broadcast(slot_totals(docs, width))
+
+    def describe(texts: pa.StringArray) -> list[pa.Array]:
+        n = len(texts)
+        values, owner = _shingles(texts, width)
+        size = np.bincount(owner, minlength=n)
+        names = []
+        for salt in (1, 2):
+            total = np.zeros(n, np.uint64)
+            np.add.at(total, owner, w.mixed(values, np.full_like(values, salt)))
+            names.append(pa.array(total.view(np.int64)))
+        cells = np.bincount(owner * CELLS + (values & np.uint64(CELLS - 1)).astype(np.int64), minlength=n * CELLS).reshape(-1, CELLS)
+        packed = np.minimum(cells, (1 << CELL_BITS) - 1).astype("<u2").view("<i8")
+        order = np.lexsort((values, shared.value[values >> np.uint64(64 - SLOT_BITS)], owner))
+        place = np.arange(len(values)) - np.concatenate([[0], np.cumsum(size)])[owner]
+        first = place < (size - (size * percent + 99) // 100 + 1)[owner]
+        bounds = np.concatenate([[0], np.cumsum(np.bincount(owner[first], minlength=n))])
+        prefix = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values[order][first].view(np.int64)))
+        name = pa.StructArray.from_arrays(names, ["a", "b"])
+        return [name, pa.array(size), pa.array(packed[:, 0]), pa.array(packed[:, 1]), prefix]
+
+    def all_(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, owner = _flat(batch.column(3))
-            size = np.diff(batch.column(3).offsets.to_numpy())
-            order = np.lexsort((values, totals.value[values >> np.uint64(64 - SLOT_BITS)], owner))
-            place = np.arange(len(values)) - np.concatenate([[0], np.cumsum(size)])[owner]
-            cell = (values & np.uint64(CELLS - 1)).astype(np.int64)
-            counts = np.bincount(owner * CELLS + cell, minlength=len(size) * CELLS).reshape(-1, CELLS)
-            packed = np.minimum(counts, (1 << CELL_BITS) - 1).astype("<u2").view("<i8")
-            first = place < (size - (size * percent + 99) // 100 + 1)[owner]
-            columns = [*batch.columns[:3], pa.array(packed[:, 0]), pa.array(packed[:, 1]), _lists(values[order][first], owner[first], len(size))]
-            yield pa.RecordBatch.from_arrays(columns, ["name", "size", "row", "low", "high", "prefix"])
-
-    schema = "name struct<a:long,b:long>, size int, row long, low long, high long, prefix array<long>"
-    found = sets.where("size > 0").select("name", "size", "row", "shingles").mapInArrow(pick, schema)
-    return found.groupBy("name", "size", "low", "high", "prefix").agg(F.min("row").alias("row"))
-
-
-def _possible(a: str, b: str, percent: int) -> Column:
-    """Whether the rows ``a`` and ``b`` of one shingle can be similar, by size, place and histogram."""
+            done = 0
+            for texts in w.pieces(batch.column(2)):
+                ids = [batch.column(i).slice(done, len(texts)) for i in (0, 1)]
+                yield pa.RecordBatch.from_arrays(ids + describe(texts), ["row", "doc_id", "name", "size", "low", "high", "prefix"])
+                done += len(texts)
+
+    schema = "row long, doc_id long, name struct<a:long,b:long>, size long, low long, high long, prefix array<long>"
+    return docs.select("row", "doc_id", "text").mapInArrow(all_, schema)
 
-    def of(side: str, name: str) -> Column:
-        return F.col(f"{side}.{name}")
 
-    both = of(a, "size") + of(b, "size")
+def _possible(percent: int) -> Column:
+    """Whether the rows ``a`` and ``b`` of one shingle can be similar, by size, place and histogram."""
+    both = F.col("a.size") + F.col("b.size")
     shared = F.ceil(both * percent / F.lit(100 + percent))
-    left = F.least(of(a, "size") - of(a, "place"), of(b, "size") - of(b, "place"))
+    left = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
     apart = F.lit(0).cast("long")
     for half in ("low", "high"):
         for i in range(CELLS // 2):
-            x, y = (F.shiftright(of(side, half), CELL_BITS * i).bitwiseAND(F.lit((1 << CELL_BITS) - 1)) for side in (a, b))
+            x, y = (F.shiftright(f"{side}.{half}", CELL_BITS * i).bitwiseAND(F.lit((1 << CELL_BITS) - 1)) for side in "ab")
             apart += F.abs(x - y)
-    similar_size = F.least(of(a, "size"), of(b, "size")) * 100 >= F.greatest(of(a, "size"), of(b, "size")) * percent
+    similar_size = F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * percent
     return similar_size & (left >= shared) & (apart <= both - 2 * shared)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` (a, b: rows of ``sets``) with ``linked``: whether they are similar by ``percent``."""
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-    some = stage(sets.join(asked, "row").select("row", "shingles"), "compared-sets")
-    x, y = (some.select(F.col("row").alias(side), F.col("shingles").alias(f"{side}_set")) for side in "ab")
-    shared = F.size(F.array_intersect("a_set", "b_set"))
-    union = F.size("a_set") + F.size("b_set") - shared
-    return pairs.join(x, "a").join(y, "b").select("a", "b", (shared * 100 >= union * percent).alias("linked"))
-
-
 def _candidates(a: DataFrame, b: DataFrame, condition: str, percent: int) -> DataFrame:
     """Different pairs (a, b) of rows, smaller first, that hold the same shingle and can be similar."""
-    joined = a.alias("a").join(b.alias("b"), F.expr(f"a.shingle = b.shingle and {condition}") & _possible("a", "b", percent))
+    joined = a.alias("a").join(b.alias("b"), F.expr(f"a.shingle = b.shingle and {condition}") & _possible(percent))
     return joined.select(F.least("a.row", "b.row").alias("a"), F.greatest("a.row", "b.row").alias("b")).distinct()
 
 
-def links(classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of rows of ``classes`` that join all similar ones; pairs within a known group are spared."""
-    entries = classes.select("row", "size", "low", "high", F.posexplode("prefix").alias("place", "shingle"))
-    heads = entries.groupBy("shingle").agg(F.count("*").alias("holders"), F.min_by("row", "place").alias("head"))
-    shared = stage(entries.join(heads.where("holders > 1").drop("holders"), "shingle"), "shared-shingles")
-    pairs = stage(_candidates(shared.where("row = head"), shared, "a.row <> b.row", percent), "pairs")
-    judged = stage(_verified(pairs, sets, percent), "verified")
+def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``pairs`` (a, b: rows of ``docs``) with ``linked``: whether their sets are similar by ``percent``."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for texts in w.pieces(batch.column(2)):
+                n = len(texts)
+                own, other = _shingles(texts, width), _shingles(batch.column(3).slice(done, n), width)
+                values, owner = (np.concatenate(both) for both in zip(own, other))
+                order = np.lexsort((values, owner))
+                values, owner = values[order], owner[order]
+                twice = owner[1:][(values[1:] == values[:-1]) & (owner[1:] == owner[:-1])]
+                shared = np.bincount(twice, minlength=n)
+                linked = shared * 100 >= (np.bincount(owner, minlength=n) - shared) * percent
+                yield pa.RecordBatch.from_arrays([*(batch.column(i).slice(done, n) for i in (0, 1)), pa.array(linked)], ["a", "b", "linked"])
+                done += n
+
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+    texts = docs.select("row", "text").join(asked, "row")
+    x, y = (texts.select(F.col("row").alias(side), F.col("text").alias(f"{side}_text")) for side in "ab")
+    both = pairs.join(x, "a").join(y, "b").select("a", "b", "a_text", "b_text")
+    return both.mapInArrow(compare, "a long, b long, linked boolean")
+
+
+def links(sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of rows of ``sets`` that join all similar ones; pairs within a known group are spared."""
+    entries = sets.select("row", F.posexplode("prefix").alias("place", "shingle"))
+    held = entries.groupBy("shingle").agg(F.count("*").alias("rows")).where("rows > 1").select("shingle")
+    shared = entries.join(held, "shingle").join(sets.select("row", "size", "low", "high"), "row")
+    shared = stage(shared, "shared-shingles")
+    heads = shared.groupBy("shingle").agg(F.min_by("row", "place").alias("head"))
+    central = shared.join(heads, "shingle").where("row = head")
+    pairs = stage(_candidates(central, shared, "a.row <> b.row", percent), "pairs")
+    judged = stage(_verified(pairs, docs, width, percent), "verified")
     linked = judged.where("linked").select("a", "b")
 
     groups = connected_components(linked)
-    grouped = shared.join(groups, F.col("row") == F.col("node"), "left").withColumn("root", F.coalesce("root", "row")).drop("node", "head")
+    grouped = shared.join(groups, F.col("row") == F.col("node"), "left").withColumn("root", F.coalesce("root", "row")).drop("node")
     held = grouped.groupBy("shingle", "root").agg(F.count("*").alias("rows")).groupBy("shingle")
     largest = held.agg(F.max_by("root", "rows").alias("largest"), F.count("*").alias("groups")).where("groups > 1")
     mixed = stage(grouped.join(largest.drop("groups"), "shingle"), "mixed-shingles")
     apart = "a.root <> b.root and (b.root = b.largest or a.row < b.row)"
-    more = _candidates(mixed.where("root <> largest"), mixed, apart, percent).join(judged, ["a", "b"], "left_anti")
-    return linked.unionByName(_verified(stage(more, "pairs"), sets, percent).where("linked").select("a", "b"))
+    more = stage(_candidates(mixed.where("root <> largest"), mixed, apart, percent).join(judged, ["a", "b"], "left_anti"), "pairs")
+    return linked.unionByName(_verified(more, docs, width, percent).where("linked").select("a", "b"))
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -192,19 +188,20 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     least ``percent`` hundredths of their union.  Returns (doc_id, n_shingles,
     component_id); the last is the smallest doc_id that links reach.  Texts
     without words link with nothing.  Repeated rows are all returned; a null
-    doc_id is kept but never names a group.
+    doc_id is kept but never names a group.  Equal sets are compared once.
     """
-    found = shingle_sets(docs, width).withColumn("row", F.monotonically_increasing_id())
-    sets = stage(found, "shingle-sets")
-    classes = stage(prefixes(sets, percent), "prefixes")
-    rows = connected_components(links(classes, sets, percent))
-    named = sets.where("size > 0").groupBy("name").agg(F.min("doc_id").alias("first"))
-    grouped = classes.select("name", "row").join(rows, F.col("row") == F.col("node"), "left")
-    grouped = stage(grouped.select("name", F.coalesce("root", "row").alias("root")).join(named, "name"), "groups")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = stage(rows.withColumn("row", F.monotonically_increasing_id()), "documents")
+    sets = stage(signatures(rows, width, percent), "signatures")
+    named = sets.where("size > 0").groupBy("name").agg(F.min("row").alias("row"), F.min("doc_id").alias("first"))
+    classes = stage(named, "classes")
+    roots = connected_components(links(sets.join(classes.select("row"), "row", "left_semi"), rows, width, percent))
+    grouped = classes.join(roots, F.col("row") == F.col("node"), "left")
+    grouped = stage(grouped.select("name", "first", F.coalesce("root", "row").alias("root")), "groups")
     smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
     members = grouped.join(smallest, "root").select("name", "component_id")
     return sets.select("doc_id", "name", "size").join(members, "name", "left").select(
         "doc_id",
-        F.col("size").cast("long").alias("n_shingles"),
+        F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
     )

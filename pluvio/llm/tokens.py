@@ -15,24 +15,26 @@ from __future__ import annotations
 
 import functools
 import struct
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pluvio.llm.words import pieces, split
+
 MAGIC = b"DAC1"
 #: Bits of a bitmap between two entries of its rank directory.
 RANK_STEP = 512
 #: A segment ends with the document that brings it to so many ids.
 SEGMENT_TOKENS = 1 << 20
-#: Words whose ids a worker remembers; beyond that it starts afresh.
-KNOWN_WORDS = 1_000_000
-#: Texts that are encoded together have about so many bytes.
-PIECE_BYTES = 1 << 23
+#: A worker remembers the ids of words in so many bytes, then starts afresh.
+KNOWN_BYTES = 1 << 26
 
 SEGMENT_SCHEMA = "part int, segment int, first_token long, doc_ids array<long>, lengths array<long>, codes binary"
 
@@ -107,13 +109,20 @@ class TextEncoder:
         return self.one_by_one(texts.to_pylist())
 
 
+def _stays_letter(character: str) -> bool:
+    """Whether a tokenizer sees only letters; normal form or lower case can add a mark, which sticks to what follows."""
+    return character.isalpha() and (character.isascii() or unicodedata.normalize("NFC", character).lower()[-1].isalpha())
+
+
 class WordEncoder(TextEncoder):
     """Encode texts word by word, remembering the ids of words seen before.
 
     This gives a tokenizer's own result only if it drops white space and never
     joins characters across it, nor letters with the punctuation behind them.
     Words end at ASCII white space; many new ones are known but for their
-    punctuation.
+    punctuation.  Words are remembered by a 64-bit hash, in about 25 bytes each;
+    the few million that fit leave a chance below one in a million that any two
+    are confused.
     """
 
     #: New words are encoded in one go with this between them.
@@ -122,58 +131,88 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, tokenizer_json: str):
         super().__init__(tokenizer_json)
-        self.known: dict[str, bytes] = {}
         self.mark = self.one_by_one([self.MARK])[0]
+        self._forget()
+
+    def _forget(self) -> None:
+        """Hashes of known words, in order, with the place and number of each word's ids in ``ids``."""
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, "<u4")
+        self.starts, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.uint32)
+
+    def _keep(self, hashes: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> None:
+        starts = len(self.ids) + np.cumsum(counts) - counts
+        hashes = np.concatenate([self.hashes, hashes])
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.ids = hashes[order], np.concatenate([self.ids, ids])
+        self.starts = np.concatenate([self.starts, starts.astype(np.uint32)])[order]
+        self.counts = np.concatenate([self.counts, counts.astype(np.uint32)])[order]
+
+    def _places(self, words: list[str]) -> np.ndarray:
+        """Where each word's hash stands, after learning the new ones."""
+        hashes = self._hashes(words)
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.ones(len(hashes), bool)
+        inside = at < len(self.hashes)
+        new[inside] = self.hashes[at[inside]] != hashes[inside]
+        if not new.any():
+            return at
+        self._learn([words[i] for i in np.flatnonzero(new)])
+        return np.searchsorted(self.hashes, hashes)
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        known = self.known
-        needed: dict[str, None] = {}
-        ended = []
+        """Add new, different words: those that end in punctuation from their parts, the others from the tokenizer."""
+        plain, ended, parts = [], [], []
         for word in words:
-            if word not in known:
-                stem = word.rstrip(self.ENDINGS)
-                if stem and len(stem) < len(word) and stem[-1].isalpha():
-                    ended.append((word, stem, word[len(stem) :]))
-                    needed.update((part, None) for part in ended[-1][1:] if part not in known)
-                else:
-                    needed[word] = None
-        self._encode(list(needed))
-        known.update((word, known[stem] + known[ending]) for word, stem, ending in ended)
+            stem = word.rstrip(self.ENDINGS)
+            if stem and len(stem) < len(word) and _stays_letter(stem[-1]):
+                ended.append(word)
+                parts += [stem, word[len(stem) :]]
+            else:
+                plain.append(word)
+        self._encode(plain)
+        if ended:
+            different = list(dict.fromkeys(parts))
+            place = dict(zip(different, self._places(different).tolist()))
+            ids, counts = self._gather(np.array([place[part] for part in parts]))
+            self._keep(self._hashes(ended), counts.reshape(-1, 2).sum(axis=1), ids)
+
+    @staticmethod
+    def _hashes(words: list[str]) -> np.ndarray:
+        return np.array([xxhash.xxh3_64_intdigest(word) for word in words], np.uint64)
 
     def _encode(self, new: list[str]) -> None:
-        apart = [w for w in new if self.MARK in w] if len(self.mark) == 1 else new
-        self.known.update(zip(apart, (ids.tobytes() for ids in self.one_by_one(apart))))
-        together = [w for w in new if w not in self.known]
+        """Add words by the tokenizer's ids."""
+        marked = [self.MARK in word or len(self.mark) != 1 for word in new]
+        apart, together = ([word for word, m in zip(new, marked) if m is kind] for kind in (True, False))
+        ids = self.one_by_one(apart)
+        counts = [len(own) for own in ids]
         for some in (together[i : i + 1000] for i in range(0, len(together), 1000)):
-            (ids,) = self.one_by_one([f" {self.MARK} ".join(some)])
-            data, start = ids.tobytes(), 0
-            for word, end in zip(some, [*np.flatnonzero(ids == self.mark[0]).tolist(), len(ids)], strict=True):
-                self.known[word] = data[4 * start : 4 * end]
-                start = end + 1
+            (joined,) = self.one_by_one([f" {self.MARK} ".join(some)])
+            between = joined == self.mark[0]
+            ends = np.flatnonzero(np.append(between, True))
+            if len(ends) != len(some):
+                raise ValueError("the tokenizer joins words across white space")
+            counts += (np.diff(ends, prepend=-1) - 1).tolist()
+            ids.append(joined[~between])
+        if new:
+            self._keep(self._hashes(apart + together), np.array(counts), np.concatenate(ids))
+
+    def _gather(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words at ``places``, one after another, and how many each has."""
+        counts = self.counts[places].astype(np.int64)
+        ends = np.cumsum(counts)
+        first = np.repeat(self.starts[places] - (ends - counts), counts)
+        return self.ids[first + np.arange(len(first))], counts
 
     def __call__(self, texts: pa.StringArray) -> list[np.ndarray]:
-        lists = pc.ascii_split_whitespace(texts)
-        words = lists.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        self._learn(distinct)
-        ids = [self.known[w] for w in distinct]
-        ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
-        table = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<u4")))
-        flat = table.take(words.indices).flatten().to_numpy()
-        taken = np.concatenate([[0], np.cumsum(np.diff(ends)[words.indices.to_numpy()])])
-        bounds = taken[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
+        if sum(a.nbytes for a in (self.hashes, self.starts, self.counts, self.ids)) > KNOWN_BYTES:
+            self._forget()
+        words = split(texts)
+        flat, counts = self._gather(self._places(words.distinct.to_pylist())[words.codes])
+        bounds = np.concatenate([[0], np.cumsum(counts)])[words.offsets]
         return [flat[a:b] for a, b in zip(bounds, bounds[1:])]
 
 
-def _pieces(texts: pa.StringArray) -> Iterator[pa.StringArray]:
-    """Slices of about PIECE_BYTES; a longer text is a slice of its own."""
-    sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // PIECE_BYTES
-    starts = [*np.flatnonzero(np.diff(sizes, prepend=-1)).tolist(), len(texts)]
-    yield from (texts.slice(a, b - a) for a, b in zip(starts, starts[1:]))
-
-
 @functools.lru_cache(maxsize=2)
 def _encoder(kind: type, tokenizer_json: str):
     """One encoder per worker process, kept from task to task."""
@@ -210,7 +249,7 @@ def write_tokens(
             return pa.RecordBatch.from_pylist([row], schema=arrow)
 
         for batch in batches:
-            encoded = (own for piece in _pieces(pc.fill_null(batch.column(1), "")) for own in encoder(piece))
+            encoded = (own for piece in pieces(pc.fill_null(batch.column(1), "")) for own in encoder(piece))
             for doc_id, own in zip(batch.column(0).to_pylist(), encoded):
                 names.append(doc_id)
                 lengths.append(len(own) + 1)
