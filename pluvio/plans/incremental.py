@@ -45,8 +45,8 @@ GOLD_CITY_BUCKETS = 64
 
 
 def run_date(file_path: Column) -> Column:
-    """The run date of a landed file: the ``dt=`` part of its path."""
-    return F.to_date(F.regexp_extract(file_path, r"dt=(\d{4}-\d{2}-\d{2})", 1))
+    """The run date of a landed file: the ``dt=`` part of its path; NULL if it names none."""
+    return F.regexp_extract(file_path, r"dt=(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
 
 
 def _dynamic_overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:

@@ -56,19 +56,22 @@ def silver_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 # DuckDB SQL stating silver over ``weather_raw_lines``, as an independent check.
 VERSION_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in VERSION_ORDER_COLUMNS + TIE_BREAK_COLUMNS)
 
-# The class is the first whose upper bound is not passed; an unknown amount passes all.
 SILVER_ROWS_CTE = f"""
 bronze AS ({BRONZE_DAILY_WEATHER_SQL}),
 newest_version AS (
-  SELECT DISTINCT ON (weather_date, location_id) *,
-    list_aggregate([(p = 0)::INT, (p < 5)::INT, (p < 20)::INT], 'sum') AS bounds_kept
-  FROM (SELECT *, precipitation_sum AS p FROM bronze)
+  SELECT DISTINCT ON (weather_date, location_id) *
+  FROM bronze
   WHERE weather_date IS NOT NULL AND location_id IS NOT NULL
   ORDER BY weather_date, location_id, {VERSION_ORDER_SQL}
 ),
 silver AS (
   SELECT {', '.join(c for c in S.SILVER_COLUMNS if c != 'precipitation_class')},
-    ['heavy_rain', 'moderate_rain', 'light_rain', 'dry'][1 + coalesce(bounds_kept, 0)::INT] AS precipitation_class
+    CASE
+      WHEN precipitation_sum = 0 THEN 'dry'
+      WHEN precipitation_sum < 5 THEN 'light_rain'
+      WHEN precipitation_sum < 20 THEN 'moderate_rain'
+      ELSE 'heavy_rain'
+    END AS precipitation_class
   FROM newest_version
 )
 """
