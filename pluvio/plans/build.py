@@ -22,8 +22,8 @@ def build_with_reports(spark: SparkSession, raw: DataFrame, root: str) -> DataFr
     """
     layers = build_layers(spark, raw, root)
     reports = {name: f"{root}/reports/{name}" for name in (WARMEST_CITIES, DAILY_STATE)}
-    tables.write_table(warmest_cities(spark.read.parquet(layers.gold_city)), reports[WARMEST_CITIES])
-    tables.write_table(daily_state_report(spark.read.parquet(layers.gold_state)), reports[DAILY_STATE])
+    tables.write_table(warmest_cities(tables.read_table(spark, layers.gold_city)), reports[WARMEST_CITIES])
+    tables.write_table(daily_state_report(tables.read_table(spark, layers.gold_state)), reports[DAILY_STATE])
     stored = [
         (S.BRONZE_TABLE, "weather_raw_lines", layers.bronze),
         (S.SILVER_TABLE, S.BRONZE_TABLE, layers.silver),
@@ -32,7 +32,7 @@ def build_with_reports(spark: SparkSession, raw: DataFrame, root: str) -> DataFr
         (WARMEST_CITIES, S.GOLD_CITY_TABLE, reports[WARMEST_CITIES]),
         (DAILY_STATE, S.GOLD_STATE_TABLE, reports[DAILY_STATE]),
     ]
-    rows = [(name, source, spark.read.parquet(path).count()) for name, source, path in stored]
+    rows = [(name, source, tables.read_table(spark, path).count()) for name, source, path in stored]
     return spark.createDataFrame(rows, "name string, read_from string, rows bigint")
 
 

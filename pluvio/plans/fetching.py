@@ -10,7 +10,7 @@ from pluvio.functions.timefmt import utc_wall_clock
 from pluvio.plans import ingest
 from pluvio.session import fresh_folder
 from pluvio.sources import http
-from pluvio.sources.tables import read_source
+from pluvio.sources.tables import read_source, write_table
 
 
 def plan_runs(requests: DataFrame) -> DataFrame:
@@ -67,8 +67,13 @@ def ingest_live(requests: DataFrame, transport: http.Transport, folder: str, lan
 
 
 def live_fetch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records landed from the planned requests, answered by the recorded attempts."""
+    """Records landed from the planned requests, answered by the recorded attempts.
+
+    ``run_report`` beside the landing folder says per run how many records were
+    landed and where, or why it failed.
+    """
     folder = fresh_folder(spark, "live-ingest")
     transport = recorded_transport(read_source(spark, data_dir, "weather_fetch_attempts"))
-    ingest_live(read_source(spark, data_dir, "weather_fetch_requests"), transport, folder, f"{folder}/landing")
+    report = ingest_live(read_source(spark, data_dir, "weather_fetch_requests"), transport, folder, f"{folder}/landing")
+    write_table(report, f"{folder}/run_report")
     return ingest.read_landed_records(spark, f"{folder}/landing")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio import schemas as S
@@ -37,6 +37,18 @@ def gold_by_city_from_silver(silver: DataFrame) -> DataFrame:
     return out.select(*S.GOLD_CITY_COLUMNS)
 
 
+def gold_state_metrics() -> list[Column]:
+    """The metrics of one day and state, as aggregates of its silver rows."""
+    return [
+        F.count("location_id").alias("monitored_locations"),
+        round_half_away(F.avg("temperature_2m_mean")).alias("avg_temperature_celsius"),
+        round_half_away(F.sum("precipitation_sum")).alias("total_precipitation_mm"),
+        round_half_away(F.max("wind_speed_10m_max")).alias("max_wind_speed_kmh"),
+        F.count_if(F.col("precipitation_class") == "dry").alias("dry_locations"),
+        F.count_if(F.col("precipitation_class").isin(*RAINY_CLASSES)).alias("rainy_locations"),
+    ]
+
+
 def gold_daily_state_from_silver(silver: DataFrame) -> DataFrame:
     """Six metrics per (weather_date, state, country).
 
@@ -46,15 +58,7 @@ def gold_daily_state_from_silver(silver: DataFrame) -> DataFrame:
     row has a different location_id: counting rows is the exact distinct
     count and avoids the second shuffle a distinct aggregate needs.
     """
-    out = silver.groupBy(*S.GOLD_STATE_KEY).agg(
-        F.count("location_id").alias("monitored_locations"),
-        round_half_away(F.avg("temperature_2m_mean")).alias("avg_temperature_celsius"),
-        round_half_away(F.sum("precipitation_sum")).alias("total_precipitation_mm"),
-        round_half_away(F.max("wind_speed_10m_max")).alias("max_wind_speed_kmh"),
-        F.count_if(F.col("precipitation_class") == "dry").alias("dry_locations"),
-        F.count_if(F.col("precipitation_class").isin(*RAINY_CLASSES)).alias("rainy_locations"),
-    )
-    return out.select(*S.GOLD_STATE_COLUMNS)
+    return silver.groupBy(*S.GOLD_STATE_KEY).agg(*gold_state_metrics()).select(*S.GOLD_STATE_COLUMNS)
 
 
 def gold_weather_by_city(spark: SparkSession, data_dir: str) -> DataFrame:

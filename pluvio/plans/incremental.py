@@ -35,7 +35,7 @@ from pluvio.plans.silver import (
     version_order,
 )
 from pluvio.session import fresh_folder, work_root
-from pluvio.sources import fs, tables
+from pluvio.sources import tables
 
 DEFAULT_CUTOFF = dt.datetime(2025, 1, 1)
 DEFAULT_SPLIT = dt.date(2025, 1, 1)
@@ -49,15 +49,6 @@ def run_date(file_path: Column) -> Column:
     return F.regexp_extract(file_path, r"dt=(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
 def _staged(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the checkpoint folder, cutting its lineage."""
     spark = df.sparkSession
@@ -118,12 +109,13 @@ def change_feed(bronze: DataFrame, t1: dt.datetime, t2: dt.datetime) -> DataFram
 
 
 def write_silver_store(silver: DataFrame, path: str) -> None:
-    """Store silver partitioned by weather_date (replacing only days present); large days are split over tasks."""
-    _dynamic_overwrite(silver.hint("rebalance", "weather_date"), path, ["weather_date"])
+    """Store silver partitioned by weather_date, replacing the days present all at once; large days are split over tasks."""
+    tables.write_table(silver.hint("rebalance", "weather_date"), path, "weather_date")
 
 
-def read_silver_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*S.SILVER_COLUMNS)
+def read_silver_store(spark: SparkSession, path: str, days: list[dt.date] | None = None) -> DataFrame:
+    """Stored silver, or only its rows of some ``days``."""
+    return tables.read_table(spark, path, days).select(*S.SILVER_COLUMNS)
 
 
 def merge_into_silver(spark: SparkSession, path: str, incoming_bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -137,10 +129,10 @@ def merge_into_silver(spark: SparkSession, path: str, incoming_bronze: DataFrame
     so work that follows a merge can be repeated after a stop.
     """
     incoming = _staged(silver_from_bronze(incoming_bronze))
-    days = incoming.select("weather_date").distinct()
     merged = incoming
-    if fs.exists(spark, path):
-        stored = read_silver_store(spark, path).join(days, "weather_date", "left_semi")
+    if tables.table_exists(spark, path):
+        days = [row[0] for row in incoming.select("weather_date").distinct().collect()]
+        stored = read_silver_store(spark, path, days)
         merged = classify(
             keep_latest(stored.unionByName(incoming), S.SILVER_KEY, version_order(), TIE_BREAK_COLUMNS)
         )
@@ -159,11 +151,11 @@ def _location_bucket(location_id: str | Column) -> Column:
 def write_gold_city_store(gold_city: DataFrame, path: str) -> None:
     """Store gold by city in buckets of locations (replacing only buckets present)."""
     bucketed = gold_city.withColumn("location_bucket", _location_bucket("location_id"))
-    _dynamic_overwrite(bucketed.hint("rebalance", "location_bucket"), path, ["location_bucket"])
+    tables.write_table(bucketed.hint("rebalance", "location_bucket"), path, "location_bucket")
 
 
 def read_gold_city_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*S.GOLD_CITY_COLUMNS)
+    return tables.read_table(spark, path).select(*S.GOLD_CITY_COLUMNS)
 
 
 def refresh_gold_city(spark: SparkSession, gold_path: str, silver: DataFrame, won: DataFrame) -> None:
@@ -174,12 +166,12 @@ def refresh_gold_city(spark: SparkSession, gold_path: str, silver: DataFrame, wo
     in the same buckets are carried over, other buckets are not touched.
     Without a stored table all of silver is summarised.
     """
-    if not fs.exists(spark, gold_path):
+    if not tables.table_exists(spark, gold_path):
         write_gold_city_store(gold_by_city_from_silver(silver), gold_path)
         return
     locations = _staged(won.select("location_id").distinct())
-    buckets = locations.select(_location_bucket("location_id").alias("location_bucket")).distinct()
-    stored = spark.read.parquet(gold_path).join(buckets, "location_bucket", "left_semi").select(*S.GOLD_CITY_COLUMNS)
+    buckets = [row[0] for row in locations.select(_location_bucket("location_id")).distinct().collect()]
+    stored = tables.read_table(spark, gold_path, buckets).select(*S.GOLD_CITY_COLUMNS)
     recomputed = gold_by_city_from_silver(silver.join(locations, "location_id", "left_semi"))
     write_gold_city_store(_staged(stored.join(locations, "location_id", "left_anti").unionByName(recomputed)), gold_path)
 
@@ -188,7 +180,7 @@ def refresh_gold_city(spark: SparkSession, gold_path: str, silver: DataFrame, wo
 
 
 def write_state_store(gold_state: DataFrame, path: str) -> None:
-    _dynamic_overwrite(gold_state.hint("rebalance", "weather_date"), path, ["weather_date"])
+    tables.write_table(gold_state.hint("rebalance", "weather_date"), path, "weather_date")
 
 
 def backfill(
@@ -205,7 +197,7 @@ def backfill(
     write_silver_store(silver, silver_path)
     state = _staged(gold_daily_state_from_silver(silver))
     write_state_store(state, state_path)
-    return spark.read.parquet(state_path).where(in_range).select(*S.GOLD_STATE_COLUMNS)
+    return tables.read_table(spark, state_path).where(in_range).select(*S.GOLD_STATE_COLUMNS)
 
 
 # ---------------------------------------------------------------- jobs

@@ -60,10 +60,10 @@ class Layers:
     def read(self, spark: SparkSession) -> dict[str, DataFrame]:
         """The four checked tables by the names the data checks use."""
         return {
-            S.BRONZE_TABLE: spark.read.parquet(self.bronze),
-            S.SILVER_TABLE: spark.read.parquet(self.silver),
-            S.GOLD_CITY_TABLE: spark.read.parquet(self.gold_city),
-            S.GOLD_STATE_TABLE: spark.read.parquet(self.gold_state),
+            S.BRONZE_TABLE: tables.read_table(spark, self.bronze),
+            S.SILVER_TABLE: tables.read_table(spark, self.silver),
+            S.GOLD_CITY_TABLE: tables.read_table(spark, self.gold_city),
+            S.GOLD_STATE_TABLE: tables.read_table(spark, self.gold_state),
         }
 
 
@@ -73,20 +73,20 @@ def build_bronze_layer(spark: SparkSession, raw: DataFrame, layers: Layers) -> N
     Raises when there is no raw line at all, so an empty landing area never
     silently empties every table.
     """
-    tables.write_table(parse_raw_lines(raw), layers.parsed)
-    parsed = spark.read.parquet(layers.parsed)
-    if parsed.isEmpty():
+    if raw.isEmpty():
         raise FileNotFoundError("the raw landing area holds no line to build bronze from")
+    tables.write_table(parse_raw_lines(raw), layers.parsed)
+    parsed = tables.read_table(spark, layers.parsed)
     tables.write_table(bronze_from_parsed(parsed), layers.bronze)
     tables.write_table(quarantine_from_parsed(parsed), layers.quarantine)
 
 
 def build_silver_layer(spark: SparkSession, layers: Layers) -> None:
-    tables.write_table(silver_from_bronze(spark.read.parquet(layers.bronze)), layers.silver)
+    tables.write_table(silver_from_bronze(tables.read_table(spark, layers.bronze)), layers.silver)
 
 
 def build_gold_layers(spark: SparkSession, layers: Layers) -> None:
-    silver = spark.read.parquet(layers.silver)
+    silver = tables.read_table(spark, layers.silver)
     tables.write_table(gold_by_city_from_silver(silver), layers.gold_city)
     tables.write_table(gold_daily_state_from_silver(silver), layers.gold_state)
 
@@ -95,8 +95,8 @@ def register_tables(spark: SparkSession, layers: Layers, namespaces: tuple[str,
     """Expose the written layers as catalog tables ``<namespace>.<table>``.
 
     Each namespace is a database located under the warehouse folder; the
-    tables are external (they point at the written Parquet folders), so
-    re-registering after a rebuild never touches the data.
+    tables are external and point at the folders of the last build, so they are
+    registered again after each rebuild, which never touches the data.
     """
     bronze_db, silver_db, gold_db = namespaces
     entries = [
@@ -110,7 +110,7 @@ def register_tables(spark: SparkSession, layers: Layers, namespaces: tuple[str,
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{layers.root}/{db}.db'")
     for db, name, path in entries:
         spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
-        spark.catalog.createTable(f"{db}.{name}", path=path, source="parquet")
+        spark.catalog.createTable(f"{db}.{name}", path=tables.table_folder(spark, path), source="parquet")
 
 
 def build_layers(spark: SparkSession, raw: DataFrame, root: str) -> Layers:
@@ -130,7 +130,7 @@ def run_checks(spark: SparkSession, rules: DataFrame, layers: Layers, fail_on_er
     """
     report = check_suite(spark, rules, layers.read(spark))
     tables.write_table(report.coalesce(1), layers.check_report)
-    written = spark.read.parquet(layers.check_report)
+    written = tables.read_table(spark, layers.check_report)
     if fail_on_error:
         raise_on_error(written)
     return written
@@ -161,7 +161,7 @@ def reconcile(spark: SparkSession, raw: DataFrame, layers: Layers) -> DataFrame:
     one = F.count(F.lit(1))
     metrics = [
         _metric(raw, "raw_lines", one),
-        _metric(spark.read.parquet(layers.quarantine), "quarantined_lines", one),
+        _metric(tables.read_table(spark, layers.quarantine), "quarantined_lines", one),
         _metric(t[S.BRONZE_TABLE], "bronze_rows", one),
         _metric(t[S.SILVER_TABLE], "silver_rows", one),
         _metric(t[S.GOLD_CITY_TABLE], "gold_city_rows", one),

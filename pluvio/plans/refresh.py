@@ -56,7 +56,7 @@ def refresh(
     report = ingest.ingest_into(spark, responses, landing_root)
     report_path = f"{warehouse}/ingest/run_report"
     tables.write_table(report, report_path)
-    ingestion = spark.read.parquet(report_path)
+    ingestion = tables.read_table(spark, report_path)
 
     raw = landed_lines
     if ingest.landed_runs(spark, landing_root):

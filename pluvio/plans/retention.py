@@ -9,6 +9,7 @@ from pluvio import schemas as S
 from pluvio.operators.dedup import require_keys
 from pluvio.plans.bronze import parse_raw_lines
 from pluvio.plans.silver import VERSION_ORDER_COLUMNS, version_order
+from pluvio.session import fresh_folder
 from pluvio.sources import archive, tables
 
 
@@ -32,16 +33,24 @@ def file_needs(raw: DataFrame) -> DataFrame:
     )
 
 
-def archive_unneeded(raw: DataFrame, archive_root: str, report_path: str) -> DataFrame:
-    """Copy every file that is not needed to the archive; returns (archive_path, file_path, lines).
+def archive_unneeded(raw: DataFrame, needs: DataFrame, archive_root: str, report_path: str) -> DataFrame:
+    """Copy every file that ``needs`` calls not needed to the archive; returns (archive_path, file_path, lines).
 
     The report is written when all copies are complete.  The landed files
     themselves stay: whoever owns the landing folder removes those reported.
     """
-    unneeded = file_needs(raw).where("not needed").select("file_path")
+    unneeded = needs.where("not needed").select("file_path")
     return archive.archive_raw_files(raw.join(unneeded, "file_path", "left_semi"), archive_root, report_path)
 
 
-def raw_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each landed file is still needed to build silver and gold."""
-    return file_needs(tables.raw_lines(spark, data_dir))
+def raw_retention(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Whether each landed file is still needed to build silver and gold; copies the others to an archive.
+
+    The archive and its report go to ``folder`` (default: a fresh one).
+    """
+    folder = folder or fresh_folder(spark, "retention")
+    raw = tables.raw_lines(spark, data_dir)
+    tables.write_table(file_needs(raw), f"{folder}/needs")
+    needs = tables.read_table(spark, f"{folder}/needs")
+    archive_unneeded(raw, needs, f"{folder}/archive", f"{folder}/archived")
+    return needs

@@ -23,6 +23,32 @@ def exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path))
 
 
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``; none if it does not exist."""
+    path, fs = _path(spark, folder)
+    return sorted(status.getPath().getName() for status in fs.listStatus(path)) if fs.exists(path) else []
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """Content of a small UTF-8 file."""
+    path, fs = _path(spark, location)
+    stream = fs.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def write_new(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small UTF-8 file; fails if it exists."""
+    path, fs = _path(spark, location)
+    stream = fs.create(path, False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+
+
 def partition_values(spark: SparkSession, root: str, column: str) -> list[str]:
     """Values of ``column`` for which a ``column=value`` folder exists under ``root``.
 

@@ -24,7 +24,7 @@ from pluvio.plans.incremental import (
     refresh_gold_city,
     write_state_store,
 )
-from pluvio.sources import fs
+from pluvio.sources import fs, tables
 
 BATCH_COLUMN = "micro_batch"
 
@@ -183,10 +183,11 @@ def check_counts_stream(
 def check_counts(spark: SparkSession, rules: DataFrame, counts_path: str) -> DataFrame:
     """Current failure counts, one row per bronze or silver rule."""
     parts = []
-    for table in ("bronze", "silver"):
-        path = f"{counts_path}/{table}"
-        if fs.exists(spark, path):
-            parts.append(spark.read.parquet(path).select("rule_id", "nulls", "value"))
+    columns = ["rule_id", "nulls", "value"]
+    if fs.exists(spark, f"{counts_path}/bronze"):
+        parts.append(spark.read.parquet(f"{counts_path}/bronze").select(*columns))
+    if tables.table_exists(spark, f"{counts_path}/silver"):
+        parts.append(tables.read_table(spark, f"{counts_path}/silver").select(*columns))
     checked = rules.where(F.col("table_name").isin(S.BRONZE_TABLE, S.SILVER_TABLE)).select(
         F.col("rule_id").cast("bigint").alias("rule_id"), "table_name", "column_name", "check_name", "severity"
     )

@@ -9,6 +9,7 @@ import pytest
 
 from pluvio import schemas as S
 from pluvio.plans import build, refetch, reports, silver
+from pluvio.sources import tables
 
 
 def test_build_stores_layers_and_ordered_reports(spark, sf001, scratch):
@@ -18,7 +19,7 @@ def test_build_stores_layers_and_ordered_reports(spark, sf001, scratch):
     ]
     rows = {r["name"]: r["rows"] for r in first}
     assert rows[build.WARMEST_CITIES] == rows[S.GOLD_CITY_TABLE] and rows[build.DAILY_STATE] == rows[S.GOLD_STATE_TABLE]
-    stored = spark.read.parquet(f"{scratch}/w/reports/{build.DAILY_STATE}")
+    stored = tables.read_table(spark, f"{scratch}/w/reports/{build.DAILY_STATE}")
     expected = reports.report_daily_state(spark, sf001)
     assert stored.exceptAll(expected).count() == 0 and stored.count() == expected.count()
     dates = [r["weather_date"] for r in stored.collect()]

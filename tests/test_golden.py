@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pluvio.operators.quality import check_suite
 from pluvio.plans import bronze, gold, reports, silver
 from pluvio.plans.layers import build_layers, run_checks
+from pluvio.sources import tables
 
 I1 = "2026-01-05T10:00:00+00:00"
 I2 = "2026-01-06T10:00:00+00:00"
@@ -166,4 +167,4 @@ def test_failing_error_rule_raises_after_report(spark, raw, scratch):
     rules = spark.createDataFrame(RULES, RULES_DDL)
     with pytest.raises(DataCheckFailed):
         run_checks(spark, rules, layers, fail_on_error=True)
-    assert spark.read.parquet(layers.check_report).count() == len(RULES)
+    assert tables.read_table(spark, layers.check_report).count() == len(RULES)

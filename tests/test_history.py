@@ -47,5 +47,5 @@ def test_needed_files_alone_build_the_same_silver(spark, folder, scratch):
     kept = silver.build_silver(raw.join(needs.where("needed"), "file_path", "left_semi"))
     whole = silver.build_silver(raw)
     assert kept.exceptAll(whole).isEmpty() and whole.exceptAll(kept).isEmpty()
-    copied = retention.archive_unneeded(raw, f"file://{scratch}/archive", f"{scratch}/report")
+    copied = retention.archive_unneeded(raw, needs, f"file://{scratch}/archive", f"{scratch}/report")
     assert copied.count() == needs.where("not needed").count()

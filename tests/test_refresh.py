@@ -29,14 +29,14 @@ def test_refresh_twice_gives_the_same_tables(spark, scratch):
     inputs = (tables.responses(spark, data), tables.raw_lines(spark, data), tables.quality_rules(spark, data))
     first = refresh.refresh(spark, *inputs, **kwargs)
     report1 = first.checks.collect()
-    silver1 = spark.read.parquet(first.layers.silver).collect()
-    gold1 = spark.read.parquet(first.layers.gold_city).collect()
+    silver1 = tables.read_table(spark, first.layers.silver).collect()
+    gold1 = tables.read_table(spark, first.layers.gold_city).collect()
     assert len(report1) == 13
     # Landed records are built into the tables together with the landed lines.
     raw_count = tables.raw_lines(spark, data).count()
     landed = first.ingestion.where("succeeded").agg({"records": "sum"}).first()[0]
-    bronze_rows = spark.read.parquet(first.layers.bronze).count()
-    quarantined = spark.read.parquet(first.layers.quarantine).count()
+    bronze_rows = tables.read_table(spark, first.layers.bronze).count()
+    quarantined = tables.read_table(spark, first.layers.quarantine).count()
     assert bronze_rows + quarantined == raw_count + landed
     # Archived objects hold every raw line of every file, under the prefix.
     archived = first.archive.collect()
@@ -46,6 +46,6 @@ def test_refresh_twice_gives_the_same_tables(spark, scratch):
     assert spark.table("silver.silver_daily_weather").count() == len(silver1)
     assert spark.table("gold.gold_weather_by_city").columns == S.GOLD_CITY_COLUMNS
     assert _rows(second.checks.collect()) == _rows(report1)
-    assert _rows(spark.read.parquet(second.layers.silver).collect()) == _rows(silver1)
-    assert _rows(spark.read.parquet(second.layers.gold_city).collect()) == _rows(gold1)
-    assert spark.read.parquet(second.layers.gold_city).columns == S.GOLD_CITY_COLUMNS
+    assert _rows(tables.read_table(spark, second.layers.silver).collect()) == _rows(silver1)
+    assert _rows(tables.read_table(spark, second.layers.gold_city).collect()) == _rows(gold1)
+    assert tables.read_table(spark, second.layers.gold_city).columns == S.GOLD_CITY_COLUMNS
