@@ -178,3 +178,17 @@ def test_pipeline_rejects_short_texts_in_unknown_languages(spark):
     docs = spark.createDataFrame([(t, "en") for t in known] + [(greek, None), ("12", None)], "text string, lang string")
     kept = corpus_pipeline.identify_language(spark, docs, "").collect()
     assert sorted(r["text"] for r in kept) == sorted(known)
+
+
+def test_documents_without_labels_or_in_capitals_stay(spark, scratch):
+    rng = random.Random(3)
+    syllables = "ba de ki lo mu ne po ra si tu".split()
+    texts = [" ".join("".join(rng.choices(syllables, k=3)) for _ in range(60)) for _ in range(80)]
+    rows = [(i, t if i % 2 else t.upper(), None if i % 4 == 0 else "xx") for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs")
+    assert corpus_pipeline.identify_language(spark, docs, "").count() == 80
+    unlabelled = docs.withColumn("lang", docs["lang"].substr(9, 1)).replace("", None, ["lang"])
+    assert corpus_pipeline.identify_language(spark, unlabelled, "").count() == 80
+    repeated = docs.union(docs)
+    assert corpus_pipeline.drop_near_duplicates(spark, repeated, "").count() == corpus_pipeline.drop_near_duplicates(spark, docs, "").count()
