@@ -9,6 +9,7 @@ is null or repeated are judged one by one.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,9 +38,15 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs``, written with a unique key for every row, and the key's name."""
+    """``docs`` with a key for every row that further reads give again, and the key's name.
+
+    Rows of Parquet files are known by file and place; other tables are written first.
+    """
     key = unused_name(docs, "row_key")
-    return stage(docs.withColumn(key, F.monotonically_increasing_id()), "keyed"), key
+    try:
+        return docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias(key)), key
+    except AnalysisException:
+        return stage(docs.withColumn(key, F.monotonically_increasing_id()), "keyed"), key
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -65,7 +72,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     copies, copy = (unused_name(docs, name) for name in ("copies", "copy"))
     mix = mixing.mix_sources(keyed.select(F.col(key).alias("doc_id"), "text", "source"))
     mix = mix.select(F.col("doc_id").alias(key), F.col("copies").alias(copies)).where(F.col(copies) > 0)
-    return keyed.join(mix, key).withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).select(*docs.columns)
+    return keyed.join(mix.hint("merge"), key).withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).select(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
