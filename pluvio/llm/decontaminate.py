@@ -6,7 +6,8 @@ each window is also taken with its names as plain words, which a copy in other
 case shares.  Windows are matched by hash, and matches at one offset form an
 alignment.  Its slots must be consistent: where an item repeats a value, the
 document must repeat its own; otherwise only windows with the item's own values
-count.  A word more or less in the document starts a new alignment, so all
+count.  So it is with windows of placeholders alone, as any table of numbers has
+them.  A word more or less in the document starts a new alignment, so all
 alignments of an item count together.  Everything is built from column functions.
 """
 
@@ -133,8 +134,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, least_simi
 def _consistent(alignments: DataFrame, docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
     """Alignments in which equal values of the item stand for equal values of the document.
 
-    Of the others, the windows in which the document has the item's own values
-    are left.  Only the documents that have such an alignment are read in full again.
+    Of the others, and of windows without an ordinary word, those are left in
+    which the document has the item's own values.  Only the documents that have
+    such an alignment are read in full again.
     """
     ids = stage(alignments.select("doc_id").distinct(), "slotted")
     texts = docs.select("doc_id", "text").join(ids, "doc_id").select("doc_id", words(F.col("text")).alias("doc_words"))
@@ -146,13 +148,18 @@ def _consistent(alignments: DataFrame, docs: DataFrame, items: DataFrame, width:
     pairs = F.array_distinct(
         F.transform(slots, lambda p: F.struct(F.get("values", p).alias("item"), F.get("doc_values", p + F.col("shift")).alias("doc")))
     )
-    same = F.filter(
-        "places", lambda p: F.slice("values", p + 1, width) == F.slice("doc_values", p + F.col("shift") + 1, width)
-    )
+
+    def same(p: Column) -> Column:
+        return F.slice("values", p + 1, width) == F.slice("doc_values", p + F.col("shift") + 1, width)
+
+    def worded(p: Column) -> Column:
+        return F.exists(F.slice("codes", p + 1, width), lambda code: ~code.isin(*SLOTS))
+
     sound = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"])))
     return (
         joined.withColumn("pairs", pairs)
-        .withColumn("places", F.when(sound, F.col("places")).otherwise(same))
+        .withColumn("sound", sound)
+        .withColumn("places", F.filter("places", lambda p: (F.col("sound") & worded(p)) | same(p)))
         .select(*alignments.columns)
         .distinct()
     )

@@ -142,6 +142,14 @@ def test_reworded_benchmark_questions_are_found(spark):
     assert found == {(3, 7), (4, 7), (6, 7)}
 
 
+def test_tables_of_numbers_are_leaks_only_with_the_same_numbers(spark):
+    table = " ".join(str(n) for n in range(100, 130))
+    others = " ".join(str(n) for n in range(500, 530))
+    items = spark.createDataFrame([(1, table), (2, f"Which number comes next in this row: {table}")], "item_id int, text string")
+    found = decontaminate.find_leaks(_docs(spark, [f"totals {table} end", f"totals {others} end"]), items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 1)}
+
+
 def test_benchmark_items_with_inserted_words_are_found(spark):
     plain = [f"{a}{b}" for a in ("stone", "river", "cloud", "lamp", "harbour", "winter") for b in "abcdefghijklmnopqrst"]
     short, long = plain[:30], plain
