@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from pluvio.llm.storage import with_position
+from pluvio.llm.storage import stage, unused_name, with_position
 
 #: Fine cells between a column's minimum and maximum; rows are counted per cell.
 CELLS = 1 << 16
@@ -50,22 +50,28 @@ def hilbert_index(coordinates: list[np.ndarray], bits: int) -> np.ndarray:
     return index
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """An increasing number for the column: for text, its first six bytes."""
-    if isinstance(df.schema[name].dataType, StringType):
-        digits = F.rpad(F.hex(F.substring(F.col(name).cast("binary"), 1, 6)), 12, "0")
-        return F.conv(digits, 16, 10).cast("double")
-    value = F.col(name).cast("double")
-    return F.when(F.isnan(value), None).otherwise(value)
+def _with_numbers(df: DataFrame, dimensions: list[str]) -> tuple[DataFrame, list[Column]]:
+    """An increasing number for each dimension; a text's is its place among the column's different texts."""
+    numbers = []
+    for i, name in enumerate(dimensions):
+        if isinstance(df.schema[name].dataType, StringType):
+            text, place = unused_name(df, f"text{i}"), unused_name(df, f"place{i}")
+            texts = df.select(F.col(name).alias(text)).where(F.col(text).isNotNull()).distinct()
+            places = stage(with_position(texts, [text], place, "texts"), "text_places")
+            df = df.join(places, F.col(name) == F.col(text), "left").drop(text)
+            numbers.append(F.col(place).cast("double"))
+        else:
+            value = F.col(name).cast("double")
+            numbers.append(F.when(F.isnan(value), None).otherwise(value))
+    return df, numbers
 
 
-def _coordinates(df: DataFrame, dimensions: list[str], bits: int) -> tuple[list[Column], np.ndarray]:
-    """A fine cell per dimension, and each cell's bin; nulls are in cell 0.
+def _coordinates(df: DataFrame, numbers: list[Column], bits: int) -> tuple[list[Column], np.ndarray]:
+    """A fine cell per number, and each cell's bin; nulls are in cell 0.
 
-    The counts that fix the bins have at most CELLS + 1 rows per dimension, so
+    The counts that fix the bins have at most CELLS + 1 rows per number, so
     collecting them is bounded whatever the size of the table.
     """
-    numbers = [_as_number(df, d) for d in dimensions]
     ends = df.agg(*[f(n).alias(f"{k}{i}") for i, n in enumerate(numbers) for k, f in (("low", F.min), ("high", F.max))]).first()
     cells = []
     for i, number in enumerate(numbers):
@@ -74,7 +80,7 @@ def _coordinates(df: DataFrame, dimensions: list[str], bits: int) -> tuple[list[
         cells.append(F.coalesce(F.floor(share * (CELLS - 1)).cast("int") + 1, F.lit(0)))
     pairs = F.array(*[F.struct(F.lit(i).alias("axis"), c.alias("cell")) for i, c in enumerate(cells)])
     counts = df.select(F.inline(pairs)).groupBy("axis", "cell").count().toPandas()
-    table = np.zeros((len(dimensions), CELLS + 1), dtype=np.int64)
+    table = np.zeros((len(numbers), CELLS + 1), dtype=np.int64)
     table[counts["axis"], counts["cell"]] = counts["count"]
     before = np.cumsum(table, axis=1) - table
     return cells, (before << bits) // np.maximum(table.sum(axis=1, keepdims=True), 1)
@@ -88,14 +94,16 @@ def assign_shards(df: DataFrame, dimensions: list[str], ties: list[str], shards:
     value only spreads over several shards.  ``df`` should hold metadata, not
     texts, as its rows are sorted.  With an empty table nothing is assigned.
     """
-    cells, bins = _coordinates(df, dimensions, CURVE_BITS)
+    columns = df.columns
+    df, numbers = _with_numbers(df, dimensions)
+    cells, bins = _coordinates(df, numbers, CURVE_BITS)
 
     @F.pandas_udf("long")
-    def place(*columns: pd.Series) -> pd.Series:
-        return pd.Series(hilbert_index([bins[i][c] for i, c in enumerate(columns)], CURVE_BITS))
+    def place(*cells: pd.Series) -> pd.Series:
+        return pd.Series(hilbert_index([bins[i][c] for i, c in enumerate(cells)], CURVE_BITS))
 
     rows = df.count()
-    ordered = with_position(df.withColumn("_curve", place(*cells)), ["_curve", *ties], "_place", "curve")
+    ordered = with_position(df.select(*columns, place(*cells).alias("_curve")), ["_curve", *ties], "_place", "curve")
     shard = F.expr(f"_place * {shards} div {max(rows, 1)}")
     first = F.expr(f"(shard * {rows} + {shards - 1}) div {shards}")
     return (

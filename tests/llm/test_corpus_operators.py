@@ -58,6 +58,12 @@ def test_hilbert_curve_visits_neighbours():
         assert (np.abs(np.diff(cells[:, np.argsort(index)], axis=1)).sum(axis=0) == 1).all()
 
 
+def test_shards_keep_texts_with_a_common_start_apart(spark):
+    rows = [(i, f"https://example.org/{i % 16:02d}") for i in range(640)]
+    plan = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, source string"), ["source"], ["doc_id"], 16)
+    assert {(r["source"][-2:], r["shard"]) for r in plan.collect()} == {(f"{i:02d}", i) for i in range(16)}
+
+
 @pytest.mark.parametrize("rows", [0, 3, 500])
 def test_shards_hold_equally_many_rows(spark, rows, scratch):
     data = [(i, None if i % 9 == 0 else f"s{i % 4}", float("nan") if i % 7 == 0 else i * 1.5, i % 5) for i in range(rows)]
