@@ -19,7 +19,7 @@ from pluvio import schemas as S
 from pluvio.functions.numeric import decimal_text
 from pluvio.functions.rawjson import json_token, one_object, token_kind
 from pluvio.functions.timefmt import utc_iso_string, utc_wall_clock
-from pluvio.sources import fs, tables
+from pluvio.sources import fs, lines, tables
 
 ARCHIVE_BASE_URL = "https://archive.weather-api.example/v1/archive"
 REQUEST_TIMEZONE = "America/Sao_Paulo"
@@ -34,9 +34,6 @@ _DAILY = T.StructType([T.StructField(a, T.StringType()) for a in _ARRAYS])
 
 FAILED_OUTCOMES = ["http_error", "not_json", "ragged"]
 
-# Upper bound on records per landed file (about 0.5 GB of JSON Lines).
-MAX_RECORDS_PER_FILE = 500_000
-
 
 # ---------------------------------------------------------------- planning
 
@@ -250,10 +247,8 @@ def land_records(records: DataFrame, landing_root: str) -> int:
     folder into place when the job commits, so readers never see half a run
     and a rerun replaces (never duplicates) a run's folder.  Null fields are
     written as null so every line carries all 17 keys; non-ASCII text is
-    written unescaped.  Files hold at most ``MAX_RECORDS_PER_FILE`` records,
-    so a reader that takes a file whole (for exact line numbers) holds a
-    bounded amount.  The number of records written is observed on the write
-    itself, with no second pass over the data.
+    written unescaped.  The number of records written is observed on the
+    write itself, with no second pass over the data.
     """
     seen = Observation("landed_records")
     (
@@ -261,7 +256,6 @@ def land_records(records: DataFrame, landing_root: str) -> int:
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", "false")
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy("run_id")
         .json(landing_root)
     )
@@ -312,22 +306,8 @@ def read_landed_records(spark: SparkSession, landing_root: str) -> DataFrame:
 
 
 def read_landed(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Landed JSON Lines as raw lines: file_path below the landing root, line_number, line.
-
-    Each file is read whole so that line numbers are exact; landed files hold
-    at most ``MAX_RECORDS_PER_FILE`` lines, so a task holds a bounded amount.
-    """
-    files = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.json")
-        .text(landing_root)
-        .select(fs.below(F.col("_metadata.file_path"), landing_root).alias("file_path"), F.col("value"))
-    )
-    lines = files.select(
-        "file_path", F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("pos", "line")
-    )
-    return lines.select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_number"), "line")
+    """Landed JSON Lines as raw lines: file_path below the landing root, line_number, line."""
+    return lines.number_lines(lines.scan_lines(spark, landing_root, "*.json"))
 
 
 # ---------------------------------------------------------------- jobs

@@ -1,6 +1,7 @@
 """Streaming jobs: bronze loading, silver upserts, gold maintenance, checks.
 
-Every job takes a streaming DataFrame of raw lines and writes through
+Every job takes a streaming DataFrame of raw lines (file_path, split_start,
+line), as ``streaming.sources.raw_file_stream`` gives it, and writes through
 ``foreachBatch``.  Writes are keyed by the micro-batch id or by the day
 partitions a batch touches and use dynamic partition overwrite, so a batch
 replayed after a failure rewrites the same data instead of adding to it.
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pluvio import schemas as S
-from pluvio.plans.bronze import bronze_from_parsed, parse_raw_lines, quarantine_from_parsed
+from pluvio.plans.bronze import bronze_from_parsed, build_bronze, parse_raw_lines, quarantine_from_parsed
 from pluvio.plans.gold import gold_daily_state_from_silver
 from pluvio.plans.incremental import (
     _staged,
@@ -25,6 +26,7 @@ from pluvio.plans.incremental import (
     write_state_store,
 )
 from pluvio.sources import fs, tables
+from pluvio.sources.lines import number_lines
 
 BATCH_COLUMN = "micro_batch"
 
@@ -60,7 +62,7 @@ def raw_to_bronze(
     """Append each new file's bronze rows and quarantine its rejected lines."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = _staged(parse_raw_lines(batch))
+        parsed = _staged(parse_raw_lines(number_lines(batch)))
         _write_batch(bronze_from_parsed(parsed), bronze_path, batch_id)
         _write_batch(quarantine_from_parsed(parsed), quarantine_path, batch_id)
 
@@ -71,7 +73,8 @@ def raw_to_bronze(
 
 
 def _bronze_of(batch: DataFrame) -> DataFrame:
-    return bronze_from_parsed(parse_raw_lines(batch))
+    """Bronze rows of a batch; they don't hold line numbers, so none are counted."""
+    return build_bronze(batch.withColumn("line_number", F.lit(None).cast("bigint")))
 
 
 def silver_upserts(lines: DataFrame, silver_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -3,31 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pluvio.sources import fs
+from pluvio.sources import lines
 
 
 def raw_file_stream(spark: SparkSession, landing_root: str, files_per_trigger: int = 16) -> DataFrame:
-    """Stream of raw lines (file_path, line_number, line) from files as they land.
+    """Stream of raw lines (file_path, split_start, line) from files as they land.
 
-    Each new file is read whole and split into lines, so line numbers are
-    exact; a file is the unit of progress, committed with the micro-batch.
+    A file is the unit of progress, committed with the micro-batch, but many
+    tasks can read it.  Jobs that report line numbers count them per batch.
     ``file_path`` is the path relative to ``landing_root``.
     """
-    files = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .load(landing_root)
-        .select(fs.below(F.col("_metadata.file_path"), landing_root).alias("file_path"), F.col("value"))
-    )
-    lines = files.select(
-        "file_path",
-        F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\\n")).alias("pos", "line"),
-    )
-    return lines.select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_number"), "line")
+    return lines.stream_lines(spark, landing_root, files_per_trigger)
 
 
 def response_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int = 4) -> DataFrame:
