@@ -13,6 +13,7 @@ from pluvio.functions.rawjson import (
     is_decimal_text,
     json_token,
     token_kind,
+    value_kind,
 )
 from pluvio.functions.timefmt import (
     iso_day,
@@ -29,6 +30,7 @@ __all__ = [
     "is_decimal_text",
     "json_token",
     "token_kind",
+    "value_kind",
     "iso_day",
     "iso_instant_to_utc",
     "month_start",

@@ -2,9 +2,10 @@
 
 ``from_json`` with string fields returns the text of a value but not whether
 that value was written as a JSON number, a quoted string, ``null`` or a bare
-``NaN`` token.  The regular expressions here recover the first characters of
-the value of a top-level key so that quoted numbers and bare ``NaN`` can be
-told apart.
+``NaN`` token.  A variant keeps these kinds, so one parse into a variant tells
+them for all keys.  Spark makes no variant of objects with bare ``NaN`` tokens
+or repeated keys; for those, regular expressions recover the first characters
+of a top-level value.
 Inside a JSON string every double quote is escaped, so the pattern
 ``"key"\\s*:`` can only match an actual key.
 """
@@ -25,9 +26,14 @@ DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 # An object or array that holds no other one.
 _INNERMOST = r"""[{\[](?:[^{}\[\]"]++|"(?:[^"\\]++|\\.)*+")*+[}\]]"""
 
-# Values nested deeper than this are not looked into when keys are searched.
+# Values nested deeper than this can hide keys from the regular expressions.
 _NESTING = 3
 
+# Kinds by the type that a variant gives a value; objects, arrays and booleans are "other".
+_KIND_OF_TYPE = {
+    "absent": "absent", "VOID": "null", "STRING": "text", "BIGINT": "number", "DECIMAL": "number", "DOUBLE": "number",
+}
+
 # Key of an object that is put behind a text to see whether the parser got there.
 _END = "_end_of_text"
 
@@ -72,6 +78,18 @@ def token_kind(token: Column) -> Column:
     )
 
 
+def value_kind(line: Column, parsed: Column, key: str) -> Column:
+    """Kind of the value of top-level ``key``, named as by :func:`token_kind`.
+
+    ``parsed`` is ``try_parse_json(line)``, in a column of its own so that all
+    keys share one parse.
+    """
+    type_name = F.coalesce(F.schema_of_variant(F.try_variant_get(parsed, f"$.{key}", "variant")), F.lit("absent"))
+    kinds = F.create_map(*[F.lit(x) for pair in _KIND_OF_TYPE.items() for x in pair])
+    known = F.coalesce(F.try_element_at(kinds, F.substring_index(type_name, "(", 1)), F.lit("other"))
+    return F.when(parsed.isNotNull(), known).otherwise(token_kind(json_token(line, key)))
+
+
 def is_decimal_text(text: Column) -> Column:
     """True when ``text`` spells a decimal number."""
     return F.coalesce(text.rlike(DECIMAL_PATTERN), F.lit(False))

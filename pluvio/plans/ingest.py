@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from pluvio import schemas as S
 from pluvio.functions.numeric import decimal_text
-from pluvio.functions.rawjson import json_token, one_object, token_kind
+from pluvio.functions.rawjson import one_object, value_kind
 from pluvio.functions.timefmt import utc_iso_string, utc_wall_clock
 from pluvio.sources import fs, lines, tables
 
@@ -182,10 +182,9 @@ def failure_rates(responses: DataFrame) -> DataFrame:
 
 def coordinate_drift(responses: DataFrame, radius_km: float = 6371.0) -> DataFrame:
     """Great-circle distance between requested and reported grid coordinates (haversine)."""
-    p = parse_responses(responses)
-    numeric = (token_kind(json_token(F.col("body"), "latitude")) == "number") & (
-        token_kind(json_token(F.col("body"), "longitude")) == "number"
-    )
+    p = parse_responses(responses).withColumn("parsed", F.try_parse_json("body"))
+    latitude, longitude = (value_kind(F.col("body"), F.col("parsed"), k) for k in ("latitude", "longitude"))
+    numeric = (latitude == "number") & (longitude == "number")
     p = p.where(F.col("is_object") & numeric & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     glat = F.col("b.latitude").try_cast("double")
     glon = F.col("b.longitude").try_cast("double")

@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pluvio import schemas as S
-from pluvio.functions.rawjson import json_token, token_kind
+from pluvio.functions.rawjson import json_token, token_kind, value_kind
 from pluvio.functions.timefmt import iso_day
-from pluvio.plans import bronze, ingest, learn, publish
+from pluvio.plans import audit, bronze, ingest, learn, publish
 
 GOOD = {"time": "2024-05-01", "temperature_2m_max": 20.5, "location_id": "a"}
 
@@ -48,6 +48,15 @@ def test_nested_keys_are_not_top_level(spark):
     assert df.select(iso_day(F.lit("2024-05-01\n"))).first()[0] is None
 
 
+def test_kinds_of_values_come_from_the_top_level_at_any_depth(spark):
+    deep = '{"x": ' * 8 + '{"time": 1}' + "}" * 8
+    values = {"1": "number", "-1.5e3": "number", '"1"': "text", "null": "null", "NaN": "nan", "true": "other", "[1]": "other", '{"time": 1}': "other"}
+    lines = {deep: "absent", '{"time": 1, "time": 2}': "number"} | {f'{{"time": {v}, "y": "time"}}': kind for v, kind in values.items()}
+    lines |= {f'{deep[:-1]}, "time": {v}}}': kind for v, kind in values.items() if v != "NaN"}
+    df = spark.createDataFrame([(line,) for line in lines], "line string").withColumn("parsed", F.try_parse_json("line"))
+    assert {r[0]: r[1] for r in df.select("line", value_kind(F.col("line"), F.col("parsed"), "time")).collect()} == lines
+
+
 def test_bodies(spark):
     daily = {"time": ["2024-05-01"]} | {m: [1.5] for m in S.MEASURES}
     bodies = {
@@ -89,3 +98,8 @@ def test_published_countries_read_back_exactly(spark, sf01, scratch):
     assert again.count() == 1
     back = publish.read_published(spark, f"{scratch}/out")
     assert back.exceptAll(gold).count() == 0 and back.count() == 4
+
+
+def test_the_value_profile_of_no_lines_has_zeros_for_every_key(spark):
+    profile = audit.value_profile(spark.createDataFrame([], "file_path string, line_number bigint, line string")).collect()
+    assert sorted(map(tuple, profile)) == sorted((key, 0, 0, 0, 0, 0) for key in S.RAW_KEYS)
