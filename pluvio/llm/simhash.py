@@ -69,7 +69,11 @@ def _segments(max_distance: int) -> list[range]:
 
 
 def links(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Pairs (a, b) of different values of ``prints.bits`` at most ``max_distance`` bits apart, each once."""
+    """Pairs (a, b) of different values of ``prints.bits`` at most ``max_distance`` bits apart, each once.
+
+    Spark takes the variants for as small as the fingerprints they come from,
+    so the join is told to sort both sides instead of sending one to every task.
+    """
     segments = _segments(max_distance)
     masks = [sum(1 << bit for bit in segment) for segment in segments]
     variants = F.array(
@@ -86,7 +90,7 @@ def links(prints: DataFrame, max_distance: int) -> DataFrame:
     a, b = index.alias("a"), index.alias("b")
     differing = F.col("a.bits").bitwiseXOR(F.col("b.bits"))
     return a.join(
-        b,
+        b.hint("merge"),
         (F.col("a.deleted") == F.col("b.deleted"))
         & (F.col("a.kept") == F.col("b.kept"))
         & (F.col("a.bits") < F.col("b.bits"))

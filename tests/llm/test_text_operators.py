@@ -60,6 +60,12 @@ def test_links_find_every_close_pair_once(spark, distance):
     assert sorted(map(tuple, found.collect())) == sorted(close)
 
 
+def test_fingerprint_variants_are_not_sent_to_every_task(spark):
+    # Spark knows that a range is small, but not that each value has 64 variants.
+    found = simhash.links(spark.range(1000).withColumnRenamed("id", "bits"), 4)
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_secret_spans_match_regular_expressions(spark):
     # The credentials below are made up for this test.
     digest = "0123456789abcdef" * 3
