@@ -11,12 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from pluvio.session import fresh_folder
 from pluvio.sources import fs
 
 _SPLIT = ["file_path", "split_start"]
 
+#: A micro-batch takes files of about so many bytes: each has a fixed cost, which small files then share.
+BATCH_BYTES = 128 << 20
+
 
 def _with_place(texts: DataFrame, root: str) -> DataFrame:
     return texts.select(
@@ -36,10 +40,17 @@ def scan_lines(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     return _with_place(reader.text(root), root)
 
 
-def stream_lines(spark: SparkSession, root: str, files_per_trigger: int) -> DataFrame:
+def file_stream(spark: SparkSession, files_per_trigger: int | None = None) -> DataStreamReader:
+    """Reader of arriving files, in micro-batches of ``BATCH_BYTES`` or of a given number of files."""
+    if files_per_trigger is None:
+        return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+
+
+def stream_lines(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
     """The same columns as :func:`scan_lines`, from files as they arrive below ``root``."""
-    reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
-    return _with_place(reader.option("maxFilesPerTrigger", files_per_trigger).text(root), root)
+    reader = file_stream(spark, files_per_trigger).option("lineSep", "\n").option("recursiveFileLookup", "true")
+    return _with_place(reader.text(root), root)
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:

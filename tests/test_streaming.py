@@ -12,7 +12,7 @@ from pluvio.plans.bronze import build_bronze
 from pluvio.plans.ingest import read_landed_records
 from pluvio.streaming import pipelines
 from pluvio.streaming.responses import responses_ingest_stream, run_report
-from pluvio.streaming.sources import raw_file_stream
+from pluvio.streaming.sources import raw_file_stream, response_stream
 
 
 def _record(day: dt.date, mean: float, ingested: str) -> str:
@@ -80,6 +80,23 @@ def test_gold_is_recomputed_when_a_batch_is_repeated_after_a_stop(spark, scratch
     assert [(r["total_days"], r["avg_temperature_celsius"]) for r in rows] == [(2, 30.0)]
 
 
+def test_small_files_share_a_micro_batch(spark, scratch):
+    for i in range(20):
+        _land(f"{scratch}/landing", "2024-03-22", f"{i}.jsonl", [_record(dt.date(2024, 3, 1 + i), 20.0, "2024-03-22T00:00:00Z")])
+    out = [f"{scratch}/{name}" for name in ("bronze", "quarantine", "checkpoint")]
+    pipelines.raw_to_bronze(raw_file_stream(spark, f"{scratch}/landing"), *out).awaitTermination()
+    batches = spark.read.parquet(out[0]).groupBy(pipelines.BATCH_COLUMN).count().collect()
+    assert [r["count"] for r in batches] == [20]
+
+
+def test_small_files_of_responses_share_a_micro_batch(spark, scratch):
+    spark.range(8).repartition(8).write.parquet(f"{scratch}/incoming")
+    sizes = []
+    stream = response_stream(spark, f"{scratch}/incoming", "id long").writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    stream.option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    assert sizes == [8]
+
+
 def test_late_responses_correct_a_landed_run(spark, scratch):
     # Made-up responses: two valid ones of run a, then a third, then a broken one.
     good = json.dumps({"daily": {"time": ["2026-01-01"], **{m: [1.0] for m in S.MEASURES}}})
