@@ -81,5 +81,8 @@ def nearest(points: DataFrame, groups: Sequence[str], name: str, k: int) -> Data
 
     km = F.when(F.col(f"a.{name}") == F.col(f"b.{name}"), F.lit(-1.0)).otherwise(distance_km("a", "b"))
     order = Window.partitionBy(*[f"a.{g}" for g in groups], f"a.{name}").orderBy("km", f"b.{name}")
-    found = asked.join(held, [*groups, "level", *AXES]).select("a", "b", km.alias("km"))
-    return found.withColumn("place", F.row_number().over(order) - 1).where(F.col("place") <= k)
+    found = asked.join(held, [*groups, "level", *AXES]).select("a", "b", km.alias("km"), "radius")
+    # Cells reach far beyond the radius; self has -1 km and always passes.
+    found = found.where(2 * F.sin(F.col("km") / (2 * EARTH_RADIUS_KM)) <= F.col("radius") + 1e-9).drop("radius")
+    # A bound on the bare row number lets every task drop far rows before they are shuffled.
+    return found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1).withColumn("place", F.col("place") - 1)

@@ -148,3 +148,9 @@ def test_trailing_summary_equals_each_window(spark, folder):
                 else:
                     assert r["median_temperature"] is None
     assert windows == len(found)
+
+
+def test_only_near_rows_are_shuffled_to_find_the_nearest(spark):
+    points = spark.range(100).selectExpr("id % 2 as day", "id as name", "double(id % 80) as latitude", "double(id) as longitude")
+    plan = nearest(points, ["day"], "name", 3)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
