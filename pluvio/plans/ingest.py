@@ -246,12 +246,13 @@ def land_records(records: DataFrame, landing_root: str) -> int:
     folder into place when the job commits, so readers never see half a run
     and a rerun replaces (never duplicates) a run's folder.  Null fields are
     written as null so every line carries all 17 keys; non-ASCII text is
-    written unescaped.  The number of records written is observed on the
+    written unescaped.  A run's records come together first, so it is one file
+    unless it is large.  The number of records written is observed on the
     write itself, with no second pass over the data.
     """
     seen = Observation("landed_records")
     (
-        records.observe(seen, F.count(F.lit(1)).alias("records"))
+        records.hint("rebalance", "run_id").observe(seen, F.count(F.lit(1)).alias("records"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", "false")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,15 +19,15 @@ from pluvio.sources import tables
 FIGURES = [c for c in S.GOLD_STATE_COLUMNS if c not in S.GOLD_STATE_KEY]
 
 
-def stays_in_silver(versions: DataFrame, run: str) -> DataFrame:
+def stays_in_silver(versions: DataFrame, run: str, ranked_by: Sequence[str] = VERSION_ORDER_COLUMNS) -> DataFrame:
     """Every row that silver ever held, with the runs [from_run, to_run) in which it did.
 
     ``versions`` has bronze columns and ``run``, which orders the runs.  A
-    version that only ties with silver's row does not replace it.
+    version that only ties with silver's row by ``ranked_by`` does not replace it.
     """
     per_run = keep_latest(require_keys(versions, S.SILVER_KEY), [*S.SILVER_KEY, run], version_order(), TIE_BREAK_COLUMNS)
     by_run = Window.partitionBy(*S.SILVER_KEY).orderBy(run)
-    rank = F.struct(*VERSION_ORDER_COLUMNS)
+    rank = F.struct(*ranked_by)
     before = F.max(rank).over(by_run.rowsBetween(Window.unboundedPreceding, -1))
     winners = per_run.withColumn("before", before).where(F.col("before").isNull() | (rank > F.col("before"))).drop("before")
     return winners.withColumn("to_run", F.lead(run).over(by_run)).withColumnRenamed(run, "from_run")

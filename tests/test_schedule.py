@@ -7,12 +7,12 @@ from collections import Counter, defaultdict
 import pytest
 
 from pluvio import schemas as S
-from pluvio.plans import fetching, ingest, schedule
+from pluvio.plans import fetching, ingest, run_states, schedule
 from pluvio.plans.bronze import build_bronze
 from pluvio.plans.gold import gold_by_city_from_silver, gold_daily_state_from_silver
 from pluvio.plans.layers import Layers
 from pluvio.plans.silver import silver_from_bronze
-from pluvio.sources import tables
+from pluvio.sources import http, tables
 
 
 def _failures(rule, table):
@@ -102,3 +102,29 @@ def test_a_stopped_schedule_goes_on_where_it_stopped(spark, sf001, scratch, monk
     with pytest.raises(OSError):
         schedule.scheduled_daily_runs(spark, sf001, f"{scratch}/stopped")
     _same(schedule.scheduled_daily_runs(spark, sf001, f"{scratch}/stopped"), whole)
+
+
+def test_due_runs_share_their_steps_and_end_as_if_taken_one_after_another(spark, sf001, scratch):
+    requests = tables.read_source(spark, sf001, "weather_fetch_requests")
+    rules = tables.quality_rules(spark, sf001)
+    answer, rounds = fetching.recorded_transport(tables.read_source(spark, sf001, "weather_fetch_attempts")), []
+
+    def transport(asked):
+        rounds.append(asked)
+        return answer(asked)
+
+    whole = schedule.run_schedule(requests, transport, rules, f"{scratch}/whole").select(*schedule.LOG_COLUMNS)
+    runs = schedule.runs_in_order(requests)
+    assert len(rounds) <= http.ATTEMPTS < len(runs)
+
+    early = requests.where(requests.run_id.isin([r["run_id"] for r in runs[:5]]))
+    assert schedule.run_schedule(early, transport, rules, f"{scratch}/parts").count() == 5
+    _same(schedule.run_schedule(requests, transport, rules, f"{scratch}/parts").select(*schedule.LOG_COLUMNS), whole)
+
+    layers = Layers(f"{scratch}/whole/warehouse")
+    states = f"{layers.root}/states/batch-000001"
+    silver = silver_from_bronze(tables.read_table(spark, layers.bronze).where("run_number <= 5"))
+    _same(run_states.after_run(tables.read_table(spark, f"{states}/silver"), 5).select(*S.SILVER_COLUMNS), silver)
+    for name, build, stored in (("gold_city", gold_by_city_from_silver, S.GOLD_CITY_COLUMNS), ("gold_state", gold_daily_state_from_silver, S.GOLD_STATE_COLUMNS)):
+        exact = [c for c in stored if not c.startswith(("avg_", "total_precipitation"))]
+        _same(run_states.after_run(tables.read_table(spark, f"{states}/{name}"), 5).select(*exact), build(silver).select(*exact))
