@@ -66,3 +66,22 @@ def test_restatements_lead_from_each_rebuild_to_the_next(spark, folder):
             elif key[:3] in seen:
                 assert _close(old, new) or abs(old - new) < 0.011, (key, old, new)
     assert isinstance(next(iter(log[max(log)]))[0], dt.date)
+
+
+def test_a_dense_region_is_joined_without_comparing_all_its_locations(spark, monkeypatch):
+    # Made up for the test: a grid of 3,600 places a few kilometres apart, and one far away.
+    places = [(f"l{i:04d}", -20 + i % 60 * 0.08, -50 + i // 60 * 0.08) for i in range(3600)] + [("far", 40.0, 10.0)]
+    rows = [(dt.date(2024, 1, 1), name, float(lat), float(lon), 25.0) for name, lat, lon in places]
+    heavy = spark.createDataFrame(rows, "weather_date date, location_id string, latitude double, longitude double, precipitation_sum double")
+    compared, near = [], storms._near
+
+    def counted(beside, places, max_km):
+        held = places.groupBy("node").count()
+        a, b = (held.withColumnsRenamed({"node": f"{side}_node", "count": side}) for side in "ab")
+        compared.append(beside.join(a, "a_node").join(b, "b_node").selectExpr("coalesce(sum(a * b), 0)").first()[0])
+        return near(beside, places, max_km)
+
+    monkeypatch.setattr(storms, "_near", counted)
+    found = storms.rain_events(heavy).orderBy("locations").collect()
+    assert [(r["first_location_id"], r["locations"]) for r in found] == [("far", 1), ("l0000", 3600)]
+    assert 0 < sum(compared) < len(places) ** 2 / 100
