@@ -8,7 +8,7 @@ import re
 import pytest
 import xxhash
 
-from pluvio.llm import decontaminate, language, licenses, secrets, simhash
+from pluvio.llm import decontaminate, jaccard, language, licenses, secrets, simhash
 
 DOCS = "doc_id long, text string, bits string, kept int"
 
@@ -207,3 +207,13 @@ def test_empty_tables(spark):
     assert secrets.find_secrets(docs, secrets.train(secrets.labelled_samples(docs))).count() == 0
     assert licenses.find_licenses(docs, licenses.known_licenses(spark)).count() == 0
     assert decontaminate.find_leaks(docs, spark.createDataFrame([], "item_id int, text string")).count() == 0
+
+
+def test_only_texts_of_candidate_pairs_are_shuffled(spark):
+    docs = spark.range(5000).selectExpr("id * 8589934592 + id % 7 as row", "concat('text ', id) as text")
+    rows = [r["row"] for r in docs.orderBy("text").limit(40).collect()]
+    pairs = spark.createDataFrame(list(zip(rows[::2], rows[1::2])), "a long, b long")
+    texts = jaccard.asked(docs, pairs)
+    found = {r["row"] for r in texts.collect()}
+    assert set(rows) <= found and len(found) < 60
+    assert "Exchange hashpartitioning(row" not in texts._jdf.queryExecution().executedPlan().toString()
