@@ -32,7 +32,7 @@ def neighbour_temperatures(silver: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
         nearest(known, ["weather_date"], "location_id", k)
         .groupBy("a.location_id", "a.weather_date")
         .agg(
-            F.max("a.temperature_2m_mean").alias("temperature_2m_mean"),
+            F.max(F.when(~other, F.col("b.temperature_2m_mean"))).alias("temperature_2m_mean"),
             F.count_if(other).cast("int").alias("neighbours"),
             F.max(F.when(other, F.col("km"))).alias("farthest_km"),
             F.avg(F.when(other, F.col("b.temperature_2m_mean"))).alias("neighbour_mean"),

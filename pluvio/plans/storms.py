@@ -21,7 +21,7 @@ PARTS = 4
 def _near(beside: DataFrame, places: DataFrame, max_km: float) -> DataFrame:
     """Pairs (a, b) of the nodes in ``beside`` that have ``places`` (node, place) at most ``max_km`` apart."""
     a, b = (places.select(F.col("node").alias(f"{side}_node"), F.col("place").alias(side)) for side in "ab")
-    near = beside.join(a, "a_node").join(b, "b_node").where(distance_km("a", "b") <= max_km)
+    near = beside.join(a, "a_node").join(b, "b_node").where(distance_km("a.", "b.") <= max_km)
     return near.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
 
 

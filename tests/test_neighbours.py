@@ -154,3 +154,9 @@ def test_only_near_rows_are_shuffled_to_find_the_nearest(spark):
     points = spark.range(100).selectExpr("id % 2 as day", "id as name", "double(id % 80) as latitude", "double(id) as longitude")
     plan = nearest(points, ["day"], "name", 3)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_columns_that_nobody_reads_are_not_shuffled_to_find_the_nearest(spark):
+    points = spark.range(100).selectExpr("id % 2 as day", "id as name", "double(id % 80) as latitude", "double(id) as longitude", "string(id * 7) as remark")
+    found = nearest(points, ["day"], "name", 3).select("a.name", "place", "km")
+    assert "remark" not in found._jdf.queryExecution().optimizedPlan().toString()
